@@ -141,3 +141,12 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.count_if(F.col("sepsis_label") == 0).alias("negatives"),
                    F.try_divide(F.count_if(F.col("sepsis_label") == 1), F.count(F.lit(1))).cast("double")
                    .alias("positive_rate"))
+
+
+def latest_vitals_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest valid chart reading per (patient, item): greatest charttime, then row_id."""
+    from clinrisk.operators.common import latest_per_key
+    from clinrisk.operators.measurements import valid_values
+    rows = valid_values(Tables(spark, data_dir).chartevents)
+    return latest_per_key(rows, ["subject_id", "itemid"], ["charttime", "row_id"],
+                          ["row_id", "charttime", "valuenum"])

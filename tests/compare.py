@@ -33,7 +33,8 @@ def canon(v):
         f = float(v)
         if math.isnan(f):
             return None
-        return format(round(f, 9), ".9g")
+        f = round(f, 9)
+        return format(0.0 if f == 0 else f, ".9g")
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if hasattr(v, "to_pydatetime"):
@@ -43,7 +44,7 @@ def canon(v):
     if isinstance(v, dict):
         return tuple(sorted((str(k), canon(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+        return tuple(sorted((str(k), canon(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(canon(x) for x in v)
     return str(v)
