@@ -43,12 +43,17 @@ def validate_records(predictions: DataFrame, strict: bool = False) -> DataFrame:
             .select("id", (F.size("errors") == 0).alias("valid"), "errors"))
 
 
-def request_features(predictions: DataFrame) -> DataFrame:
-    """The 24 model features of every valid request, defaults for absent measures."""
-    req = parsed_requests(predictions).filter(F.size(R.validation_errors(F.col("req"))) == 0)
+def request_feature_frame(requests: DataFrame, keep=("id",), raw_text: bool = False) -> DataFrame:
+    """The 24 model features of the valid requests of a frame with a parsed ``req`` column.
+
+    A single projection and filter, so it runs unchanged on a stream. With
+    ``raw_text`` the request's gender and admission type text are kept too.
+    """
+    req = requests.filter(F.size(R.validation_errors(F.col("req"))) == 0)
     nums = R.with_defaults(R.numeric_fields(F.col("req")))
+    raw = [F.col("req.gender").alias("gender"), F.col("req.admission_type").alias("admission_type")] if raw_text else []
     base = req.select(
-        "id", nums["age"].alias("age"),
+        *keep, *raw, nums["age"].alias("age"),
         K.flag(F.upper(F.col("req.gender")) == "M").alias("gender_m"),
         K.flag(F.upper(F.col("req.admission_type")) == "EMERGENCY").alias("emergency"),
         K.flag(F.upper(F.col("req.admission_type")) == "URGENT").alias("urgent"),
@@ -64,6 +69,11 @@ def request_features(predictions: DataFrame) -> DataFrame:
         K.age_group("age").alias("age_group"))
 
 
+def request_features(predictions: DataFrame) -> DataFrame:
+    """The 24 model features of every valid request, defaults for absent measures."""
+    return request_feature_frame(parsed_requests(predictions))
+
+
 def clinical_scores(predictions: DataFrame) -> DataFrame:
     """Platelet and creatinine scores (NULL when missing) and a two-term qSOFA total per request."""
     nums = R.numeric_fields(F.col("req"), ("platelets", "creatinine", "respiratory_rate", "systolic_bp"))
