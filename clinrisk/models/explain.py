@@ -231,3 +231,218 @@ def model_output(b: BN.Bundle, rows: DataFrame) -> DataFrame:
         return scored.select("hadm_id", vector_to_array("probability")[1].alias("output"))
     raw = vector_to_array("rawPrediction")[1]
     return scored.select("hadm_id", (raw * 2.0 if b.kind == "boosted" else raw).alias("output"))
+
+
+# --- kernel SHAP ---------------------------------------------------------------------------
+
+def numpy_predictor(spark: SparkSession, data_dir: str, b: BN.Bundle):
+    """A function (rows x features array) -> positive-class probability, from the saved model parameters."""
+    if b.kind == "linear":
+        coef = b.classifier.coefficients.toArray().astype(float)
+        intercept = float(b.classifier.intercept)
+        return lambda Z: 1.0 / (1.0 + np.exp(-(Z @ coef + intercept)))
+    trees = load_trees(spark, data_dir, b)
+    kind = b.kind
+
+    def predict(Z: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(Z))
+        for tr in trees:
+            node = np.zeros(len(Z), dtype=np.int64)
+            active = tr["left"][node] >= 0
+            while active.any():
+                idx = np.nonzero(active)[0]
+                cur = node[idx]
+                go_left = Z[idx, tr["feat"][cur]] <= tr["thr"][cur]
+                node[idx] = np.where(go_left, tr["left"][cur], tr["right"][cur])
+                active = tr["left"][node] >= 0
+            total += tr["weight"] * tr["value"][node]
+        if kind == "forest":
+            return total / len(trees)
+        return 1.0 / (1.0 + np.exp(-2.0 * total))
+
+    return predict
+
+
+def coalition_plan(d: int, samples: int = 500, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
+    """(masks, weights) of the shared coalition set for Kernel SHAP (Lundberg and Lee, 2017).
+
+    Every coalition when d <= 12; otherwise every coalition of sizes 1, 2, d-2
+    and d-1 with its exact kernel weight, and ``samples`` coalitions of the
+    middle sizes drawn by kernel weight in complement pairs sharing the
+    remaining weight.
+    """
+    from itertools import combinations
+    def kernel(s: int) -> float:
+        return (d - 1) / (math.comb(d, s) * s * (d - s))
+    masks, weights = [], []
+    if d <= 12:
+        for s in range(1, d):
+            for c in combinations(range(d), s):
+                m = np.zeros(d, dtype=bool)
+                m[list(c)] = True
+                masks.append(m)
+                weights.append(kernel(s))
+        return np.array(masks), np.array(weights)
+    full = sorted({1, 2, d - 2, d - 1})
+    for s in full:
+        for c in combinations(range(d), s):
+            m = np.zeros(d, dtype=bool)
+            m[list(c)] = True
+            masks.append(m)
+            weights.append(kernel(s))
+    middle = [s for s in range(1, d) if s not in full]
+    if middle:
+        mass = np.array([(d - 1) / (s * (d - s)) for s in middle])
+        rng = np.random.default_rng(seed)
+        pairs = max(samples // 2, 1)
+        sizes = rng.choice(middle, size=pairs, p=mass / mass.sum())
+        share = mass.sum() / (2 * pairs)
+        for s in sizes:
+            m = np.zeros(d, dtype=bool)
+            m[rng.choice(d, size=s, replace=False)] = True
+            masks += [m, ~m]
+            weights += [share, share]
+    return np.array(masks), np.array(weights)
+
+
+def _solve_small(A: np.ndarray, B: np.ndarray) -> np.ndarray:
+    """A^-1 B by Gauss-Jordan elimination with partial pivoting, in elementwise numpy.
+
+    The systems here are features x features; avoiding the LAPACK and BLAS
+    thread pools keeps this safe inside a driver that also hosts the JVM.
+    """
+    A = A.astype(float).copy()
+    B = B.astype(float).copy()
+    n = A.shape[0]
+    for c in range(n):
+        p = c + int(np.argmax(np.abs(A[c:, c])))
+        if p != c:
+            A[[c, p]] = A[[p, c]]
+            B[[c, p]] = B[[p, c]]
+        piv = A[c, c]
+        A[c] = A[c] / piv
+        B[c] = B[c] / piv
+        for r in range(n):
+            if r != c and A[r, c] != 0.0:
+                f = A[r, c]
+                A[r] = A[r] - f * A[c]
+                B[r] = B[r] - f * B[c]
+    return B
+
+
+def kernel_solver(masks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """M such that phi[:-1] = M @ (y - z_last * delta) solves the additivity-constrained weighted least squares."""
+    Z = masks.astype(float)
+    Zp = Z[:, :-1] - Z[:, -1:]
+    WZ = Zp * weights[:, None]
+    gram = (Zp[:, :, None] * WZ[:, None, :]).sum(axis=0)
+    return _solve_small(gram, WZ.T)
+
+
+def kernel_shap_values(predict, X: np.ndarray, background: np.ndarray, masks: np.ndarray,
+                       solver: np.ndarray) -> tuple[np.ndarray, float]:
+    """Kernel SHAP estimates (rows x features) of v(S) = mean_b f(x_S, b_rest), and v(empty)."""
+    n, d = X.shape
+    nb = len(background)
+    v0 = float(predict(background).mean())
+    z_last = masks[:, -1].astype(float)
+    phi = np.zeros((n, d))
+    for r in range(n):
+        x = X[r]
+        hybrid = np.where(masks[:, None, :], x[None, None, :], background[None, :, :]).reshape(-1, d)
+        vs = predict(hybrid).reshape(len(masks), nb).mean(axis=1)
+        delta = float(predict(x[None, :])[0]) - v0
+        head = (solver * (vs - v0 - z_last * delta)[None, :]).sum(axis=1)
+        phi[r, :-1] = head
+        phi[r, -1] = delta - head.sum()
+    return phi, v0
+
+
+def _leaf_table(compiled: list, d: int) -> tuple[np.ndarray, np.ndarray, list]:
+    """Leaves of all trees as padded (features, weight) arrays plus their split conditions."""
+    leaves = [(w, feats, conds) for paths in compiled for w, feats, _, conds in paths if feats]
+    kmax = max((len(f) for _, f, _ in leaves), default=1)
+    feat = np.full((len(leaves), kmax), d, dtype=np.int64)
+    weight = np.zeros(len(leaves))
+    for i, (w, f, _) in enumerate(leaves):
+        feat[i, :len(f)] = f
+        weight[i] = w
+    return feat, weight, [c for _, _, c in leaves]
+
+
+def _satisfied(X: np.ndarray, feat: np.ndarray, conds: list) -> np.ndarray:
+    """(rows, leaves, kmax) booleans: does the row meet every split on that path feature (padding: True)."""
+    n = len(X)
+    out = np.ones((n, feat.shape[0], feat.shape[1]), dtype=bool)
+    for li, cl in enumerate(conds):
+        for a, cs in enumerate(cl):
+            col = X[:, feat[li, a]]
+            ok = np.ones(n, dtype=bool)
+            for t, goes_left in cs:
+                ok &= (col <= t) if goes_left else (col > t)
+            out[:, li, a] = ok
+    return out
+
+
+def interventional_tree_shap(compiled: list, d: int, X: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """Exact Shapley values of v(S) = mean_b f(x_S, b_rest) for a sum of trees.
+
+    Per leaf and background row the game is 'w if S holds every path feature
+    where only x meets the splits and none where only b does' (zero if a
+    feature meets neither); its Shapley value is w (|A|-1)! |B|! / (|A|+|B|)!
+    for features in A and -w |A|! (|B|-1)! / (|A|+|B|)! for features in B.
+    """
+    feat, weight, conds = _leaf_table(compiled, d)
+    fact = np.array([math.factorial(i) for i in range(feat.shape[1] + 2)], dtype=float)
+    Ob = _satisfied(background, feat, conds)
+    Ox_all = _satisfied(X, feat, conds)
+    phi = np.zeros((len(X), d))
+    for r in range(len(X)):
+        Ox = Ox_all[r][None, :, :]
+        valid = (Ox | Ob).all(axis=2)
+        A, B = Ox & ~Ob, ~Ox & Ob
+        na, nb_ = A.sum(axis=2), B.sum(axis=2)
+        tot = na + nb_
+        ca = np.where(valid & (na > 0), weight[None, :] * fact[np.maximum(na - 1, 0)] * fact[nb_] / fact[tot], 0.0)
+        cb = np.where(valid & (nb_ > 0), -weight[None, :] * fact[na] * fact[np.maximum(nb_ - 1, 0)] / fact[tot], 0.0)
+        contrib = (A * ca[:, :, None] + B * cb[:, :, None]).sum(axis=0) / len(background)
+        phi[r] = np.bincount(feat.reshape(-1), weights=contrib.reshape(-1), minlength=d + 1)[:d]
+    return phi
+
+
+def kernel_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFrame, background_rows: DataFrame,
+                   samples: int = 500) -> DataFrame:
+    """Long (hadm_id, feature, effect, base_value) Shapley table of the positive-class probability
+    against a background sample: exact for forests (whose probability is a sum of trees), Kernel SHAP
+    estimates for other models.
+
+    The background (at most a fixed number of rows, collected once) and the
+    coalition plan are shared by every task; each row's estimate is computed
+    where the row lives.
+    """
+    predict = numpy_predictor(spark, data_dir, b)
+    bg = np.array([r["x"] for r in model_inputs(b, background_rows).collect()], dtype=float)
+    masks, weights = coalition_plan(len(b.features), samples)
+    solver = kernel_solver(masks, weights)
+    names = list(b.features)
+    forest = None
+    if b.kind == "forest":
+        forest = compile_model(load_trees(spark, data_dir, b), tree_output_scale(b))[0]
+    schema = T.StructType([T.StructField("hadm_id", T.LongType()), T.StructField("feature", T.StringType()),
+                           T.StructField("effect", T.DoubleType()), T.StructField("base_value", T.DoubleType())])
+
+    def explain_batch(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            X = np.vstack(pdf["x"].to_numpy()).astype(float)
+            d = len(names)
+            if forest is not None:
+                phi, v0 = interventional_tree_shap(forest, d, X, bg), float(predict(bg).mean())
+            else:
+                phi, v0 = kernel_shap_values(predict, X, bg, masks, solver)
+            yield pd.DataFrame({"hadm_id": np.repeat(pdf["hadm_id"].to_numpy(), d),
+                                "feature": np.tile(np.array(names, dtype=object), len(pdf)),
+                                "effect": phi.reshape(-1), "base_value": np.full(len(pdf) * d, v0)})
+
+    return model_inputs(b, rows).mapInPandas(explain_batch, schema)

@@ -239,3 +239,104 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     b = TRN.selected_bundle(spark, data_dir)
     return aligned_requests(b, Tables(spark, data_dir).predictions)
 
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training admissions plus synthetic minority rows between exact nearest minority neighbours."""
+    from pyspark.ml.functions import vector_to_array
+    from clinrisk.operators.resample import smote as oversample
+    split = TRN.split_table(spark, data_dir)
+    train = split.filter(F.col("split") == "train")
+    prep = BN.prep_pipeline().fit(train)
+    rows = prep.transform(train).select("hadm_id", BN.LABEL, vector_to_array("features").alias("features"))
+    return oversample(rows, BN.LABEL).select("hadm_id", "synthetic", BN.LABEL, "features")
+
+
+def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted admission feature build (codes, clinical scores, fills, note features) saved for reuse."""
+    from clinrisk.functions.clinical import clinical_feature_columns
+    from clinrisk.models.feature_build import build_pipeline
+    from clinrisk.operators import cohorts as C
+    from clinrisk.operators import text as TO
+    from clinrisk.sources.tables import Tables
+    t = Tables(spark, data_dir)
+    raw = C.admission_training_table(t.patients, t.admissions, t.diagnoses_icd, t.chartevents, t.d_items,
+                                     t.labevents, t.d_labitems, defaults=None)
+    notes = TO.note_features(t.noteevents, t.admissions)
+    frame = raw.join(notes, "hadm_id", "left")
+    text = ["gender", "admission_type", "ethnicity"]
+    numeric = ["age", "heart_rate", "temperature", "respiratory_rate", "systolic_bp", "spo2", "wbc", "lactate",
+               "creatinine"]
+    derived = list(clinical_feature_columns(raw.columns))
+    flags = [c for c in notes.columns if c.startswith(TO.FLAG_PREFIX)]
+    model = build_pipeline(numeric, text, derived, flags).fit(frame)
+    model.write().overwrite().save(workspace(spark, data_dir, "models", "feature_build"))
+    return model.transform(frame).select("hadm_id", "features")
+
+
+EXTENDED_FEATURES = ("age", "los_days", "is_emergency", "is_urgent", "is_elective", "gender_encoded",
+                     "admission_type_encoded", "ethnicity_encoded", "first_careunit_encoded")
+
+
+def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission-level path: extended labels, admission features and codes, split, fill and scale on
+    training rows, oversample, four learners, best by test F1, global importance of the winner."""
+    import time as _time
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import array_to_vector
+    from clinrisk import config
+    from clinrisk.operators import cohorts as C
+    from clinrisk.operators import evaluation as E
+    from clinrisk.operators import features as FE
+    from clinrisk.operators import transforms as TR
+    from clinrisk.operators.resample import smote as oversample
+    from clinrisk.plans.transform_jobs import ENCODED, label_encode_frame
+    from clinrisk.sources.tables import Tables
+    started = _time.time()
+    t = Tables(spark, data_dir)
+    lab = C.label_admissions_extended(t.admissions, t.diagnoses_icd, t.patients).select("hadm_id", "has_sepsis")
+    feats = FE.admission_features(t.admissions, t.patients).drop("subject_id")
+    frame = label_encode_frame(t.admissions, t.patients, t.icustays)
+    codes = TR.SortedCodes(ENCODED).fit(frame).transform(frame).select("hadm_id", *[f"{c}_encoded" for c in ENCODED])
+    table = lab.join(feats, "hadm_id").join(codes, "hadm_id")
+    table = table.withColumn("los_days", F.col("los_days").cast("double"))
+    split = TR.stratified_split(table, "has_sepsis", "hadm_id", 0.25, config.SEED)
+    train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+    feats_list = list(EXTENDED_FEATURES)
+    prep = Pipeline(stages=[TR.MedianImputer(feats_list), TR.PopulationScaler(feats_list),
+                            VectorAssembler(inputCols=feats_list, outputCol="features")]).fit(train)
+    from pyspark.ml.functions import vector_to_array
+    rows = prep.transform(train).select("hadm_id", "has_sepsis", vector_to_array("features").alias("features"))
+    grown = oversample(rows, "has_sepsis")
+    train_x = TR.class_weights(grown.select(array_to_vector("features").alias("features"),
+                                            F.col("has_sepsis").cast("double").alias("label")), "label")
+    train_x = train_x.cache()
+    total_w = train_x.agg(F.sum("weight")).first()[0]
+    results, bundles = {}, {}
+    for name in TRN.LEARNER_ORDER:
+        clf = TRN.make_learner(name, float(total_w)).fit(train_x)
+        b = BN.Bundle(f"extended_{name}", PipelineModel(stages=list(prep.stages) + [clf]), feats_list)
+        b.train_means = TRN.vector_means(prep.transform(train), len(feats_list))
+        scored = TRN.score_frame(b, test, ("hadm_id", "has_sepsis"))
+        labelled = scored.select((F.col("has_sepsis") == 1).alias("label"), F.col("probability").alias("score"),
+                                 (F.col("prediction") == 1).alias("predicted"), F.lit(name).alias("model"))
+        results[name] = E.binary_metrics(labelled, ["model"]).first()
+        bundles[name] = b
+    train_x.unpersist()
+    best = max(TRN.LEARNER_ORDER, key=lambda m: (results[m]["f1"] or 0.0, -TRN.LEARNER_ORDER.index(m)))
+    winner = bundles[best]
+    BN.save_bundle(spark, data_dir, winner)
+    TRN._log_run(spark, data_dir, winner, results[best], grown.count(), test.count(), _time.time() - started)
+    eff = X.explain(spark, data_dir, winner, test)
+    return (eff.groupBy("feature").agg(F.avg(F.abs("effect")).alias("mean_abs_effect"))
+            .select(F.lit(best).alias("model"), "feature", "mean_abs_effect"))
+
+
+def kernel_shap(spark: SparkSession, data_dir: str, background: int = 100) -> DataFrame:
+    """Kernel SHAP estimates of the selected model's probability against the first rows of the background sample."""
+    from clinrisk.plans.transform_jobs import sample_rows
+    b = TRN.selected_bundle(spark, data_dir)
+    table = TRN.admission_table(spark, data_dir)
+    bg_ids = sample_rows(spark, data_dir).orderBy("u", "hadm_id").limit(background).select("hadm_id")
+    return X.kernel_effects(spark, data_dir, b, table, table.join(bg_ids, "hadm_id", "left_semi"))
