@@ -16,12 +16,26 @@ from pyspark.sql.utils import AnalysisException
 from clinrisk.sources.tables import SCHEMAS
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files in ``data_dir`` read as a stream with the declared schema."""
-    return (spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(data_dir))
+    """A table of ``data_dir`` read as a stream with the declared schema.
+
+    A table stored as a folder is a landing folder: every file added to it
+    later is picked up by the next run. A table stored as one file is read
+    from ``data_dir`` with a file-name filter.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_available(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None]) -> None:

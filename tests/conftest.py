@@ -3,6 +3,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -20,11 +22,12 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.clinrisk.workspace", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Every test session writes its tables, models and stream state to a fresh folder.
+    session.conf.set("spark.clinrisk.workspace", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
