@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,13 +30,21 @@ def payload_schema(fields: Iterable[str] = PAYLOAD_FIELDS) -> T.StructType:
                         + [T.StructField(_CORRUPT, T.StringType())])
 
 
-def parse_payload(payload: str | Column, fields: Iterable[str] = PAYLOAD_FIELDS) -> Column:
-    """Struct of the payload's fields as text; all NULL when the payload is not valid JSON."""
+def parse_payload(df: DataFrame, payload: str = "request_payload", out: str = "req",
+                  fields: Iterable[str] = PAYLOAD_FIELDS,
+                  numeric: Iterable[str] = config.REQUEST_NUMERIC_FIELDS) -> DataFrame:
+    """Adds ``out`` (the payload's fields as text, all NULL when the payload is not valid JSON) and
+    ``<out>_num`` (the numeric fields parsed as numbers).
+
+    Three projections, so the JSON is parsed once per row and each number once
+    per field, however many rules read them afterwards.
+    """
     fields = list(fields)
-    parsed = F.from_json(col_(payload), payload_schema(fields),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    bad = parsed.isNull() | parsed[_CORRUPT].isNotNull()
-    return F.struct(*[F.when(~bad, parsed[f]).alias(f) for f in fields])
+    parsed = df.withColumn("_json", F.from_json(F.col(payload), payload_schema(fields),
+                                                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}))
+    bad = F.col("_json").isNull() | F.col(f"_json.{_CORRUPT}").isNotNull()
+    texts = parsed.withColumn(out, F.struct(*[F.when(~bad, F.col(f"_json.{f}")).alias(f) for f in fields])).drop("_json")
+    return texts.withColumn(f"{out}_num", F.struct(*[to_number(F.col(out)[f]).alias(f) for f in numeric]))
 
 
 def strip(c: str | Column) -> Column:
@@ -55,16 +63,16 @@ def is_blank_or_missing(text: str | Column) -> Column:
     return t.isNull() | (t == "")
 
 
-def numeric_fields(parsed: Column, fields: Iterable[str] = config.REQUEST_NUMERIC_FIELDS) -> dict[str, Column]:
-    return {f: to_number(parsed[f]) for f in fields}
+def numeric_fields(num: Column, fields: Iterable[str] = config.REQUEST_NUMERIC_FIELDS) -> dict[str, Column]:
+    return {f: num[f] for f in fields}
 
 
 def with_defaults(values: Mapping[str, Column], defaults: Mapping[str, float] = config.REQUEST_DEFAULTS) -> dict[str, Column]:
     return {f: F.coalesce(c, F.lit(float(defaults[f]))) for f, c in values.items()}
 
 
-def validation_errors(parsed: Column, strict: bool = False) -> Column:
-    """Ordered error messages for one request.
+def validation_errors(parsed: Column, num: Column, strict: bool = False) -> Column:
+    """Ordered error messages for one request (``parsed``: field texts, ``num``: parsed numbers).
 
     Basic rules: age, heart_rate, temperature and respiratory_rate are
     required (absent, null or empty is missing); age, heart_rate and
@@ -86,8 +94,8 @@ def validation_errors(parsed: Column, strict: bool = False) -> Column:
             errs.append(F.when(is_blank_or_missing(text), F.lit(f"{f} missing")))
         if f in ranges:
             lo, hi = ranges[f]
-            num = to_number(text)
+            value = num[f]
             present = (text.isNotNull() & (text != "")) if strict else text.isNotNull()
-            errs.append(F.when(present & num.isNull(), F.lit(f"{f} not a number"))
-                        .when(present & ((num < lo) | (num > hi)), F.lit(f"{f} out of range")))
+            errs.append(F.when(present & value.isNull(), F.lit(f"{f} not a number"))
+                        .when(present & ((value < lo) | (value > hi)), F.lit(f"{f} out of range")))
     return F.array_compact(F.array(*errs))

@@ -57,6 +57,34 @@ def make_learner(name: str, total_weight: float, seed: int = config.SEED):
     raise ValueError(name)
 
 
+def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 200_000) -> int:
+    """Partitions for a persisted training set: by row count, so small sets do not pay per-task overhead
+    on every boosting round and large sets spread over the cluster."""
+    cap = max(1, spark.sparkContext.defaultParallelism * 4)
+    return max(1, min(cap, -(-rows // rows_per_partition)))
+
+
+def fit_learners(train_x: DataFrame, names=LEARNER_ORDER, total_weight: float = 1.0) -> dict:
+    """Fit the learners concurrently on one persisted training set.
+
+    Boosting is a chain of small jobs per round; fitting the learners from a
+    thread pool (as Spark ML's own parallel model selection does) keeps the
+    cluster busy while each learner waits on its own chain.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(make_learner(n, total_weight).fit, train_x) for n in names}
+        return {n: f.result() for n, f in futures.items()}
+
+
+def save_bundles(spark: SparkSession, data_dir: str, bundles: list) -> None:
+    """Save several bundles at once (each save is a handful of small write jobs)."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, len(bundles))) as pool:
+        for f in [pool.submit(BN.save_bundle, spark, data_dir, b) for b in bundles]:
+            f.result()
+
+
 def admission_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return C.admission_training_table(t.patients, t.admissions, t.diagnoses_icd, t.chartevents, t.d_items,
@@ -93,19 +121,20 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1") ->
     train = TR.class_weights(split.filter(F.col("split") == "train"), BN.LABEL)
     test = split.filter(F.col("split") == "test")
     prep = BN.prep_pipeline().fit(train)
+    sizes = train.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
     train_x = (prep.transform(train).withColumn("label", F.col(BN.LABEL).cast("double"))
-               .select("hadm_id", "features", "label", "weight").persist(StorageLevel.MEMORY_AND_DISK))
-    sizes = train_x.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
+               .select("hadm_id", "features", "label", "weight")
+               .repartition(training_partitions(spark, int(sizes["n"])))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     n_test = test.count()
     means = vector_means(train_x, len(BN.FEATURES))
-    bundles: OrderedDict[str, BN.Bundle] = OrderedDict()
-    preds = []
-    for name in LEARNER_ORDER:
-        fitted = make_learner(name, float(sizes["w"])).fit(train_x)
-        b = BN.Bundle(name, PipelineModel(stages=list(prep.stages) + [fitted]), list(BN.FEATURES), means)
-        BN.save_bundle(spark, data_dir, b)
-        bundles[name] = b
-        preds.append(score_frame(b, test, ("hadm_id", BN.LABEL)).withColumn("model", F.lit(name)))
+    fitted_all = fit_learners(train_x, LEARNER_ORDER, float(sizes["w"]))
+    bundles: OrderedDict[str, BN.Bundle] = OrderedDict(
+        (name, BN.Bundle(name, PipelineModel(stages=list(prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
+                         means)) for name in LEARNER_ORDER)
+    save_bundles(spark, data_dir, list(bundles.values()))
+    preds = [score_frame(b, test, ("hadm_id", BN.LABEL)).withColumn("model", F.lit(name))
+             for name, b in bundles.items()]
     train_x.unpersist()
     allp = preds[0]
     for p in preds[1:]:

@@ -31,14 +31,19 @@ def labelled_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def parsed_requests(predictions: DataFrame) -> DataFrame:
-    """(id, patient_id, req) with req the parsed payload, one row per prediction id."""
-    return distinct_predictions(predictions).select("id", "patient_id", "risk_probability",
-                                                    R.parse_payload("request_payload").alias("req"))
+    """(id, patient_id, risk_probability, req, req_num): parsed payloads, one row per prediction id.
+
+    The payload is parsed below the de-duplication aggregate, so filters on
+    rules over the parsed fields stay above it and never copy the parse into
+    the filter condition.
+    """
+    p = predictions.select("id", "patient_id", "risk_probability", "request_payload")
+    return one_per_key(R.parse_payload(p).drop("request_payload"), "id")
 
 
 def validate_records(predictions: DataFrame, strict: bool = False) -> DataFrame:
     """(id, valid, errors) for every request."""
-    errs = R.validation_errors(F.col("req"), strict=strict)
+    errs = R.validation_errors(F.col("req"), F.col("req_num"), strict=strict)
     return (parsed_requests(predictions).select("id", errs.alias("errors"))
             .select("id", (F.size("errors") == 0).alias("valid"), "errors"))
 
@@ -49,8 +54,8 @@ def request_feature_frame(requests: DataFrame, keep=("id",), raw_text: bool = Fa
     A single projection and filter, so it runs unchanged on a stream. With
     ``raw_text`` the request's gender and admission type text are kept too.
     """
-    req = requests.filter(F.size(R.validation_errors(F.col("req"))) == 0)
-    nums = R.with_defaults(R.numeric_fields(F.col("req")))
+    req = requests.filter(F.size(R.validation_errors(F.col("req"), F.col("req_num"))) == 0)
+    nums = R.with_defaults(R.numeric_fields(F.col("req_num")))
     raw = [F.col("req.gender").alias("gender"), F.col("req.admission_type").alias("admission_type")] if raw_text else []
     base = req.select(
         *keep, *raw, nums["age"].alias("age"),
@@ -76,7 +81,7 @@ def request_features(predictions: DataFrame) -> DataFrame:
 
 def clinical_scores(predictions: DataFrame) -> DataFrame:
     """Platelet and creatinine scores (NULL when missing) and a two-term qSOFA total per request."""
-    nums = R.numeric_fields(F.col("req"), ("platelets", "creatinine", "respiratory_rate", "systolic_bp"))
+    nums = R.numeric_fields(F.col("req_num"), ("platelets", "creatinine", "respiratory_rate", "systolic_bp"))
     return parsed_requests(predictions).select(
         "id", K.platelet_score(nums["platelets"]).alias("platelet_score"),
         K.creatinine_score(nums["creatinine"]).alias("creatinine_score"),
@@ -125,7 +130,7 @@ def patient_summary(predictions: DataFrame) -> DataFrame:
 def coerce_numeric(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Request measures as numbers (unparseable -> missing). Returns (values, medians)."""
     fields = config.REQUEST_NUMERIC_FIELDS
-    nums = R.numeric_fields(F.col("req"), fields)
+    nums = R.numeric_fields(F.col("req_num"), fields)
     vals = parsed_requests(predictions).select("id", *[nums[f].alias(f) for f in fields])
     return vals, vals.agg(*[F.median(f).alias(f) for f in fields])
 

@@ -311,11 +311,12 @@ def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = oversample(rows, "has_sepsis")
     train_x = TR.class_weights(grown.select(array_to_vector("features").alias("features"),
                                             F.col("has_sepsis").cast("double").alias("label")), "label")
-    train_x = train_x.cache()
-    total_w = train_x.agg(F.sum("weight")).first()[0]
+    sizes = train_x.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
+    train_x = train_x.repartition(TRN.training_partitions(spark, int(sizes["n"]))).cache()
+    fitted_all = TRN.fit_learners(train_x, TRN.LEARNER_ORDER, float(sizes["w"]))
     results, bundles = {}, {}
     for name in TRN.LEARNER_ORDER:
-        clf = TRN.make_learner(name, float(total_w)).fit(train_x)
+        clf = fitted_all[name]
         b = BN.Bundle(f"extended_{name}", PipelineModel(stages=list(prep.stages) + [clf]), feats_list)
         b.train_means = TRN.vector_means(prep.transform(train), len(feats_list))
         scored = TRN.score_frame(b, test, ("hadm_id", "has_sepsis"))

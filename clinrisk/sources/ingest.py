@@ -41,5 +41,8 @@ def ingest(spark: SparkSession, raw: DataFrame, dictionary: DataFrame, curated_p
     existing = sinks.read_table_if_exists(spark, curated_path)
     new = good if existing is None else good.join(existing.select("chart_date", "row_id"),
                                                    ["chart_date", "row_id"], "left_anti")
-    new.write.mode("append").partitionBy("chart_date").parquet(curated_path)
+    # Range-partitioning on (chart_date, row_id) gives each task a contiguous run of dates, so a date is
+    # written as one or a few files, while a very large date is still split across tasks.
+    (new.repartitionByRange("chart_date", "row_id").write.mode("append")
+     .option("maxRecordsPerFile", 5_000_000).partitionBy("chart_date").parquet(curated_path))
     return spark.read.parquet(curated_path)

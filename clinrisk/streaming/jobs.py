@@ -156,11 +156,10 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinrisk.models.training import selected_bundle
     b = selected_bundle(spark, data_dir)
     out = workspace(spark, data_dir, "stream", "scored_requests")
-    src = stream_table(spark, data_dir, "predictions").select(
-        "id", "patient_id", R.parse_payload("request_payload").alias("req"))
+    src = R.parse_payload(stream_table(spark, data_dir, "predictions").select("id", "patient_id", "request_payload"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        one = batch.dropDuplicates(["id"]).withColumn("errors", R.validation_errors(F.col("req")))
+        one = batch.dropDuplicates(["id"]).withColumn("errors", R.validation_errors(F.col("req"), F.col("req_num")))
         sinks.append_new_keys(spark, one.filter(F.size("errors") > 0).select("id", "patient_id", "errors"),
                               out + "/rejected", ["id"])
         scored = score_requests(b, one.filter(F.size("errors") == 0).drop("errors"))
