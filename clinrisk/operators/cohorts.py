@@ -181,8 +181,10 @@ def patient_snapshot(patients: DataFrame, admissions: DataFrame, diagnoses: Data
         patients = patients.filter(F.col("subject_id") == subject_id)
         admissions = admissions.filter(F.col("subject_id") == subject_id)
         diagnoses = diagnoses.filter(F.col("subject_id") == subject_id)
+    # Repeated admission rows with the same id are resolved towards a present admission type.
     latest = (admissions.groupBy("subject_id")
-              .agg(F.max(F.struct("admittime", "hadm_id", "admission_type")).alias("_l")))
+              .agg(F.max(F.struct("admittime", "hadm_id", F.col("admission_type").isNotNull().alias("_has"),
+                                  "admission_type")).alias("_l")))
     sepsis = (admissions.select("subject_id", "hadm_id")
               .join(coded_admissions(diagnoses), ["subject_id", "hadm_id"], "left_semi")
               .select("subject_id").distinct().withColumn("_s", F.lit(1)))

@@ -2,7 +2,7 @@
 WITH latest AS (
   SELECT subject_id, arg_max(hadm_id, (admittime, hadm_id)) AS latest_hadm_id,
     max(admittime) AS latest_admittime,
-    arg_max(admission_type, (admittime, hadm_id)) AS latest_admission_type
+    arg_max_null(admission_type, (admittime, hadm_id, admission_type IS NOT NULL, admission_type)) AS latest_admission_type
   FROM admissions GROUP BY subject_id
 ),
 sep AS (

@@ -29,8 +29,12 @@ def canon(v):
         return None
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
-    if isinstance(v, (int, np.integer, float, np.floating, decimal.Decimal)):
+    if isinstance(v, (int, np.integer)):
+        return str(int(v))
+    if isinstance(v, (float, np.floating, decimal.Decimal)):
         f = float(v)
+        if f.is_integer() and abs(f) < 2 ** 53:
+            return str(int(f))
         if math.isnan(f):
             return None
         f = round(f, 9)
