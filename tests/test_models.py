@@ -33,7 +33,7 @@ def shapley(v, d):
 
 
 def exp_value(tree, x, S, node=0):
-    """Path-dependent expected value of one tree (the reference recursion)."""
+    """Path-dependent expected value of one tree, by the textbook recursion."""
     if tree["left"][node] < 0:
         return tree["value"][node]
     f, t = tree["feat"][node], tree["thr"][node]
