@@ -72,12 +72,23 @@ class Bundle:
         return "other"
 
 
+# Loaded bundles and selections by folder, so a process that runs several jobs loads a model once.
+# Writing a bundle or a selection drops its entry.
+_LOADED: dict[str, "Bundle"] = {}
+_SELECTED: dict[str, str] = {}
+
+
 def model_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return workspace(spark, data_dir, "models", name)
 
 
+def _key(spark: SparkSession, path: str) -> str:
+    return f"{spark.sparkContext.applicationId}|{path}"
+
+
 def save_bundle(spark: SparkSession, data_dir: str, b: Bundle) -> None:
     path = model_dir(spark, data_dir, b.name)
+    _LOADED.pop(_key(spark, path), None)
     b.model.write().overwrite().save(path + "/pipeline")
     meta = {"name": b.name, "features": b.features, "train_means": b.train_means, "threshold": b.threshold,
             "kind": b.kind, **b.meta}
@@ -86,11 +97,15 @@ def save_bundle(spark: SparkSession, data_dir: str, b: Bundle) -> None:
 
 def load_bundle(spark: SparkSession, data_dir: str, name: str) -> Bundle:
     path = model_dir(spark, data_dir, name)
-    meta = json.loads(spark.read.json(path + "/meta").first()["meta"])
-    model = PipelineModel.load(path + "/pipeline")
-    extra = {k: v for k, v in meta.items() if k not in ("name", "features", "train_means", "threshold", "kind")}
-    return Bundle(meta["name"], model, list(meta["features"]), list(meta.get("train_means") or []),
-                  float(meta.get("threshold", 0.5)), extra)
+    key = _key(spark, path)
+    if key not in _LOADED:
+        meta = json.loads(spark.read.json(path + "/meta").first()["meta"])
+        model = PipelineModel.load(path + "/pipeline")
+        extra = {k: v for k, v in meta.items() if k not in ("name", "features", "train_means", "threshold", "kind")}
+        _LOADED[key] = Bundle(meta["name"], model, list(meta["features"]), list(meta.get("train_means") or []),
+                              float(meta.get("threshold", 0.5)), extra)
+    b = _LOADED[key]
+    return Bundle(b.name, b.model, list(b.features), list(b.train_means), b.threshold, dict(b.meta))
 
 
 def selected_path(spark: SparkSession, data_dir: str) -> str:
@@ -98,15 +113,24 @@ def selected_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def write_selected(spark: SparkSession, data_dir: str, name: str) -> None:
-    spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("overwrite").json(selected_path(spark, data_dir))
+    path = selected_path(spark, data_dir)
+    _SELECTED.pop(_key(spark, path), None)
+    spark.createDataFrame([(name,)], "name string").coalesce(1).write.mode("overwrite").json(path)
+    _SELECTED[_key(spark, path)] = name
 
 
 def read_selected(spark: SparkSession, data_dir: str) -> str | None:
-    try:
-        row = spark.read.json(selected_path(spark, data_dir)).first()
-    except AnalysisException:
-        return None
-    return row["name"] if row else None
+    path = selected_path(spark, data_dir)
+    key = _key(spark, path)
+    if key not in _SELECTED:
+        try:
+            row = spark.read.json(path).first()
+        except AnalysisException:
+            return None
+        if not row:
+            return None
+        _SELECTED[key] = row["name"]
+    return _SELECTED[key]
 
 
 def probability_of_positive(df: DataFrame, col: str = "probability") -> "F.Column":

@@ -168,6 +168,18 @@ def model_inputs(b: BN.Bundle, rows: DataFrame) -> DataFrame:
     return out.select(F.col("hadm_id").cast("long"), vector_to_array("features").alias("x"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before a compute-heavy Python stage.
+
+    Adaptive execution merges small shuffle outputs into few partitions, which
+    suits cheap operators but would leave one Python worker with all the
+    work; an explicit partition count is never merged.
+    """
+    spark = df.sparkSession
+    target = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(target)
+
+
 def _ranked(hadm: np.ndarray, X: np.ndarray, phi: np.ndarray, base: float, names: list[str]) -> pd.DataFrame:
     n, d = phi.shape
     order = np.argsort(-np.abs(phi), axis=1, kind="stable")
@@ -194,7 +206,7 @@ def tree_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFra
             phi = shap_values(compiled, X)
             yield _ranked(pdf["hadm_id"].to_numpy(), X, phi, base, names)
 
-    return model_inputs(b, rows).mapInPandas(explain, EFFECT_SCHEMA)
+    return spread(model_inputs(b, rows)).mapInPandas(explain, EFFECT_SCHEMA)
 
 
 def linear_effects(b: BN.Bundle, rows: DataFrame) -> DataFrame:
@@ -445,4 +457,4 @@ def kernel_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataF
                                 "feature": np.tile(np.array(names, dtype=object), len(pdf)),
                                 "effect": phi.reshape(-1), "base_value": np.full(len(pdf) * d, v0)})
 
-    return model_inputs(b, rows).mapInPandas(explain_batch, schema)
+    return spread(model_inputs(b, rows)).mapInPandas(explain_batch, schema)

@@ -103,9 +103,9 @@ def _curve_points(df: DataFrame, group: Sequence[str]) -> DataFrame:
                      F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
 
 
-def roc_curve(df: DataFrame, group: Sequence[str]) -> DataFrame:
+def roc_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
     """One point per distinct score (rule score >= s) plus the origin; trapezoid area per group."""
-    pts = _curve_points(df, group)
+    pts = _curve_points(df, group) if pts is None else pts
     body = pts.select(*group, F.col("score").cast("double").alias("threshold"),
                       F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
                       F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
@@ -117,9 +117,9 @@ def roc_curve(df: DataFrame, group: Sequence[str]) -> DataFrame:
     return allp.join(area, list(group)).select(*group, "threshold", "fpr", "tpr", "area")
 
 
-def pr_curve(df: DataFrame, group: Sequence[str]) -> DataFrame:
+def pr_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
     """Precision and recall per distinct score plus the anchor (recall 0, precision 1); trapezoid area over recall."""
-    pts = _curve_points(df, group)
+    pts = _curve_points(df, group) if pts is None else pts
     body = pts.select(*group, F.col("score").cast("double").alias("threshold"),
                       F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
                       F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("recall"))
@@ -168,8 +168,9 @@ def evaluation_report(df: DataFrame, group: Sequence[str]) -> DataFrame:
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
     wm = k.select(*group, w("p0", "p1").alias("weighted_precision"), w("r0", "r1").alias("weighted_recall"),
                   w("f0", "f1_").alias("weighted_f1"))
-    roc = roc_curve(df, group).select(*group, F.col("area").alias("roc_auc")).distinct()
-    pr = pr_curve(df, group).select(*group, F.col("area").alias("pr_auc")).distinct()
+    pts = _curve_points(df, group)
+    roc = roc_curve(df, group, pts).select(*group, F.col("area").alias("roc_auc")).distinct()
+    pr = pr_curve(df, group, pts).select(*group, F.col("area").alias("pr_auc")).distinct()
     base = c.select(*group, "n", (F.col("tp") + F.col("fn")).alias("positives"),
                     ratio(F.col("tp") + F.col("fn"), F.col("n")).alias("positive_rate"),
                     ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"), "tn", "fp", "fn", "tp")
