@@ -93,6 +93,8 @@ def save_bundle(spark: SparkSession, data_dir: str, b: Bundle) -> None:
     meta = {"name": b.name, "features": b.features, "train_means": b.train_means, "threshold": b.threshold,
             "kind": b.kind, **b.meta}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(path + "/meta")
+    _LOADED[_key(spark, path)] = Bundle(b.name, b.model, list(b.features), list(b.train_means), b.threshold,
+                                        dict(b.meta))
 
 
 def load_bundle(spark: SparkSession, data_dir: str, name: str) -> Bundle:
