@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.clinrisk.workspace"
 
+# Version of the output layout: outputs written by an older layout are left alone and never reused.
+LAYOUT_VERSION = "v1"
+
 
 def build_session(master: str | None = None, app_name: str = "clinrisk",
                   shuffle_partitions: int | None = None,
@@ -35,6 +38,7 @@ def build_session(master: str | None = None, app_name: str = "clinrisk",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -65,7 +69,7 @@ def data_key(data_dir: str) -> str:
 
 def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Folder for outputs derived from ``data_dir``."""
-    return "/".join([shared_root(spark), "clinrisk", data_key(data_dir), *parts])
+    return "/".join([shared_root(spark), "clinrisk", LAYOUT_VERSION, data_key(data_dir), *parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
