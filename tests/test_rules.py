@@ -140,6 +140,7 @@ def test_calibration_bins(spark):
 
 
 def test_text_rules(spark):
+    # Chat and note snippets made up for the test.
     df = spark.createDataFrame([(0, "The WBC-count is 14!"), (1, "chills"), (2, "fever for 3 days, 120 bpm"),
                                 (3, "Hi there"), (4, "his sign"), (5, None)], "i int, t string")
     assert col_values(df.filter("i = 0"), F.array_join(TX.clean_tokens("t"), " ")) == ["wbccount"]
