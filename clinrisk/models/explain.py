@@ -123,32 +123,61 @@ def _size_weights(k: int) -> np.ndarray:
     return np.array([math.factorial(s) * math.factorial(k - 1 - s) / math.factorial(k) for s in range(k)])
 
 
-def shap_values(compiled: list, X: np.ndarray) -> np.ndarray:
-    """Path-dependent Shapley values, shape (rows, features), for compiled trees."""
-    n, d = X.shape
-    phi = np.zeros((n, d))
-    weights_cache: dict[int, np.ndarray] = {}
+def leaf_groups(compiled: list) -> dict[int, tuple]:
+    """Leaves of all trees grouped by the number of distinct features on their path.
+
+    Per group: weights (L,), path features (L, k), cover products z (L, k) and
+    the interval (lo, hi] each path feature must fall in (the splits on one
+    feature along a path form one interval).
+    """
+    by_k: dict[int, list] = {}
     for paths in compiled:
         for w, feats, z, conds in paths:
-            k = len(feats)
-            if k == 0 or w == 0.0:
-                continue
-            O = np.ones((n, k))
-            for a, f in enumerate(feats):
-                col = X[:, f]
-                for t, goes_left in conds[a]:
-                    O[:, a] *= (col <= t) if goes_left else (col > t)
-            sw = weights_cache.setdefault(k, _size_weights(k))
+            if feats and w != 0.0:
+                by_k.setdefault(len(feats), []).append((w, feats, z, conds))
+    groups = {}
+    for k, leaves in by_k.items():
+        L = len(leaves)
+        W, Fi, Z = np.zeros(L), np.zeros((L, k), dtype=np.int64), np.zeros((L, k))
+        LO, HI = np.full((L, k), -np.inf), np.full((L, k), np.inf)
+        for i, (w, feats, z, conds) in enumerate(leaves):
+            W[i], Fi[i], Z[i] = w, feats, z
+            for a, cs in enumerate(conds):
+                for t, goes_left in cs:
+                    if goes_left:
+                        HI[i, a] = min(HI[i, a], t)
+                    else:
+                        LO[i, a] = max(LO[i, a], t)
+        groups[k] = (W, Fi, Z, LO, HI)
+    return groups
+
+
+def shap_values(compiled, X: np.ndarray, chunk: int = 32) -> np.ndarray:
+    """Path-dependent Shapley values, shape (rows, features), for compiled trees or their leaf groups.
+
+    Vectorized over a chunk of rows and all leaves with the same path length
+    at once; the Python loop runs over path lengths and positions only.
+    """
+    groups = compiled if isinstance(compiled, dict) else leaf_groups(compiled)
+    n, d = X.shape
+    phi = np.zeros((n, d))
+    for k, (W, Fi, Z, LO, HI) in groups.items():
+        sw = _size_weights(k)
+        onehot = [np.eye(d)[Fi[:, a]] for a in range(k)]
+        for start in range(0, n, chunk):
+            V = X[start:start + chunk][:, Fi]
+            O = ((V > LO[None]) & (V <= HI[None])).astype(float)
             for a in range(k):
-                coef = np.zeros((n, k))
-                coef[:, 0] = 1.0
+                coef = np.zeros(O.shape)
+                coef[..., 0] = 1.0
                 for b in range(k):
                     if b == a:
                         continue
-                    nxt = coef * z[b]
-                    nxt[:, 1:] += coef[:, :-1] * O[:, b:b + 1]
+                    nxt = coef * Z[None, :, b, None]
+                    nxt[..., 1:] += coef[..., :-1] * O[..., b:b + 1]
                     coef = nxt
-                phi[:, feats[a]] += w * (O[:, a] - z[a]) * (coef @ sw)
+                contrib = W[None, :] * (O[..., a] - Z[None, :, a]) * (coef * sw[None, None, :]).sum(axis=2)
+                phi[start:start + chunk] += contrib @ onehot[a]
     return phi
 
 
@@ -196,6 +225,7 @@ def _ranked(hadm: np.ndarray, X: np.ndarray, phi: np.ndarray, base: float, names
 def tree_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFrame) -> DataFrame:
     """Long (hadm_id, feature, value, effect, base_value, rank, direction) TreeSHAP table."""
     compiled, base = compile_model(load_trees(spark, data_dir, b), tree_output_scale(b))
+    groups = leaf_groups(compiled)
     names = list(b.features)
 
     def explain(batches):
@@ -203,7 +233,7 @@ def tree_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFra
             if len(pdf) == 0:
                 continue
             X = np.vstack(pdf["x"].to_numpy()).astype(float)
-            phi = shap_values(compiled, X)
+            phi = shap_values(groups, X)
             yield _ranked(pdf["hadm_id"].to_numpy(), X, phi, base, names)
 
     return spread(model_inputs(b, rows)).mapInPandas(explain, EFFECT_SCHEMA)
