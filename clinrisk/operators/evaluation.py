@@ -103,29 +103,35 @@ def _curve_points(df: DataFrame, group: Sequence[str]) -> DataFrame:
                      F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
 
 
-def roc_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
-    """One point per distinct score (rule score >= s) plus the origin; trapezoid area per group."""
-    pts = _curve_points(df, group) if pts is None else pts
+def _roc_points(pts: DataFrame, group: Sequence[str]) -> DataFrame:
     body = pts.select(*group, F.col("score").cast("double").alias("threshold"),
                       F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
                       F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
     origin = pts.select(*group, "P", "N").distinct().select(
         *group, F.lit(None).cast("double").alias("threshold"),
         F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
-    allp = origin.unionByName(body)
-    area = _area(allp, group, "fpr", "tpr")
-    return allp.join(area, list(group)).select(*group, "threshold", "fpr", "tpr", "area")
+    return origin.unionByName(body)
 
 
-def pr_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
-    """Precision and recall per distinct score plus the anchor (recall 0, precision 1); trapezoid area over recall."""
-    pts = _curve_points(df, group) if pts is None else pts
+def _pr_points(pts: DataFrame, group: Sequence[str]) -> DataFrame:
     body = pts.select(*group, F.col("score").cast("double").alias("threshold"),
                       F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
                       F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("recall"))
     anchor = pts.select(*group).distinct().select(*group, F.lit(None).cast("double").alias("threshold"),
                                                   F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
-    allp = anchor.unionByName(body)
+    return anchor.unionByName(body)
+
+
+def roc_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
+    """One point per distinct score (rule score >= s) plus the origin; trapezoid area per group."""
+    allp = _roc_points(_curve_points(df, group) if pts is None else pts, group)
+    area = _area(allp, group, "fpr", "tpr")
+    return allp.join(area, list(group)).select(*group, "threshold", "fpr", "tpr", "area")
+
+
+def pr_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
+    """Precision and recall per distinct score plus the anchor (recall 0, precision 1); trapezoid area over recall."""
+    allp = _pr_points(_curve_points(df, group) if pts is None else pts, group)
     area = _area(allp, group, "recall", "precision")
     return allp.join(area, list(group)).select(*group, "threshold", "precision", "recall", "area")
 
@@ -169,8 +175,8 @@ def evaluation_report(df: DataFrame, group: Sequence[str]) -> DataFrame:
     wm = k.select(*group, w("p0", "p1").alias("weighted_precision"), w("r0", "r1").alias("weighted_recall"),
                   w("f0", "f1_").alias("weighted_f1"))
     pts = _curve_points(df, group)
-    roc = roc_curve(df, group, pts).select(*group, F.col("area").alias("roc_auc")).distinct()
-    pr = pr_curve(df, group, pts).select(*group, F.col("area").alias("pr_auc")).distinct()
+    roc = _area(_roc_points(pts, group), group, "fpr", "tpr").withColumnRenamed("area", "roc_auc")
+    pr = _area(_pr_points(pts, group), group, "recall", "precision").withColumnRenamed("area", "pr_auc")
     base = c.select(*group, "n", (F.col("tp") + F.col("fn")).alias("positives"),
                     ratio(F.col("tp") + F.col("fn"), F.col("n")).alias("positive_rate"),
                     ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"), "tn", "fp", "fn", "tp")
