@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, fingerprints, packing, quality, top_k, toxicity
+from . import byte_bpe, fingerprints, language_model, line_templates, near_duplicates, packing, quality, repeats, top_k, toxicity
 from .labelled import crc_remainder
 from .rows import read_table
 
@@ -57,3 +57,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Syncmer fingerprints of every document, compared with an edited copy and with the next document."""
     return fingerprints.fingerprint(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document, by similarity of five-word n-grams of at least 0.8."""
+    return near_duplicates.similar_documents(read_table(spark, data_dir, "documents")).drop("text_id", "keeps")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 200-byte passages that occur more than once."""
+    return repeats.remove_recurring_passages(read_table(spark, data_dir, "documents")).drop("text_id", "kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the counts of all others."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"))
