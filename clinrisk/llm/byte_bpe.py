@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import slices
+from .rows import CACHE_ENTRIES, kept_in_process, slices
 from .splitting import ChunkIds
 
 #: How this vocabulary splits a text before merging.
@@ -34,10 +35,9 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.token = ranks, {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
         self._first: dict[int, tuple[int, ...]] = {}
         self._last: dict[int, tuple[int, ...]] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.known: dict[tuple[int, int], bool] = {}
         for rank, token in sorted(self.token.items()):
             left, right = self._halves(token, rank)
             self._first[rank] = (*self._first.get(left, ()), rank)
@@ -74,10 +74,9 @@ class Vocabulary:
 
     def neighbours(self, left: int, right: int) -> bool:
         """Whether the two tokens can follow each other in an encoding."""
-        known = self._apart.get((left, right))
-        if known is None:
-            known = self._apart[left, right] = self._stays_apart(left, right, _NEVER)
-        return known
+        if (left, right) not in self.known:
+            self.known[left, right] = self._stays_apart(left, right, _NEVER)
+        return self.known[left, right]
 
 
 class PrefixTokens:
@@ -90,13 +89,19 @@ class PrefixTokens:
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays as it is."""
         self.data += data
-        text, last, ranks, longest, fits = self.data, self._last, self._vocabulary.ranks, self._vocabulary.longest, self._vocabulary.neighbours
+        text, last, rank_of = self.data, self._last, self._vocabulary.ranks.get
+        known, fits = self._vocabulary.known, self._vocabulary.neighbours
         for end in range(len(last), len(text) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(text[start:end])
-                if token is not None and (start == 0 or fits(last[start], token)):
-                    last.append(token)
-                    break
+            for start in range(end - 1, -1, -1):  # only one token can come last; short ones are the likelier
+                token = rank_of(text[start:end])
+                if token is not None:
+                    if start == 0:
+                        last.append(token)
+                        break
+                    pair = last[start], token
+                    if known[pair] if pair in known else fits(*pair):
+                        last.append(token)
+                        break
 
     def replace(self, start: int, stop: int, data: bytes) -> None:
         """Exchange bytes; prefixes that end before the edit are kept."""
@@ -112,6 +117,20 @@ class PrefixTokens:
         return out[::-1]
 
 
+def _encoder(ranks: dict[bytes, int], pattern: str) -> tuple[Vocabulary, ChunkIds]:
+    vocabulary, find, known = Vocabulary(ranks), regex.compile(pattern).findall, {}
+
+    def of_word(word: str) -> bytes:
+        ids = known.get(word)
+        if ids is None:
+            if len(known) > CACHE_ENTRIES:
+                known.clear()
+            ids = known[word] = np.array(PrefixTokens(vocabulary, word.encode()).ids(), "<u4").tobytes()
+        return ids
+
+    return vocabulary, ChunkIds(lambda new: (b"".join(map(of_word, find(part))) for part in new))
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -119,12 +138,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SP
     text counts as empty: no tokens and the digests of nothing. Repeated rows and null ids pass through; an empty table
     gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, version = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, find = Vocabulary(shared.value), regex.compile(pattern).findall
-        encode = lambda new: (np.array([i for word in find(part) for i in PrefixTokens(vocabulary, word.encode()).ids()], "<u4").tobytes() for part in new)
-        ids_of = ChunkIds(encode)
+        vocabulary, ids_of = kept_in_process("byte bpe", version, lambda: _encoder(shared.value, pattern))
         digits = [str(i) for i in range(max(vocabulary.token) + 1)]
         for batch in slices(batches):
             rows = []

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import WordHashes
+from .rows import WordHashes, word_hashes
 
 BACKOFF = 0.4
 #: Documents with neighbouring ids that share a chunk, and documents whose n-grams fill one count table.
@@ -50,7 +50,7 @@ def _placed(keys: np.ndarray, tables: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _chunk_counts(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
     """The n-gram counts of each chunk, cut by count table."""
-    hashes = WordHashes()
+    hashes = word_hashes()
     for batch in batches:
         chunks = batch.column("chunk").to_numpy(zero_copy_only=False)
         for chunk in np.unique(chunks):
@@ -83,9 +83,8 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _scores(tables: int):
-    hashes = WordHashes()
-
     def run(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        hashes = word_hashes()
         grams = [_ngrams(text, hashes) for text in docs["text"]]
         words = int(docs["corpus_words"].iloc[0]) if len(docs) else 0
         seen, counts = np.unique(np.concatenate([k for own in grams for k in own] or [np.zeros(0, "uint64")]), return_counts=True)

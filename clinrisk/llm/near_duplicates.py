@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .rows import WordHashes, saved, slices
+from .rows import WordHashes, saved, slices, word_hashes
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, LONGEST_PREFIX, RECALL = 16, 8, 0.998
@@ -51,7 +51,7 @@ def _forest(batches: Iterator[pa.RecordBatch], length: int, words: int) -> Itera
     """The set's digest, its size and its prefix in every tree."""
     random = np.random.default_rng(3)
     factors = random.integers(1, 1 << 63, TREES * length, dtype="uint64") * np.uint64(2) + np.uint64(1)
-    hashes, tree = WordHashes(), np.arange(TREES, dtype="uint64")
+    hashes, tree = word_hashes(), np.arange(TREES, dtype="uint64")
     for batch in slices(batches):
         nodes, prefixes = [], []
         for text in batch.column("text").to_pylist():
@@ -89,10 +89,8 @@ def _verified(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, thres
 
 
 def _verify(threshold: float, words: int):
-    hashes = WordHashes()
-
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        hashes, out = word_hashes(), []
         for _, group in rows.groupby(["component", "low", "high"], sort=False):
             sets = [shingles(text, hashes, words) for text in group["text"]]
             links, root = np.zeros(len(group), "int64"), np.arange(len(group))

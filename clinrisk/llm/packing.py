@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -12,28 +13,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import saved, slices
+from .rows import kept_in_process, saved, slices
 from .splitting import ChunkIds
 
 #: Pieces that are packed together. More would save under one sequence in a thousand.
 SHARD_PIECES = 4000
 
 
+def _encoder(tokenizer_json: str) -> ChunkIds:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    lengths = np.zeros(tokenizer.get_vocab_size(), "int64")
+    for token, i in tokenizer.get_vocab().items():
+        lengths[i] = len(token)  # one character stands for one byte
+    encode = lambda texts: [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_new(new: list[str]) -> list[bytes]:
+        """Chunks that start with a space and end in a non-blank are encoded as one text, whose ids are then cut by bytes."""
+        joined = [part for part in new if part[:1] == " " and not part[-1:].isspace()]
+        ids = encode(["".join(joined)])[0]
+        ends = np.searchsorted(lengths[ids].cumsum(), np.cumsum([len(part.encode()) for part in joined]), "left") + 1
+        found = {part: ids[a:b].tobytes() for part, a, b in zip(joined, [0, *ends.tolist()], ends.tolist(), strict=False)}
+        alone = [part for part in new if part not in found]
+        found.update(zip(alone, (x.tobytes() for x in encode(alone)), strict=True))
+        return [found[part] for part in new]
+
+    return ChunkIds(encode_new)
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize whole texts, append ``end_id``, and cut what exceeds ``capacity``; only a first piece may be shorter then.
 
     Returns doc_id, piece, start, length, ids_crc32 per piece. A null text counts as empty and gives the end id alone.
     """
-    tokenizer_text = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    tokenizer_text, version = docs.sparkSession.sparkContext.broadcast(tokenizer_json), uuid.uuid4().hex
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(tokenizer_text.value)
-        tokenizer.encode_special_tokens = True
-        encode = lambda new: (np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        ids_of = ChunkIds(encode)
+        ids_of = kept_in_process("tokenizer", version, lambda: _encoder(tokenizer_text.value))
         for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of.of([t or "" for t in batch.column("text").to_pylist()]), strict=True):

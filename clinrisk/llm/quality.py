@@ -6,6 +6,7 @@ softmax layer; both are trained together by stochastic gradient descent.
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import training_sample
-from .rows import CACHE_ENTRIES
+from .rows import CACHE_ENTRIES, kept_in_process
 
-BUCKETS, WIDTH, SHORTEST, LONGEST = 1 << 15, 8, 3, 4
+BUCKETS, WIDTH, SHORTEST, LONGEST = 1 << 15, 8, 3, 3
 STEPS, BATCH, RATE = 1000, 32, 40.0
 #: Labelled documents that a model is fitted on.
 TRAINING_DOCUMENTS = 4_000
@@ -125,12 +126,13 @@ class _WordMargins(dict):
 
 def scorer(spark: SparkSession, model: SubwordModel) -> Callable[[Column], Column]:
     """A column function from text to the chance of class 1. Null and empty texts get the chance that the bias gives."""
+    version = uuid.uuid4().hex
     shared = spark.sparkContext.broadcast((model.bucket_margins(), float(model.bias[1] - model.bias[0])))
 
     @F.pandas_udf("double")
     def quality(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         margins, bias = shared.value
-        words = _WordMargins(margins)
+        words = kept_in_process("word margins", version, lambda: _WordMargins(margins))
         for batch in texts:
             yield pd.Series(1 / (1 + np.exp(-np.clip([words.of(t) + bias for t in batch], -30, 30))))
 

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
 #: Text bytes that one step inside a task handles at once.
 SLICE_BYTES = 2 << 20
 #: Entries that a per-process word cache may hold before it starts anew.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +49,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(start)
 
 
+_kept: dict[str, tuple[str, object]] = {}
+
+
+def kept_in_process(kind: str, version: str, make: Callable[[], T]) -> T:
+    """What ``make`` returned when this Python process last asked for ``version``; tasks of one process share their caches."""
+    if kind not in _kept or _kept[kind][0] != version:
+        _kept[kind] = version, make()
+    return _kept[kind][1]
+
+
+def word_hashes() -> WordHashes:
+    return kept_in_process("word hashes", "", WordHashes)
+
+
 class WordHashes(dict):
     """64-bit hash of each word seen, kept for the words that come again."""
 

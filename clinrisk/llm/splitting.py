@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 from .rows import CACHE_ENTRIES
 
@@ -31,7 +32,10 @@ class ChunkIds(dict):
         if len(self) > CACHE_ENTRIES:
             self.clear()
         parts = [chunks(text) for text in texts]
-        new = list({part for own in parts for part in own if part not in self})
+        unseen: set[str] = set()
+        for own in parts:
+            unseen.update(filterfalse(self.__contains__, own))
+        new = list(unseen)
         self.update(zip(new, self._encode(new), strict=True))
         out = [b"".join(map(self.__getitem__, own)) for own in parts]
         for part in new:

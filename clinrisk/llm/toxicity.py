@@ -7,6 +7,7 @@ that an insult next to the mention of a group counts for more than both apart.
 from __future__ import annotations
 
 import re
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .labelled import training_sample
-from .rows import CACHE_ENTRIES
+from .rows import CACHE_ENTRIES, kept_in_process
 
 #: Hash buckets for terms, and how many of them the machine keeps.
 BUCKETS, KEPT = 1 << 18, 4096
@@ -133,11 +134,11 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
 
 def scorer(spark: SparkSession, model: FactorizationMachine) -> Callable[[Column], Column]:
     """A column function from text to a score between 0 and 1. Null and empty texts get the score of no terms."""
-    shared = spark.sparkContext.broadcast(model)
+    shared, version = spark.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.pandas_udf("double")
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        terms = DocumentTerms(shared.value.place)
+        terms = kept_in_process("scored terms", version, lambda: DocumentTerms(shared.value.place))
         for batch in texts:
             margins = np.array([shared.value.margin(terms.of(t)) for t in batch], "float64")
             yield pd.Series(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
