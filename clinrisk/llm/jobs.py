@@ -71,7 +71,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 200-byte passages that occur more than once."""
-    return repeats.remove_recurring_passages(read_table(spark, data_dir, "documents")).drop("text_id", "kept")
+    return repeats.remove_recurring_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

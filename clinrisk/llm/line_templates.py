@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .rows import saved
+
 #: Depth of the tree below the token count, and the fewest tokens that each half of the rest must hold to stand for all.
 LEADING, HALF = 3, 3
 #: Shorter lines recur by chance and are kept.
@@ -64,7 +66,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     repeated rows are treated alike. An empty table gives no rows.
     """
     keys = line_keys(docs)
-    dropped = keys.join(recurring(keys), "key").groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("dropped_lines"))
+    found = saved(recurring(keys), "templates")  # as a plain table, its join can split a template that very many lines share
+    dropped = keys.join(found, "key").groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("dropped_lines"))
     found = dropped.select(F.col("doc_id").alias("_of_doc"), F.col("text_id").alias("_of_text"), F.col("dropped_lines").alias("_dropped"))
     rows = docs.drop("n_lines", "n_dropped").withColumn("_text_id", F.xxhash64("text"))
     rows = rows.join(found, rows["doc_id"].eqNullSafe(found["_of_doc"]) & (rows["_text_id"] == found["_of_text"]), "left")

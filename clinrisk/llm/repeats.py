@@ -184,6 +184,7 @@ def recurring_passages(docs: DataFrame) -> DataFrame:
     rows = _keyed(docs)
     found = saved(rows.mapInArrow(_stretch_rows, "doc_id long, text_id long, first long, passages int, anchor long"), "stretches")
     recurring = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    recurring = saved(recurring, "anchors")  # as a plain table, its join can split an anchor that a great many rows share
     places = found.join(recurring, "anchor").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "passages", "anchor")).alias("places"))
     with_text = rows.join(places, _same_row(rows, places)).select(rows["doc_id"], rows["text_id"], "text", "places")
     cut = saved(with_text.mapInArrow(_cut_stretches, "doc_id long, text_id long, first long, anchor long, stretch_id binary, stretch binary"), "cut")
@@ -220,27 +221,25 @@ def _without(text: str, spans: list | None) -> tuple[bytes, int, int, int]:
 def remove_recurring_passages(docs: DataFrame) -> DataFrame:
     """Remove every byte that lies in a passage of ``LENGTH`` bytes that also starts anywhere else, in the same text or another.
 
-    Returns doc_id, text_id (a hash of the text), kept (text; a character that was cut through is dropped), n_bytes,
-    n_removed, n_spans and kept_sha256 of the bytes that stay. Passages are judged on the input and never cross documents.
-    A null text counts as empty; texts under ``LENGTH`` bytes stay whole; repeated rows remove each other's long passages.
-    An empty table gives no rows.
+    Returns all rows and columns of ``docs`` with what stays as ``text`` (a character that was cut through is dropped), and
+    n_bytes, n_removed, n_spans and kept_sha256 of the bytes; existing columns of these names are replaced. Passages are
+    judged on the input and never cross documents. A null text counts as empty and stays null; texts under ``LENGTH`` bytes
+    stay whole; repeated rows remove each other's long passages. An empty table gives no rows.
     """
-    rows, spans = _keyed(docs), recurring_passages(docs)
+    found = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}
+    rows = docs.drop(*found).withColumn("_text_id", F.xxhash64("text"))
+    spans = recurring_passages(docs).withColumnsRenamed({"doc_id": "_of_doc", "text_id": "_of_text", "spans": "_spans"})
+    joined = rows.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("_of_doc")) & (F.col("_text_id") == F.col("_of_text")), "left")
+    columns = docs.drop(*found).columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            kept, n_bytes, n_removed, n_spans = zip(*(_without(t or "", s) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)), strict=True)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_id"), pa.array([k.decode(errors="ignore") for k in kept], pa.string()), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k in kept])],
-                                  names=["doc_id", "text_id", "kept", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    joined = rows.join(spans, _same_row(rows, spans), "left").select(rows["doc_id"], rows["text_id"], "text", "spans")
-    return joined.mapInArrow(run, "doc_id long, text_id long, kept string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-
-
-def with_kept_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with only what ``remove_recurring_passages`` keeps of each text; all other columns and rows stay."""
-    kept = remove_recurring_passages(docs).select(F.col("doc_id").alias("_of_doc"), F.col("text_id").alias("_of_text"), "kept")
-    kept = kept.dropDuplicates(["_of_doc", "_of_text"]).withColumnRenamed("kept", "_kept")
-    rows = docs.withColumn("_text_id", F.xxhash64("text"))
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_of_doc")) & (F.col("_text_id") == F.col("_of_text")))
-    return rows.withColumn("text", F.when(F.col("text").isNotNull(), F.col("_kept"))).drop("_text_id", "_of_doc", "_of_text", "_kept")
+            texts = batch.column("text").to_pylist()
+            kept, *counts = zip(*(_without(t or "", s) for t, s in zip(texts, batch.column("_spans").to_pylist(), strict=True)), strict=True)
+            text = pa.array([None if t is None else k.decode(errors="ignore") for t, k in zip(texts, kept, strict=True)], pa.string())
+            digests = [hashlib.sha256(k).hexdigest() for k in kept]
+            yield pa.record_batch([text if c == "text" else batch.column(c) for c in columns] + [pa.array(v, t) for v, t in zip([*counts, digests], found.values(), strict=True)],
+                                  names=[*columns, *found])
+
+    schema = docs.drop(*found).schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string")
+    return joined.select(*columns, "_spans").mapInArrow(run, schema)

@@ -19,10 +19,9 @@ from clinrisk.llm.rows import read_table, shared_folder
 TOXIC = 0.7
 
 
-def _with_text(docs: DataFrame, text: str) -> DataFrame:
-    """The columns of documents, with ``text`` as their text."""
-    docs = docs.withColumn("text", F.col(text)).withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select("doc_id", "text", "lang", "source", "n_chars")
+def _documents(docs: DataFrame) -> DataFrame:
+    """The columns of documents, with the length of the text as it is now."""
+    return docs.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines whose template recurs across documents."""
-    return _with_text(line_templates.drop_recurring_lines(docs), "text")
+    return _documents(line_templates.drop_recurring_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut out long passages that occur more than once."""
-    return _with_text(repeats.with_kept_text(docs), "text")
+    return _documents(repeats.remove_recurring_passages(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
