@@ -22,6 +22,8 @@ BACKOFF = 0.4
 CHUNK, TABLE = 128, 4000
 #: A table tells its keys apart by 40 bits. As tables grow in number and not in size, chance collisions stay as rare.
 _KEY_BYTES, _TABLE_BITS = 5, 24
+#: What separates words: Unicode white space and the ASCII separators.
+_BLANKS = r"(?U)[\s\x1c-\x1f]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -126,7 +128,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     chunk = F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", chunk.alias("chunk"))
-    size = rows.agg(F.count("*").alias("documents"), F.sum(F.size(F.split(F.trim("text"), r"\s+"))).alias("words")).first()
+    size = rows.agg(F.count("*").alias("documents"), F.sum(F.size(F.array_remove(F.split("text", _BLANKS), ""))).alias("words")).first()
     tables = min(1 << _TABLE_BITS, size["documents"] // TABLE + 1)
     schema = "table int, chunk long, keys binary, counts binary"
     counts = rows.select("text", "chunk").mapInArrow(lambda batches: _chunk_counts(batches, tables), schema)
