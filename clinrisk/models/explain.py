@@ -52,7 +52,7 @@ def _stage_data_path(spark: SparkSession, data_dir: str, b: BN.Bundle) -> str:
 def load_trees(spark: SparkSession, data_dir: str, b: BN.Bundle) -> list[dict]:
     """Node arrays per tree from the saved model: feature, threshold, children, leaf value, cover."""
     rows = (spark.read.parquet(_stage_data_path(spark, data_dir, b))
-            .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats",
+            .select("treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.rawCount",
                     "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
                     "nodeData.split.leftCategoriesOrThreshold").collect())
     by_tree: dict[int, list] = {}
@@ -73,7 +73,7 @@ def load_trees(spark: SparkSession, data_dir: str, b: BN.Bundle) -> list[dict]:
         for r in nodes:
             i = r["id"]
             stats = list(r["impurityStats"])
-            cover[i] = sum(stats) if forest else stats[0]
+            cover[i] = r["rawCount"]
             if r["leftChild"] >= 0:
                 feat[i], thr[i] = r["featureIndex"], r["leftCategoriesOrThreshold"][0]
                 left[i], right[i] = r["leftChild"], r["rightChild"]

@@ -27,6 +27,7 @@ from clinrisk.functions import text as TX
 from clinrisk.operators import text as TO
 from clinrisk.operators import transforms as TR
 from clinrisk.session import workspace
+from clinrisk.sources.sinks import path_exists
 
 DEFAULT_INTENT = TX.DEFAULT_INTENT
 
@@ -130,8 +131,10 @@ def train_forest(spark: SparkSession, data_dir: str, ex: DataFrame) -> DataFrame
     return per_class_report(pred)
 
 
-def load_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    return PipelineModel.load(workspace(spark, data_dir, "models", "intent_forest"))
+def load_forest(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The saved forest, or None if none has been trained."""
+    path = workspace(spark, data_dir, "models", "intent_forest")
+    return PipelineModel.load(path) if path_exists(spark, path) else None
 
 
 def train_naive_bayes(spark: SparkSession, data_dir: str, ex: DataFrame) -> PipelineModel:

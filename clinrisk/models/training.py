@@ -60,8 +60,7 @@ def make_learner(name: str, total_weight: float, seed: int = config.SEED):
 def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int = 200_000) -> int:
     """Partitions for a persisted training set: by row count, so small sets do not pay per-task overhead
     on every boosting round and large sets spread over the cluster."""
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    return max(1, min(cap, -(-rows // rows_per_partition)))
+    return max(1, -(-rows // rows_per_partition))
 
 
 def fit_learners(train_x: DataFrame, names=LEARNER_ORDER, total_weight: float = 1.0) -> dict:
@@ -157,7 +156,7 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1") ->
 
 
 def _log_run(spark: SparkSession, data_dir: str, b: BN.Bundle, m, n_train: int, n_test: int,
-             duration: float) -> None:
+             duration: float, table: str = "model_logs") -> None:
     params = {p.name: str(v) for p, v in b.classifier.extractParamMap().items()}
     row = [(int(time.time() * 1e6), b.name, n_train, n_test, int(round(duration)), json.dumps(params, sort_keys=True),
             float(m["accuracy"]), float(m["precision"]), float(m["recall"]), float(m["f1"]),
@@ -166,11 +165,17 @@ def _log_run(spark: SparkSession, data_dir: str, b: BN.Bundle, m, n_train: int,
               "training_duration_seconds int, hyperparameters string, accuracy double, precision double, "
               "recall double, f1_score double, roc_auc double")
     log = spark.createDataFrame(row, schema).withColumn("log_timestamp", F.localtimestamp())
-    log.write.mode("append").parquet(run_log_path(spark, data_dir))
+    log.write.mode("append").parquet(run_log_path(spark, data_dir, table))
 
 
-def run_log_path(spark: SparkSession, data_dir: str) -> str:
-    return workspace(spark, data_dir, "tables", "model_logs")
+def run_log_path(spark: SparkSession, data_dir: str, table: str = "model_logs") -> str:
+    return workspace(spark, data_dir, "tables", table)
+
+
+def latest_run(spark: SparkSession, data_dir: str) -> int:
+    """Id of the last logged training run."""
+    ensure_trained(spark, data_dir)
+    return spark.read.parquet(run_log_path(spark, data_dir)).agg(F.max("id")).first()[0]
 
 
 def ensure_trained(spark: SparkSession, data_dir: str) -> str:

@@ -75,6 +75,28 @@ def threshold_alerts(chartevents: DataFrame, predictions: DataFrame, labevents:
     return vit.unionByName(pred).unionByName(lab)
 
 
+def acknowledge(alerts: DataFrame, acks: DataFrame) -> DataFrame:
+    """Adds acknowledged_at and acknowledged_by, and sets status to 'acknowledged' where an alert has an acknowledgement.
+
+    An acknowledgement names its alert by the id of the source row. The earliest counts, then the one by the smaller staff
+    id, unknown staff last; those of rows that raised no alert are ignored. Acknowledgements that ``alerts`` already hold
+    take part, so a log may come in pieces and in any order.
+    """
+    named = F.array(*[F.struct(F.lit(kind).alias("alert_type"), F.col(column).alias("source_id")) for kind, column in (
+        ("CRITICAL_VITAL", "chart_row_id"), ("LAB_ABNORMALITY", "lab_row_id"), ("HIGH_RISK_PREDICTION", "prediction_id"))])
+    rows = acks.filter(F.col("acknowledged_at").isNotNull()).select(F.inline(F.filter(named, lambda x: x["source_id"].isNotNull())),
+                                                                     "acknowledged_at", "acknowledged_by")
+    if "acknowledged_at" in alerts.columns:
+        rows = rows.unionByName(alerts.filter(F.col("acknowledged_at").isNotNull()).select(*rows.columns))
+        alerts = alerts.drop("acknowledged_at", "acknowledged_by")
+    order = F.struct("acknowledged_at", F.col("acknowledged_by").isNull().alias("unknown"), "acknowledged_by")
+    first = rows.groupBy("alert_type", "source_id").agg(F.min(order).alias("_first"))
+    joined = alerts.join(first, ["alert_type", "source_id"], "left")
+    status = F.when(F.col("_first").isNotNull(), "acknowledged").otherwise(F.col("status"))
+    return joined.select(*[c for c in alerts.columns if c != "status"], F.col("_first.acknowledged_at").alias("acknowledged_at"),
+                         F.col("_first.acknowledged_by").alias("acknowledged_by"), status.alias("status"))
+
+
 # --- trend rule ----------------------------------------------------------------------------
 
 def previous_two(df: DataFrame, key: str, ts: str, tiebreak: str, value: str, bucket: str = "day") -> DataFrame:

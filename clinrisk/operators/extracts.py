@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clinrisk import config
 from clinrisk.functions.clinical import nan_to_null, whole_years
 from clinrisk.operators import measurements as M
-from clinrisk.operators.common import bounded_broadcast
 
 VITAL_CATEGORIES = ("Respiratory", "Vital Signs", "Cardiovascular")
 
@@ -51,17 +50,17 @@ def diagnoses_extract(diagnoses: DataFrame) -> DataFrame:
 def vitals_extract(chartevents: DataFrame, d_items: DataFrame,
                    categories: tuple[str, ...] = VITAL_CATEGORIES) -> DataFrame:
     """Positive readings of respiratory, vital-sign and cardiovascular items, with label and unit."""
-    items = bounded_broadcast(d_items.filter(F.col("category").isin(list(categories))).select("itemid", "label"))
+    items = d_items.filter(F.col("category").isin(list(categories))).select("itemid", "label")
     rows = (chartevents.withColumn("valuenum", nan_to_null("valuenum")).filter(F.col("valuenum") > 0)
             .select("row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "charttime", "valuenum", "valueuom"))
-    return (M.one_per_row_id(rows).join(items, "itemid")
+    return (M.one_per_row_id(rows.join(items, "itemid"))
             .select("row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "label", "charttime",
                     "valuenum", "valueuom"))
 
 
 def labs_extract(labevents: DataFrame, d_labitems: DataFrame) -> DataFrame:
     """Positive lab results whose item is in the lab dictionary, with label, unit and flag."""
-    items = bounded_broadcast(d_labitems.select("itemid", "label"))
+    items = d_labitems.select("itemid", "label")
     rows = labevents.withColumn("valuenum", nan_to_null("valuenum")).filter(F.col("valuenum") > 0)
     return (rows.join(items, "itemid")
             .select("row_id", "subject_id", "hadm_id", "itemid", "label", "charttime", "valuenum",

@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from clinrisk.functions.clinical import nan_to_null
 
-# Upper bound on dictionary rows collected to build item filters. Item
-# dictionaries describe the catalogue of item types, not the data volume.
-MAX_DICTIONARY_ROWS = 200_000
-
 
 def valid_values(df: DataFrame, error_filter: bool = True) -> DataFrame:
     """Rows with a value present (NaN is missing) and, optionally, not marked as an error."""
@@ -45,7 +41,7 @@ def items_matching_labels(
 
     A measure matches an item if every one of its patterns occurs in the
     label. The dictionary is small metadata; only the matching (itemid,
-    measure) pairs reach the driver, and their number is checked.
+    measure) pairs reach the driver.
     """
     conds = []
     for measure, pats in patterns.items():
@@ -54,9 +50,7 @@ def items_matching_labels(
             cond = cond & F.lower(F.col("label")).contains(p.lower())
         conds.append(F.when(cond, F.lit(measure)))
     pairs = (dictionary.select("itemid", F.explode(F.array_compact(F.array(*conds))).alias("measure"))
-             .distinct().limit(MAX_DICTIONARY_ROWS + 1).collect())
-    if len(pairs) > MAX_DICTIONARY_ROWS:
-        raise ValueError("item dictionary match is larger than expected for a dictionary")
+             .distinct().collect())
     out: dict[str, list[int]] = {m: [] for m in patterns}
     for r in pairs:
         out[r["measure"]].append(int(r["itemid"]))
@@ -66,9 +60,7 @@ def items_matching_labels(
 
 
 def items_with_label(dictionary: DataFrame, label: str) -> list[int]:
-    rows = dictionary.filter(F.col("label") == label).select("itemid").limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("item dictionary match is larger than expected for a dictionary")
+    rows = dictionary.filter(F.col("label") == label).select("itemid").distinct().collect()
     return sorted(int(r[0]) for r in rows)
 
 

@@ -127,12 +127,11 @@ def patient_summary(predictions: DataFrame) -> DataFrame:
         K.summary_confidence("p").alias("confidence"))
 
 
-def coerce_numeric(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Request measures as numbers (unparseable -> missing). Returns (values, medians)."""
+def coerce_numeric(predictions: DataFrame) -> DataFrame:
+    """Request measures as numbers (unparseable -> missing)."""
     fields = config.REQUEST_NUMERIC_FIELDS
     nums = R.numeric_fields(F.col("req_num"), fields)
-    vals = parsed_requests(predictions).select("id", *[nums[f].alias(f) for f in fields])
-    return vals, vals.agg(*[F.median(f).alias(f) for f in fields])
+    return parsed_requests(predictions).select("id", *[nums[f].alias(f) for f in fields])
 
 
 def dashboard_stats(predictions: DataFrame) -> DataFrame:
@@ -213,6 +212,7 @@ def recent_patients(patients: DataFrame, predictions: DataFrame, k: int = 10) ->
     lp = latest_prediction_per_patient(predictions)
     top = lp.orderBy(F.desc("prediction_timestamp"), F.desc("id")).limit(k)
     j = top.join(patients.select(F.col("subject_id").alias("patient_id"), "dob"), "patient_id", "left")
+    j = j.orderBy(F.desc("prediction_timestamp"), F.desc("id"))  # the join does not keep the order
     return j.select("patient_id", K.whole_years("dob", "prediction_timestamp").alias("age"), "risk_probability",
                     K.risk_level("risk_probability").alias("risk_level"), "prediction_timestamp")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinrisk.operators import measurements as M
+from clinrisk.operators.transforms import exact_medians
 
 VIOLATION_COLUMNS = ("check", "table_name", "column_name", "key_value", "violations")
 
@@ -31,8 +32,8 @@ def null_values(df: DataFrame, table: str, column: str) -> DataFrame:
 def missing_references(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row per distinct non-NULL ``column`` value without a parent row, with its count."""
     keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return (child.select(column).filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-            .groupBy(column).agg(F.count(F.lit(1)).alias("violations"))
+    return (child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("violations"))
+            .join(keys, column, "left_anti")
             .select(F.lit("foreign_key").alias("check"), F.lit(table).alias("table_name"),
                     F.lit(column).alias("column_name"), F.col(column).cast("long").alias("key_value"), "violations"))
 
@@ -45,23 +46,22 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: kind, NULL count and share, interpolated median (numeric) and distinct non-NULL count."""
-    numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"_n_{c}"), F.count_distinct(c).alias(f"_d_{c}")]
-        if c in numeric:
-            aggs.append(F.median(F.col(c).cast("double")).alias(f"_m_{c}"))
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              F.lit("numeric" if c in numeric else "text").alias("kind"),
-                              F.col(f"_n_{c}").alias("missing"),
-                              (F.col(f"_m_{c}") if c in numeric else F.lit(None).cast("double")).alias("median"),
-                              F.col(f"_d_{c}").alias("distinct_values")) for c in df.columns])
-    out = one.select("_rows", F.inline(rows))
-    return out.select("column_name", "kind", "missing",
-                      F.try_divide(F.col("missing").cast("double"), F.col("_rows")).alias("missing_share"),
-                      "median", "distinct_values")
+    """Per column: kind, NULL count and share, interpolated median (numeric) and distinct non-NULL count.
+
+    Distinct numbers are told apart to 9 decimals, as sums in another order differ beyond. All columns are turned into
+    (column, value) rows, so each distinct value is counted where it hashes to.
+    """
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    text = lambda c: (F.round(F.col(c).cast("double"), 9) if c in numeric else F.col(c)).cast("string").alias("value")
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c)) for c in df.columns])))
+    distinct = values.filter(F.col("value").isNotNull()).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    medians = exact_medians(df, numeric)
+    one = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n_{c}") for c in df.columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit("numeric" if c in numeric else "text").alias("kind"),
+                              F.col(f"_n_{c}").alias("missing"), F.lit(medians.get(c)).cast("double").alias("median")) for c in df.columns])
+    return (one.select("_rows", F.inline(rows)).join(distinct, "column_name", "left")
+            .select("column_name", "kind", "missing", F.try_divide(F.col("missing").cast("double"), F.col("_rows")).alias("missing_share"),
+                    "median", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")))
 
 
 def approx_quantiles(valid: DataFrame, key: str, value: str, qs: Sequence[float] = (0.05, 0.5, 0.95),

@@ -17,7 +17,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinrisk import config
@@ -54,9 +54,8 @@ class MedianImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParam
 
     def _fit(self, df: DataFrame) -> MedianImputerModel:
         cols = self.getInputCols()
-        row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
         m = MedianImputerModel()
-        m._set(inputCols=cols, fills=json.dumps({c: row[c] for c in cols}))
+        m._set(inputCols=cols, fills=json.dumps(exact_medians(df, cols)))
         return m
 
 
@@ -202,6 +201,37 @@ def global_index(df: DataFrame, order: Sequence[str | Column], name: str = "_ind
     return ordered.withColumn(name, (F.element_at(omap, part) + local).cast("long")).drop("_mid")
 
 
+def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    """The interpolated median of each column, exactly; None for a column without values.
+
+    All columns are counted by value in one pass and dealt out by range. Row counts per column and partition tell where
+    the middle rows lie, and only the partitions that hold them are searched.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    if not columns:
+        return {}
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(pairs)).filter(F.col("value").isNotNull()).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    dealt = counts.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes: dict[str, list] = {}
+    for r in sorted(dealt.groupBy("name", "part").agg(F.sum("n").alias("n")).collect(), key=lambda r: r["part"]):
+        sizes.setdefault(r["name"], []).append((r["part"], r["n"]))
+    wanted = []
+    for name, parts in sizes.items():
+        total, before = sum(n for _, n in parts), 0
+        for part, n in parts:
+            wanted += [(name, part, side, rank - before) for side, rank in enumerate(((total - 1) // 2, total // 2)) if before <= rank < before + n]
+            before += n
+    if not wanted:
+        return dict.fromkeys(columns)
+    places = df.sparkSession.createDataFrame(wanted, "name string, part int, side int, rank long")
+    so_far = F.sum("n").over(Window.partitionBy("name", "part", "side").orderBy("value"))
+    found = (dealt.join(F.broadcast(places), ["name", "part"]).withColumn("upto", so_far)
+             .filter((F.col("upto") > F.col("rank")) & (F.col("upto") - F.col("n") <= F.col("rank"))))
+    medians = {r["name"]: r["median"] for r in found.groupBy("name").agg(F.avg("value").alias("median")).collect()}
+    return {c: medians.get(c) for c in columns}
+
+
 def first_appearance_codes(df: DataFrame, value: str, order_key: str = "hadm_id", name: str = "code") -> DataFrame:
     """(value, code): code 0, 1, 2, ... in order of each value's first row by ``order_key``."""
     firsts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.min(order_key).alias("_first"))

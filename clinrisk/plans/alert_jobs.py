@@ -11,7 +11,7 @@ from clinrisk.operators import alerts as A
 from clinrisk.session import workspace
 from clinrisk.sources import ingest, sinks
 from clinrisk.sources.tables import Tables
-from clinrisk.streaming.tables import read_current, write_version
+from clinrisk.streaming.tables import read_keys, write_keys
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     alerts = A.threshold_alerts(t.chartevents, t.predictions, t.labevents)
     sinks.append_new_keys(spark, alerts, workspace(spark, data_dir, "tables", "alerts"), ["alert_type", "source_id"])
-    return alerts
+    return spark.read.parquet(workspace(spark, data_dir, "tables", "alerts")).select(*A.ALERT_COLUMNS)
 
 
 def alert_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +31,24 @@ def alert_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = workspace(spark, data_dir, "tables", "alert_state")
     partial = A.alert_partials(Tables(spark, data_dir).alert_log)
-    current = read_current(spark, base)
-    merged = A.merge_partials(partial if current is None else current.unionByName(partial))
-    write_version(spark, base, merged, int(time.time() * 1e6))
-    return A.alert_view(read_current(spark, base))
+    current = read_keys(spark, base, "alert_id")
+    if current is not None:
+        partial = partial.unionByName(current.join(partial.select("alert_id"), "alert_id", "left_semi"))
+    merged = A.merge_partials(partial)
+    write_keys(base, int(time.time() * 1e6), merged, merged.select("alert_id"))
+    return A.alert_view(read_keys(spark, base, "alert_id"))
+
+
+def acknowledge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch alert table with staff acknowledgements applied; the first acknowledgement of an alert counts."""
+    base = workspace(spark, data_dir, "tables", "acknowledged_alerts")
+    key = F.concat_ws(":", "alert_type", "source_id").alias("alert")
+    alerts, known = threshold_alerts(spark, data_dir), read_keys(spark, base, "alert")
+    if known is not None:
+        alerts = alerts.join(known.select("alert_type", "source_id", "acknowledged_at", "acknowledged_by"), ["alert_type", "source_id"], "left")
+    current = A.acknowledge(alerts, Tables(spark, data_dir).alert_acks)
+    write_keys(base, int(time.time() * 1e6), current.select("*", key), current.select(key))
+    return read_keys(spark, base, "alert").select(*current.columns)
 
 
 def ingest_chart_events(spark: SparkSession, data_dir: str) -> DataFrame:

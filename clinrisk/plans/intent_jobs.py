@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clinrisk.models import intents as I
 from clinrisk.operators import text as TO
@@ -20,11 +19,11 @@ def intent_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    try:
-        return I.load_forest(spark, data_dir)
-    except (AnalysisException, Exception):
+    forest = I.load_forest(spark, data_dir)
+    if forest is None:
         intent_model_training(spark, data_dir).count()
-        return I.load_forest(spark, data_dir)
+        forest = I.load_forest(spark, data_dir)
+    return forest
 
 
 def _user_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,16 @@ from clinrisk.sources import sinks
 
 # Display descriptions of the main risk factors (one sentence each).
 FACTOR_DESCRIPTIONS = {
-    "lactate": "Raised lactate points to poor tissue perfusion.",
-    "heart_rate": "A fast heart rate is an early sign of systemic stress.",
-    "temperature": "Fever or low body temperature suggests an infection response.",
-    "wbc": "An abnormal white cell count suggests infection or immune response.",
-    "respiratory_rate": "Fast breathing can signal respiratory distress or acidosis.",
-    "age": "Older patients are at higher risk of severe infection.",
-    "systolic_bp": "Low systolic pressure may indicate circulatory failure.",
-    "spo2": "Low oxygen saturation indicates impaired oxygenation.",
-    "creatinine": "Raised creatinine indicates reduced kidney function.",
-    "platelets": "A low platelet count suggests coagulation problems.",
+    "lactate": "Lactate builds up when cells run short of oxygen; follow it over time.",
+    "heart_rate": "Tachycardia keeps output up when vessels widen or volume is lost.",
+    "temperature": "Above 38 or below 36 degrees Celsius counts towards SIRS.",
+    "wbc": "Leukocytes above 12 or below 4 thousand per microlitre count towards SIRS.",
+    "respiratory_rate": "22 breaths a minute or more is one point of qSOFA.",
+    "age": "Organ reserve shrinks with the years, so the same insult weighs more.",
+    "systolic_bp": "100 mmHg or less is one point of qSOFA.",
+    "spo2": "Readings under 92 percent call for a look at lungs and oxygen supply.",
+    "creatinine": "A rise over the patient's own baseline marks acute kidney injury.",
+    "platelets": "Counts under 100 thousand per microlitre fit consumption in clotting.",
 }
 
 # Recommendation rules, checked in order against a lower-cased factor name.
@@ -85,11 +85,11 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every admission scored with the saved bundle; appended to the scored-predictions table."""
+    """Every admission scored with the saved bundle; appended to the scored-predictions table once per training run."""
+    run, path = TRN.latest_run(spark, data_dir), workspace(spark, data_dir, "tables", "scored_admissions")
     scored = TRN.score_admissions(spark, data_dir)
-    sinks.append_new_keys(spark, scored, workspace(spark, data_dir, "tables", "scored_admissions"),
-                          ["hadm_id", "model"])
-    return scored
+    sinks.append_new_keys(spark, scored.withColumn("training_run", F.lit(run)), path, ["hadm_id", "model", "training_run"])
+    return spark.read.parquet(path).filter(F.col("training_run") == run).select(*scored.columns)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +328,8 @@ def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     best = max(TRN.LEARNER_ORDER, key=lambda m: (results[m]["f1"] or 0.0, -TRN.LEARNER_ORDER.index(m)))
     winner = bundles[best]
     BN.save_bundle(spark, data_dir, winner)
-    TRN._log_run(spark, data_dir, winner, results[best], grown.count(), test.count(), _time.time() - started)
+    TRN._log_run(spark, data_dir, winner, results[best], grown.count(), test.count(), _time.time() - started,
+                 "extended_label_logs")
     eff = X.explain(spark, data_dir, winner, test)
     return (eff.groupBy("feature").agg(F.avg(F.abs("effect")).alias("mean_abs_effect"))
             .select(F.lit(best).alias("model"), "feature", "mean_abs_effect"))

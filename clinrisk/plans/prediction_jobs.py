@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.operators import evaluation as E
 from clinrisk.operators import predictions as P
+from clinrisk.operators.transforms import MedianImputer
 from clinrisk.session import workspace
 from clinrisk.sources import sinks
 from clinrisk.sources.tables import Tables
@@ -26,6 +27,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request checked for required fields and ranges; rejected ones go to a quarantine."""
     out = P.validate_records(Tables(spark, data_dir).predictions)
+    out = sinks.written(out, workspace(spark, data_dir, "tables", "checked_requests_basic"))
     sinks.write_table(out.filter(~F.col("valid")), workspace(spark, data_dir, "quarantine", "requests_basic"))
     return out
 
@@ -33,6 +35,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stricter request check (adds respiratory rate, WBC and lactate ranges); rejected rows quarantined."""
     out = P.validate_records(Tables(spark, data_dir).predictions, strict=True)
+    out = sinks.written(out, workspace(spark, data_dir, "tables", "checked_requests_strict"))
     sinks.write_table(out.filter(~F.col("valid")), workspace(spark, data_dir, "quarantine", "requests_strict"))
     return out
 
@@ -55,10 +58,8 @@ def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request measures as numbers, missing ones filled with the column's median over all requests."""
-    vals, medians = P.coerce_numeric(Tables(spark, data_dir).predictions)
-    fitted = medians.first().asDict()
-    cols = [c for c in vals.columns if c != "id"]
-    return vals.select("id", *[F.coalesce(F.col(c), F.lit(fitted[c]).cast("double")).alias(c) for c in cols])
+    values = P.coerce_numeric(Tables(spark, data_dir).predictions)
+    return MedianImputer([c for c in values.columns if c != "id"]).fit(values).transform(values)
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,7 @@ def prediction_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All predictions written as a CSV folder with a header; returns the exported rows."""
     rows = P.export_rows(Tables(spark, data_dir).predictions)
+    rows = sinks.written(rows, workspace(spark, data_dir, "tables", "exported_predictions"))
     sinks.write_csv(rows, workspace(spark, data_dir, "exports", "predictions_csv"))
     return rows
 
@@ -127,5 +129,6 @@ def target_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full evaluation per model version, also written as JSON."""
     rep = E.evaluation_report(_labelled(spark, data_dir), GROUP)
+    rep = sinks.written(rep, workspace(spark, data_dir, "tables", "evaluation_report"))
     sinks.write_json(rep, workspace(spark, data_dir, "reports", "evaluation_report_json"))
     return rep

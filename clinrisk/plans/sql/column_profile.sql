@@ -50,21 +50,21 @@ SELECT *,
     THEN 1 ELSE 0 END AS meets_sirs
 FROM base
 )
-SELECT 'subject_id' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE subject_id IS NULL) AS missing, (count(*) FILTER (WHERE subject_id IS NULL))::DOUBLE / count(*) AS missing_share, median(subject_id::DOUBLE) AS median, count(DISTINCT subject_id) AS distinct_values FROM raw
-UNION ALL SELECT 'hadm_id' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE hadm_id IS NULL) AS missing, (count(*) FILTER (WHERE hadm_id IS NULL))::DOUBLE / count(*) AS missing_share, median(hadm_id::DOUBLE) AS median, count(DISTINCT hadm_id) AS distinct_values FROM raw
+SELECT 'subject_id' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE subject_id IS NULL) AS missing, (count(*) FILTER (WHERE subject_id IS NULL))::DOUBLE / count(*) AS missing_share, median(subject_id::DOUBLE) AS median, count(DISTINCT round(subject_id::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'hadm_id' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE hadm_id IS NULL) AS missing, (count(*) FILTER (WHERE hadm_id IS NULL))::DOUBLE / count(*) AS missing_share, median(hadm_id::DOUBLE) AS median, count(DISTINCT round(hadm_id::DOUBLE, 9)) AS distinct_values FROM raw
 UNION ALL SELECT 'gender' AS column_name, 'text' AS kind, count(*) FILTER (WHERE gender IS NULL) AS missing, (count(*) FILTER (WHERE gender IS NULL))::DOUBLE / count(*) AS missing_share, NULL::DOUBLE AS median, count(DISTINCT gender) AS distinct_values FROM raw
-UNION ALL SELECT 'age' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE age IS NULL) AS missing, (count(*) FILTER (WHERE age IS NULL))::DOUBLE / count(*) AS missing_share, median(age::DOUBLE) AS median, count(DISTINCT age) AS distinct_values FROM raw
+UNION ALL SELECT 'age' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE age IS NULL) AS missing, (count(*) FILTER (WHERE age IS NULL))::DOUBLE / count(*) AS missing_share, median(age::DOUBLE) AS median, count(DISTINCT round(age::DOUBLE, 9)) AS distinct_values FROM raw
 UNION ALL SELECT 'ethnicity' AS column_name, 'text' AS kind, count(*) FILTER (WHERE ethnicity IS NULL) AS missing, (count(*) FILTER (WHERE ethnicity IS NULL))::DOUBLE / count(*) AS missing_share, NULL::DOUBLE AS median, count(DISTINCT ethnicity) AS distinct_values FROM raw
 UNION ALL SELECT 'admission_type' AS column_name, 'text' AS kind, count(*) FILTER (WHERE admission_type IS NULL) AS missing, (count(*) FILTER (WHERE admission_type IS NULL))::DOUBLE / count(*) AS missing_share, NULL::DOUBLE AS median, count(DISTINCT admission_type) AS distinct_values FROM raw
-UNION ALL SELECT 'heart_rate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE heart_rate IS NULL) AS missing, (count(*) FILTER (WHERE heart_rate IS NULL))::DOUBLE / count(*) AS missing_share, median(heart_rate::DOUBLE) AS median, count(DISTINCT heart_rate) AS distinct_values FROM raw
-UNION ALL SELECT 'temperature' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE temperature IS NULL) AS missing, (count(*) FILTER (WHERE temperature IS NULL))::DOUBLE / count(*) AS missing_share, median(temperature::DOUBLE) AS median, count(DISTINCT temperature) AS distinct_values FROM raw
-UNION ALL SELECT 'respiratory_rate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE respiratory_rate IS NULL) AS missing, (count(*) FILTER (WHERE respiratory_rate IS NULL))::DOUBLE / count(*) AS missing_share, median(respiratory_rate::DOUBLE) AS median, count(DISTINCT respiratory_rate) AS distinct_values FROM raw
-UNION ALL SELECT 'systolic_bp' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE systolic_bp IS NULL) AS missing, (count(*) FILTER (WHERE systolic_bp IS NULL))::DOUBLE / count(*) AS missing_share, median(systolic_bp::DOUBLE) AS median, count(DISTINCT systolic_bp) AS distinct_values FROM raw
-UNION ALL SELECT 'spo2' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE spo2 IS NULL) AS missing, (count(*) FILTER (WHERE spo2 IS NULL))::DOUBLE / count(*) AS missing_share, median(spo2::DOUBLE) AS median, count(DISTINCT spo2) AS distinct_values FROM raw
-UNION ALL SELECT 'wbc' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE wbc IS NULL) AS missing, (count(*) FILTER (WHERE wbc IS NULL))::DOUBLE / count(*) AS missing_share, median(wbc::DOUBLE) AS median, count(DISTINCT wbc) AS distinct_values FROM raw
-UNION ALL SELECT 'lactate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE lactate IS NULL) AS missing, (count(*) FILTER (WHERE lactate IS NULL))::DOUBLE / count(*) AS missing_share, median(lactate::DOUBLE) AS median, count(DISTINCT lactate) AS distinct_values FROM raw
-UNION ALL SELECT 'creatinine' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE creatinine IS NULL) AS missing, (count(*) FILTER (WHERE creatinine IS NULL))::DOUBLE / count(*) AS missing_share, median(creatinine::DOUBLE) AS median, count(DISTINCT creatinine) AS distinct_values FROM raw
-UNION ALL SELECT 'sepsis_label' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE sepsis_label IS NULL) AS missing, (count(*) FILTER (WHERE sepsis_label IS NULL))::DOUBLE / count(*) AS missing_share, median(sepsis_label::DOUBLE) AS median, count(DISTINCT sepsis_label) AS distinct_values FROM raw
-UNION ALL SELECT 'qsofa_score' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE qsofa_score IS NULL) AS missing, (count(*) FILTER (WHERE qsofa_score IS NULL))::DOUBLE / count(*) AS missing_share, median(qsofa_score::DOUBLE) AS median, count(DISTINCT qsofa_score) AS distinct_values FROM raw
-UNION ALL SELECT 'sirs_score' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE sirs_score IS NULL) AS missing, (count(*) FILTER (WHERE sirs_score IS NULL))::DOUBLE / count(*) AS missing_share, median(sirs_score::DOUBLE) AS median, count(DISTINCT sirs_score) AS distinct_values FROM raw
-UNION ALL SELECT 'meets_sirs' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE meets_sirs IS NULL) AS missing, (count(*) FILTER (WHERE meets_sirs IS NULL))::DOUBLE / count(*) AS missing_share, median(meets_sirs::DOUBLE) AS median, count(DISTINCT meets_sirs) AS distinct_values FROM raw
+UNION ALL SELECT 'heart_rate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE heart_rate IS NULL) AS missing, (count(*) FILTER (WHERE heart_rate IS NULL))::DOUBLE / count(*) AS missing_share, median(heart_rate::DOUBLE) AS median, count(DISTINCT round(heart_rate::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'temperature' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE temperature IS NULL) AS missing, (count(*) FILTER (WHERE temperature IS NULL))::DOUBLE / count(*) AS missing_share, median(temperature::DOUBLE) AS median, count(DISTINCT round(temperature::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'respiratory_rate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE respiratory_rate IS NULL) AS missing, (count(*) FILTER (WHERE respiratory_rate IS NULL))::DOUBLE / count(*) AS missing_share, median(respiratory_rate::DOUBLE) AS median, count(DISTINCT round(respiratory_rate::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'systolic_bp' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE systolic_bp IS NULL) AS missing, (count(*) FILTER (WHERE systolic_bp IS NULL))::DOUBLE / count(*) AS missing_share, median(systolic_bp::DOUBLE) AS median, count(DISTINCT round(systolic_bp::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'spo2' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE spo2 IS NULL) AS missing, (count(*) FILTER (WHERE spo2 IS NULL))::DOUBLE / count(*) AS missing_share, median(spo2::DOUBLE) AS median, count(DISTINCT round(spo2::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'wbc' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE wbc IS NULL) AS missing, (count(*) FILTER (WHERE wbc IS NULL))::DOUBLE / count(*) AS missing_share, median(wbc::DOUBLE) AS median, count(DISTINCT round(wbc::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'lactate' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE lactate IS NULL) AS missing, (count(*) FILTER (WHERE lactate IS NULL))::DOUBLE / count(*) AS missing_share, median(lactate::DOUBLE) AS median, count(DISTINCT round(lactate::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'creatinine' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE creatinine IS NULL) AS missing, (count(*) FILTER (WHERE creatinine IS NULL))::DOUBLE / count(*) AS missing_share, median(creatinine::DOUBLE) AS median, count(DISTINCT round(creatinine::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'sepsis_label' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE sepsis_label IS NULL) AS missing, (count(*) FILTER (WHERE sepsis_label IS NULL))::DOUBLE / count(*) AS missing_share, median(sepsis_label::DOUBLE) AS median, count(DISTINCT round(sepsis_label::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'qsofa_score' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE qsofa_score IS NULL) AS missing, (count(*) FILTER (WHERE qsofa_score IS NULL))::DOUBLE / count(*) AS missing_share, median(qsofa_score::DOUBLE) AS median, count(DISTINCT round(qsofa_score::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'sirs_score' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE sirs_score IS NULL) AS missing, (count(*) FILTER (WHERE sirs_score IS NULL))::DOUBLE / count(*) AS missing_share, median(sirs_score::DOUBLE) AS median, count(DISTINCT round(sirs_score::DOUBLE, 9)) AS distinct_values FROM raw
+UNION ALL SELECT 'meets_sirs' AS column_name, 'numeric' AS kind, count(*) FILTER (WHERE meets_sirs IS NULL) AS missing, (count(*) FILTER (WHERE meets_sirs IS NULL))::DOUBLE / count(*) AS missing_share, median(meets_sirs::DOUBLE) AS median, count(DISTINCT round(meets_sirs::DOUBLE, 9)) AS distinct_values FROM raw

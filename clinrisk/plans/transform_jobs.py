@@ -87,7 +87,7 @@ def encode_by_cardinality(spark: SparkSession, data_dir: str, max_dummies: int =
     adm = Tables(spark, data_dir).admissions.select("hadm_id", *CARDINALITY_COLUMNS)
     counts = adm.agg(*[F.count_distinct(c).alias(c) for c in CARDINALITY_COLUMNS]).first()
     out = adm
-    dummy_cols, code_cols = [], []
+    dummy_cols, code_cols, taken = [], [], set()
     for c in CARDINALITY_COLUMNS:
         k = counts[c]
         if k > max_dummies:
@@ -97,7 +97,11 @@ def encode_by_cardinality(spark: SparkSession, data_dir: str, max_dummies: int =
             values = sorted((r[0] for r in adm.select(c).filter(F.col(c).isNotNull()).distinct().collect()),
                             key=lambda s: s.encode("utf-8"))
             for v in values[1:]:
-                dummy_cols.append(F.when(F.col(c) == v, 1).otherwise(0).alias(f"{c}_{v}"))
+                name, again = f"{c}_{v}", 2
+                while name.lower() in taken:  # column names that differ only in case are the same to Spark
+                    name, again = f"{c}_{v}_{again}", again + 1
+                taken.add(name.lower())
+                dummy_cols.append(F.when(F.col(c) == v, 1).otherwise(0).alias(name))
     return out.select("hadm_id", *code_cols, *dummy_cols)
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -20,6 +19,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     w.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table and return what was written, so that later steps do not compute it again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """A CSV folder with a header line."""
     df.write.mode("overwrite").option("header", True).csv(path)
@@ -29,14 +34,20 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, on any file system Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(path)
-    except AnalysisException:
+    """The table at ``path``, or None if there is none; a table that cannot be read is an error."""
+    if not path_exists(spark, path):
         return None
+    r = spark.read
+    if schema is not None:
+        r = r.schema(schema)
+    return r.parquet(path)
 
 
 def append_new_keys(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]) -> None:

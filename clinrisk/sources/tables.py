@@ -74,6 +74,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("alert_type", _S), ("severity", _S), ("message", _S),
         ("event_time", _TS), ("action", _S), ("actor_id", _L),
         ("resolution_status", _S)),
+    "alert_acks": _schema(
+        ("ack_id", _L), ("chart_row_id", _L), ("lab_row_id", _L), ("prediction_id", _L),
+        ("acknowledged_at", _TS), ("acknowledged_by", _L)),
 }
 
 # Small, fixed-size dictionaries that are safe to broadcast.

@@ -20,7 +20,7 @@ from clinrisk.functions.clinical import risk_level
 from clinrisk.operators import alerts as A
 from clinrisk.session import workspace
 from clinrisk.sources import sinks
-from clinrisk.streaming.tables import read_current, run_available, stream_table, write_version
+from clinrisk.streaming.tables import read_keys, run_available, stream_table, write_keys
 
 LATE_LIMIT = dt.timedelta(hours=96)
 
@@ -49,29 +49,34 @@ TREND_SCHEMA = T.StructType([
 def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-risk alerts from the predictions stream.
 
-    Per-patient state is the patient's de-duplicated prediction history,
-    kept in a table keyed by prediction id. Each micro-batch adds its rows,
-    recomputes the trend rule for the patients it touched, and replaces
-    just those patients' alerts, so a late prediction is placed by its
-    timestamp and the result equals the batch rule over the whole table.
+    State is the history of predictions, keyed by their id. Each micro-batch
+    adds its rows, applies the trend rule to the patients it touched, and
+    replaces just those patients' alerts, so a late prediction is placed by
+    its timestamp and the result equals the batch rule over the whole table.
+    The watermark reports how far the stream has come; as predictions may
+    arrive more than a year late, it drops none.
     """
     out = workspace(spark, data_dir, "stream", "trend_alerts")
-    store, alerts_base = out + "/history", out + "/alerts"
-    src = stream_table(spark, data_dir, "predictions").select(
-        "patient_id", "id", "prediction_timestamp", "risk_probability")
+    history, alerts = out + "/history", out + "/alerts"
+    columns = ["patient_id", "id", "prediction_timestamp", "risk_probability"]
+    src = (stream_table(spark, data_dir, "predictions").select(*columns)
+           .withColumn("event_time", F.col("prediction_timestamp").cast("timestamp")).withWatermark("event_time", "1 hour"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_new_keys(spark, batch.dropDuplicates(["id"]), store, ["id"])
-        touched = batch.select("patient_id").distinct()
-        history = spark.read.parquet(store).join(touched, "patient_id", "left_semi")
-        fresh = A.trend_alerts(history)
-        current = read_current(spark, alerts_base)
-        kept = fresh if current is None else current.join(touched, "patient_id", "left_anti").unionByName(fresh)
-        write_version(spark, alerts_base, kept, batch_id)
+        new = batch.select(*columns).dropDuplicates(["id"])
+        touched = new.select("patient_id").distinct()
+        known = read_keys(spark, history, "id", before=batch_id)
+        if known is not None:
+            earlier = known.join(touched, "patient_id", "left_semi").select(*columns)
+            rows = earlier.unionByName(new.join(earlier, "id", "left_anti").select(*columns))
+        else:
+            rows = new
+        write_keys(history, batch_id, new, new.select("id"))
+        write_keys(alerts, batch_id, A.trend_alerts(rows), touched)
 
     run_available(src, out + "/checkpoint", merge)
-    current = read_current(spark, alerts_base)
-    return current if current is not None else spark.createDataFrame([], TREND_SCHEMA)
+    current = read_keys(spark, alerts, "patient_id")
+    return (current if current is not None else spark.createDataFrame([], TREND_SCHEMA)).select(*TREND_SCHEMA.fieldNames())
 
 
 COUNT_SCHEMA = T.StructType([
@@ -113,35 +118,37 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
     micro-batch touched are recounted.
     """
     out = workspace(spark, data_dir, "stream", "live_risk_counts")
-    counted, counts_base, wm_base = out + "/counted", out + "/counts", out + "/watermark"
+    counted, counts, latest = out + "/counted", out + "/counts", out + "/watermark"
     src = stream_table(spark, data_dir, "predictions").select("id", "patient_id", "prediction_timestamp",
                                                               "risk_probability")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = read_current(spark, wm_base)
-        start_max = state.first()["max_time"] if state is not None else None
+        state = read_keys(spark, latest, "name", before=batch_id)
+        start_max = state.first()["max_time"] if state is not None and not state.isEmpty() else None
         marked, new_max = _earlier_max(batch, start_max)
         kept = marked.filter(F.col("_earlier").isNull()
                              | (F.col("_earlier") <= F.col("prediction_timestamp") + F.expr(
                                  f"INTERVAL {int(late_limit.total_seconds())} SECONDS")))
-        rows = kept.dropDuplicates(["id"]).select(
+        new = kept.dropDuplicates(["id"]).select(
             "id", "patient_id", F.date_trunc("hour", "prediction_timestamp").alias("window_start"),
             risk_level("risk_probability").alias("level"))
-        sinks.append_new_keys(spark, rows, counted, ["id"])
-        touched = rows.select("window_start").distinct()
-        fresh = (spark.read.parquet(counted).join(touched, "window_start", "left_semi")
-                 .groupBy("window_start", "level")
+        touched = new.select("window_start").distinct()
+        before = read_keys(spark, counted, "window_start", before=batch_id)
+        rows = new
+        if before is not None:  # copies of a prediction share its time, hence its window
+            before = before.join(touched, "window_start", "left_semi").select(*new.columns)
+            rows = before.unionByName(new.join(before, "id", "left_anti").select(*new.columns))
+        write_keys(counted, batch_id, rows, touched)
+        fresh = (rows.groupBy("window_start", "level")
                  .agg(F.count(F.lit(1)).alias("predictions"), F.count_distinct("patient_id").alias("patients"))
-                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                         "level", "predictions", "patients"))
-        current = read_current(spark, counts_base)
-        merged = fresh if current is None else current.join(touched, "window_start", "left_anti").unionByName(fresh)
-        write_version(spark, counts_base, merged, batch_id)
-        write_version(spark, wm_base, spark.createDataFrame([(new_max,)], "max_time timestamp_ntz"), batch_id)
+                 .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))
+        write_keys(counts, batch_id, fresh, touched)
+        time_seen = spark.createDataFrame([("all", new_max)], "name string, max_time timestamp_ntz")
+        write_keys(latest, batch_id, time_seen, time_seen.select("name"))
 
     run_available(src, out + "/checkpoint", merge)
-    current = read_current(spark, counts_base)
-    return current if current is not None else spark.createDataFrame([], COUNT_SCHEMA)
+    current = read_keys(spark, counts, "window_start")
+    return (current if current is not None else spark.createDataFrame([], COUNT_SCHEMA)).select(*COUNT_SCHEMA.fieldNames())
 
 
 SCORED_SCHEMA = T.StructType([

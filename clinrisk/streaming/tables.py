@@ -1,18 +1,21 @@
 """Stream sources and state tables in the shared output folder.
 
-Stream sinks here merge each micro-batch into tables by key. A replaced table
-is written as a new version folder (named by the micro-batch id) and then a
-small pointer is updated, so a table is never overwritten while it is being
-read and a retried micro-batch rewrites the same version.
+A state table is a log. Each micro-batch adds a folder with the new rows of the
+keys it touched, then a small list of these keys that makes the rows count.
+Nothing is ever overwritten: every attempt has folders of its own, a retried
+micro-batch starts again from what earlier micro-batches left, and rows of
+untouched keys are not rewritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import functions as F
 
+from clinrisk.sources.sinks import path_exists
 from clinrisk.sources.tables import SCHEMAS
 
 
@@ -49,15 +52,23 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFr
     q.awaitTermination()
 
 
-def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    try:
-        pointer = spark.read.json(base + "/_current").first()
-    except AnalysisException:
-        return None
-    return spark.read.parquet(pointer["path"]) if pointer else None
+def write_keys(base: str, batch_id: int, rows: DataFrame, touched: DataFrame) -> None:
+    """Replace all rows of the ``touched`` keys (one column, also found in ``rows``) by ``rows``.
+
+    The list of keys is one file, written last; until it is there, the rows are not seen.
+    """
+    attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+    rows.write.parquet(f"{base}/rows/{attempt}")
+    touched.distinct().coalesce(1).write.parquet(f"{base}/keys/{attempt}")
 
 
-def write_version(spark: SparkSession, base: str, df: DataFrame, version: int) -> None:
-    path = f"{base}/v{version:012d}"
-    df.write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").json(base + "/_current")
+def read_keys(spark: SparkSession, base: str, key: str, before: int | None = None) -> DataFrame | None:
+    """The latest rows of every key, as left by all micro-batches or by those before ``before``; None if there are none."""
+    if not path_exists(spark, f"{base}/keys"):
+        return None
+    keys = spark.read.parquet(f"{base}/keys")
+    if before is not None:
+        keys = keys.where(F.col("batch") < before)
+    latest = keys.groupBy(key).agg(F.max(F.struct("batch", "attempt")).alias("latest"))
+    latest = latest.select(key, "latest.batch", "latest.attempt")
+    return spark.read.parquet(f"{base}/rows").join(latest, [key, "batch", "attempt"]).drop("batch", "attempt")
