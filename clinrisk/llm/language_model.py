@@ -21,7 +21,7 @@ BACKOFF = 0.4
 #: Documents with neighbouring ids that share a chunk, and documents whose n-grams fill one count table.
 CHUNK, TABLE = 128, 4000
 #: A table tells its keys apart by 40 bits. As tables grow in number and not in size, chance collisions stay as rare.
-_KEY_BYTES, _TABLE_BITS = 5, 24
+_KEY_BYTES, _COUNT_BYTES, _TABLE_BITS = 5, 8, 24
 #: What separates words: Unicode white space and the ASCII separators.
 _BLANKS = r"(?U)[\s\x1c-\x1f]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,13 +35,14 @@ def _ngrams(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarra
     return single, (pair ^ (pair >> np.uint64(31))) * _MULTIPLIER
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    return np.ascontiguousarray(keys.astype("<u8").view("uint8").reshape(-1, 8)[:, :_KEY_BYTES]).tobytes()
+def _packed(numbers: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number, all first bytes before all second ones: much alike, they compress well."""
+    return numbers.astype("<u8").view("uint8").reshape(-1, 8).T[:width].tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // _KEY_BYTES, 8), "uint8")
-    wide[:, :_KEY_BYTES] = np.frombuffer(data, "uint8").reshape(-1, _KEY_BYTES)
+def _unpacked(data: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), "uint8")
+    wide[:, :width] = np.frombuffer(data, "uint8").reshape(width, -1).T
     return wide.view("<u8").ravel()
 
 
@@ -61,18 +62,18 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa
             order = np.lexsort((key, table))
             table, key = table[order], key[order]
             first = np.nonzero(np.concatenate([[len(key) > 0], (key[1:] != key[:-1]) | (table[1:] != table[:-1])]))[0]
-            counts = np.diff(np.append(first, len(key))).astype("<u4")
+            counts = np.diff(np.append(first, len(key)))
             table, key = table[first], key[first]
             used, starts = np.unique(table, return_index=True)
             edges = [*starts.tolist(), len(table)]
             parts = list(zip(edges, edges[1:], strict=False))
-            yield pa.record_batch([pa.array(used.astype("int32")), pa.array([int(chunk)] * len(used), pa.int64()), pa.array([_packed(key[a:b]) for a, b in parts], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in parts], pa.binary())],
+            yield pa.record_batch([pa.array(used.astype("int32")), pa.array([int(chunk)] * len(used), pa.int64()), pa.array([_packed(key[a:b], _KEY_BYTES) for a, b in parts], pa.binary()), pa.array([_packed(counts[a:b], _COUNT_BYTES) for a, b in parts], pa.binary())],
                                   names=["table", "chunk", "keys", "counts"])
 
 
 def _answers(rows: pd.DataFrame) -> pd.DataFrame:
     """Corpus counts of the n-grams that a chunk shares with others."""
-    keys, counts = [_unpacked(k) for k in rows["keys"]], [np.frombuffer(c, "<u4") for c in rows["counts"]]
+    keys, counts = [_unpacked(k, _KEY_BYTES) for k in rows["keys"]], [_unpacked(c, _COUNT_BYTES) for c in rows["counts"]]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts), len(known))
     out, start = [], 0
@@ -80,7 +81,7 @@ def _answers(rows: pd.DataFrame) -> pd.DataFrame:
         total = totals[at[start : start + len(own)]]
         more = total > count
         start += len(own)
-        out.append((rows["table"].iloc[0], chunk, _packed(own[more]), total[more].astype("<u8").tobytes()))
+        out.append((rows["table"].iloc[0], chunk, _packed(own[more], _KEY_BYTES), _packed(total[more], _COUNT_BYTES)))
     return pd.DataFrame(out, columns=["table", "chunk", "keys", "counts"])
 
 
@@ -98,7 +99,7 @@ def _scores(tables: int):
         ends = np.searchsorted(table[order], answers["table"].to_numpy(dtype="uint64"), "right")
         for start, end, keys, totals in zip(at, ends, answers["keys"], answers["counts"], strict=True):
             own = order[start:end]
-            counts[own[np.searchsorted(key[own], _unpacked(keys))]] = np.frombuffer(totals, "<u8")
+            counts[own[np.searchsorted(key[own], _unpacked(keys, _KEY_BYTES))]] = _unpacked(totals, _COUNT_BYTES)
         out = []
         for single, pair in grams:
             elsewhere = []
