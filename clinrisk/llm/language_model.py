@@ -19,7 +19,7 @@ from .rows import WordHashes, word_hashes
 
 BACKOFF = 0.4
 #: Documents with neighbouring ids that share a chunk, and documents whose n-grams fill one count table.
-CHUNK, TABLE = 128, 4000
+CHUNK, TABLE = 512, 4000
 #: A table tells its keys apart by 40 bits. As tables grow in number and not in size, chance collisions stay as rare.
 _KEY_BYTES, _COUNT_BYTES, _TABLE_BITS = 5, 8, 24
 #: What separates words: Unicode white space and the ASCII separators.

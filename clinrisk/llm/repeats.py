@@ -79,13 +79,14 @@ def _suffix_ranks(data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, list[
     word[short] &= ~((np.uint64(1) << (np.uint64(8) * (8 - left[short]).astype("uint64"))) - np.uint64(1))
     ranks, length = [], 8
     while True:
-        order = np.argsort(word, kind="stable")
+        whole = length >= left.max()
+        order = np.argsort(word, kind="stable" if whole else None)  # in the end, equal suffixes stand in the order of their texts
         ordered = word[order]
         new = np.concatenate([[0], ordered[1:] != ordered[:-1]]).cumsum()
         rank = np.empty(len(data), "uint64")
         rank[order] = new + 1
         ranks.append(rank)
-        if length >= left.max():
+        if whole:
             return order, ranks
         after = np.zeros(len(data), "uint64")
         inside = np.nonzero(left > length)[0]
@@ -191,6 +192,7 @@ def recurring_passages(docs: DataFrame) -> DataFrame:
 
     different = saved(cut.groupBy("anchor", "stretch_id").agg(F.first("stretch").alias("stretch"), F.count("*").alias("copies")), "different")
     crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > STRETCHES).select("anchor")
+    crowded = saved(crowded, "crowded")  # most often empty, and then known to be small when the stretches are joined
     indexes = max(1, different.count() // INDEXED)
     few = different.join(crowded, "anchor", "left_anti").withColumn("index", F.pmod(F.xxhash64("anchor"), F.lit(indexes)))
     marks = few.groupBy("index").applyInPandas(_index, "stretch_id binary, marks binary")
