@@ -25,8 +25,8 @@ LENGTH, KMER = 200, 32
 _SPAN = LENGTH - KMER
 #: Different stretches with one anchor that an index takes; beyond, their passages are counted one by one.
 STRETCHES = 4096
-#: Stretches that share an index, roughly.
-INDEXED = 5000
+#: Stretches that share an index, roughly; small ones are sorted within the processor's cache.
+INDEXED = 500
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 #: Bytes of one text that are anchored at once; places fit the low bits of a hash.
 PART, _PLACE_BITS = 8 << 20, 24
