@@ -308,24 +308,15 @@ def numpy_predictor(spark: SparkSession, data_dir: str, b: BN.Bundle):
 def coalition_plan(d: int, samples: int = 500, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """(masks, weights) of the shared coalition set for Kernel SHAP (Lundberg and Lee, 2017).
 
-    Every coalition when d <= 12; otherwise every coalition of sizes 1, 2, d-2
-    and d-1 with its exact kernel weight, and ``samples`` coalitions of the
-    middle sizes drawn by kernel weight in complement pairs sharing the
-    remaining weight.
+    Every coalition of sizes 1, 2, d-2 and d-1 with its exact kernel weight,
+    and ``samples`` coalitions of the middle sizes, if there are any, drawn by
+    kernel weight in complement pairs sharing the remaining weight.
     """
     from itertools import combinations
     def kernel(s: int) -> float:
         return (d - 1) / (math.comb(d, s) * s * (d - s))
     masks, weights = [], []
-    if d <= 12:
-        for s in range(1, d):
-            for c in combinations(range(d), s):
-                m = np.zeros(d, dtype=bool)
-                m[list(c)] = True
-                masks.append(m)
-                weights.append(kernel(s))
-        return np.array(masks), np.array(weights)
-    full = sorted({1, 2, d - 2, d - 1})
+    full = sorted({s for s in (1, 2, d - 2, d - 1) if 0 < s < d})
     for s in full:
         for c in combinations(range(d), s):
             m = np.zeros(d, dtype=bool)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 from collections import OrderedDict
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -40,8 +41,12 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("selected", T.BooleanType())])
 
 
-def make_learner(name: str, total_weight: float, seed: int = config.SEED):
-    """The four learners with their settings; class balance enters through the row weights."""
+def make_learner(name: str, total_weight: float, seed: int = config.SEED, settings: Mapping[str, object] | None = None):
+    """The four learners; class balance enters through the row weights. ``settings`` replace or add to a learner's own."""
+    return _default_learner(name, total_weight, seed).setParams(**(settings or {}))
+
+
+def _default_learner(name: str, total_weight: float, seed: int):
     common = dict(featuresCol="features", labelCol="label", weightCol="weight")
     if name == "random_forest":
         return RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed, **common)
@@ -63,8 +68,9 @@ def training_partitions(spark: SparkSession, rows: int, rows_per_partition: int
     return max(1, -(-rows // rows_per_partition))
 
 
-def fit_learners(train_x: DataFrame, names=LEARNER_ORDER, total_weight: float = 1.0) -> dict:
-    """Fit the learners concurrently on one persisted training set.
+def fit_learners(train_x: DataFrame, names=LEARNER_ORDER, total_weight: float = 1.0,
+                 settings: Mapping[str, Mapping[str, object]] | None = None) -> dict:
+    """Fit the learners concurrently on one persisted training set; ``settings`` are by learner name.
 
     Boosting is a chain of small jobs per round; fitting the learners from a
     thread pool (as Spark ML's own parallel model selection does) keeps the
@@ -72,7 +78,8 @@ def fit_learners(train_x: DataFrame, names=LEARNER_ORDER, total_weight: float =
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        futures = {n: pool.submit(make_learner(n, total_weight).fit, train_x) for n in names}
+        learners = {n: make_learner(n, total_weight, settings=(settings or {}).get(n)) for n in names}
+        futures = {n: pool.submit(learner.fit, train_x) for n, learner in learners.items()}
         return {n: f.result() for n, f in futures.items()}
 
 
@@ -112,9 +119,12 @@ def vector_means(df: DataFrame, n: int) -> list[float]:
     return [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(n)]
 
 
-def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1") -> DataFrame:
+def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
+                     settings: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
     """Fit the four learners on the training split, evaluate on the test split, save every model,
-    keep the best by test ``metric`` (earliest learner on ties), log the run and write reports."""
+    keep the best by test ``metric`` (earliest learner on ties), log the run and write reports.
+
+    ``settings`` gives learner parameters by learner name, such as {"random_forest": {"numTrees": 300}}."""
     started = time.time()
     split = split_table(spark, data_dir)
     train = TR.class_weights(split.filter(F.col("split") == "train"), BN.LABEL)
@@ -127,7 +137,7 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1") ->
                .persist(StorageLevel.MEMORY_AND_DISK))
     n_test = test.count()
     means = vector_means(train_x, len(BN.FEATURES))
-    fitted_all = fit_learners(train_x, LEARNER_ORDER, float(sizes["w"]))
+    fitted_all = fit_learners(train_x, LEARNER_ORDER, float(sizes["w"]), settings)
     bundles: OrderedDict[str, BN.Bundle] = OrderedDict(
         (name, BN.Bundle(name, PipelineModel(stages=list(prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
                          means)) for name in LEARNER_ORDER)

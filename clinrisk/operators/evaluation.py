@@ -2,9 +2,8 @@
 
 Every metric is an aggregate grouped by the caller's group columns. Curves
 are computed over distinct scores: rows are first counted per (group, score)
-with a map-side combined aggregate, and only those per-score counts are
-ordered, so the ordered set is bounded by the number of distinct scores, not
-by the number of rows.
+with a map-side combined aggregate, and those counts are range-partitioned by
+score, so a group with many scores spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinrisk import config
+from clinrisk.session import ensure_checkpoint_dir
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -41,14 +41,34 @@ def score_counts(df: DataFrame, group: Sequence[str]) -> DataFrame:
                                            F.count_if(~F.col("label")).alias("neg"))
 
 
+def running_counts(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per (group, distinct score): pos and neg, tp and fp (those of this score and above), and the group's totals P and N.
+
+    Scores are dealt out by range and summed within each partition; the partitions' totals, one small row each, are added
+    to that. So no task sorts all scores of a group.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = (score_counts(df, group).repartitionByRange(*group, F.desc("score"))
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    place = F.struct(*group, "_part")  # as a struct, so that NULL groups meet too
+    parts = dealt.groupBy(*group, "_part").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n")).select(
+        place.alias("_place"), F.coalesce(F.sum("_p").over(before), F.lit(0)).alias("_p0"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
+        F.sum("_p").over(whole).alias("P"), F.sum("_n").over(whole).alias("N"))
+    upto = Window.partitionBy(*group, "_part").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    local = dealt.select(*group, "score", "pos", "neg", place.alias("_place"),
+                         F.sum("pos").over(upto).alias("_tp"), F.sum("neg").over(upto).alias("_fp"))
+    return local.join(parts, "_place").select(*group, "score", "pos", "neg", (F.col("_tp") + F.col("_p0")).alias("tp"),
+                                              (F.col("_fp") + F.col("_n0")).alias("fp"), "P", "N")
+
+
 def roc_auc(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Probability that a random positive outscores a random negative (ties count 1/2); NULL if a class is absent."""
-    sc = score_counts(df, group)
-    w = Window.partitionBy(*group).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    below = sc.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    return below.groupBy(*group).agg(
-        F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)),
-                     (F.sum("pos") * F.sum("neg")).cast("double")).alias("roc_auc"))
+    below = F.col("N") - F.col("fp") + F.col("neg") * 0.5
+    return running_counts(df, group).groupBy(*group).agg(
+        F.try_divide(F.sum(F.col("pos") * below), (F.sum("pos") * F.sum("neg")).cast("double")).alias("roc_auc"))
 
 
 def binary_metrics(df: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -95,14 +115,6 @@ def classification_report(df: DataFrame, group: Sequence[str]) -> DataFrame:
     return k.select(*group, F.inline(rows))
 
 
-def _curve_points(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    sc = score_counts(df, group)
-    w = Window.partitionBy(*group).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*group)
-    return sc.select(*group, "score", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                     F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
-
-
 def _roc_points(pts: DataFrame, group: Sequence[str]) -> DataFrame:
     body = pts.select(*group, F.col("score").cast("double").alias("threshold"),
                       F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
@@ -122,30 +134,28 @@ def _pr_points(pts: DataFrame, group: Sequence[str]) -> DataFrame:
     return anchor.unionByName(body)
 
 
-def roc_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
+def roc_curve(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """One point per distinct score (rule score >= s) plus the origin; trapezoid area per group."""
-    allp = _roc_points(_curve_points(df, group) if pts is None else pts, group)
-    area = _area(allp, group, "fpr", "tpr")
-    return allp.join(area, list(group)).select(*group, "threshold", "fpr", "tpr", "area")
+    counts = running_counts(df, group)
+    return _roc_points(counts, group).join(_areas(counts, group), list(group)).select(
+        *group, "threshold", "fpr", "tpr", F.col("roc_auc").alias("area"))
 
 
-def pr_curve(df: DataFrame, group: Sequence[str], pts: DataFrame | None = None) -> DataFrame:
+def pr_curve(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Precision and recall per distinct score plus the anchor (recall 0, precision 1); trapezoid area over recall."""
-    allp = _pr_points(_curve_points(df, group) if pts is None else pts, group)
-    area = _area(allp, group, "recall", "precision")
-    return allp.join(area, list(group)).select(*group, "threshold", "precision", "recall", "area")
+    counts = running_counts(df, group)
+    return _pr_points(counts, group).join(_areas(counts, group), list(group)).select(
+        *group, "threshold", "precision", "recall", F.col("pr_auc").alias("area"))
 
 
-def _area(points: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
-    """Trapezoid area over ``x`` with points in threshold order (NULL threshold first); NULL if any rate is NULL."""
-    w = Window.partitionBy(*group).orderBy(F.desc_nulls_first("threshold"))
-    seg = points.select(*group, F.col(x).alias("_x"), F.col(y).alias("_y"),
-                        F.lag(x).over(w).alias("_px"), F.lag(y).over(w).alias("_py"),
-                        F.row_number().over(w).alias("_i"))
-    trap = (F.col("_x") - F.col("_px")) * (F.col("_y") + F.col("_py")) / 2
-    return seg.groupBy(*group).agg(
-        F.when(F.count_if(F.col("_x").isNull() | F.col("_y").isNull()) > 0, F.lit(None).cast("double"))
-        .otherwise(F.coalesce(F.sum(F.when(F.col("_i") > 1, trap)), F.lit(0.0))).alias("area"))
+def _areas(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Trapezoid areas under both curves; each score's counts also give the point before it. NULL if a rate is undefined."""
+    pos, neg, tp, fp = (F.col(x).cast("double") for x in ("pos", "neg", "tp", "fp"))
+    precision = F.try_divide(tp, tp + fp)
+    earlier = F.coalesce(F.try_divide(tp - pos, tp + fp - pos - neg), F.lit(1.0))
+    return counts.groupBy(*group).agg(
+        F.sum(F.try_divide(neg, F.col("N")) * F.try_divide(tp + tp - pos, F.col("P")) / 2).alias("roc_auc"),
+        F.sum(F.try_divide(pos, F.col("P")) * (precision + earlier) / 2).alias("pr_auc"))
 
 
 def calibration(df: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -174,13 +184,10 @@ def evaluation_report(df: DataFrame, group: Sequence[str]) -> DataFrame:
         return ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), F.col("n"))
     wm = k.select(*group, w("p0", "p1").alias("weighted_precision"), w("r0", "r1").alias("weighted_recall"),
                   w("f0", "f1_").alias("weighted_f1"))
-    pts = _curve_points(df, group)
-    roc = _area(_roc_points(pts, group), group, "fpr", "tpr").withColumnRenamed("area", "roc_auc")
-    pr = _area(_pr_points(pts, group), group, "recall", "precision").withColumnRenamed("area", "pr_auc")
     base = c.select(*group, "n", (F.col("tp") + F.col("fn")).alias("positives"),
                     ratio(F.col("tp") + F.col("fn"), F.col("n")).alias("positive_rate"),
                     ratio(F.col("tp") + F.col("tn"), F.col("n")).alias("accuracy"), "tn", "fp", "fn", "tp")
     g = list(group)
-    out = base.join(wm, g).join(roc, g, "left").join(pr, g, "left")
+    out = base.join(wm, g).join(_areas(running_counts(df, group), group), g, "left")
     return out.select(*g, "n", "positives", "positive_rate", "accuracy", "weighted_precision", "weighted_recall",
                       "weighted_f1", "roc_auc", "pr_auc", "tn", "fp", "fn", "tp")

@@ -58,8 +58,11 @@ def _nearest(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[list, list]:
 
 
 def _pairwise(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    d = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
-    return np.sqrt(np.maximum(d, 0.0))
+    """Distances, one feature after another: exact for large values too, and with no array larger than the result."""
+    total = np.zeros((len(a), len(b)))
+    for i in range(a.shape[1]):
+        total += np.subtract.outer(a[:, i], b[:, i]) ** 2
+    return np.sqrt(total)
 
 
 def exact_neighbours(rows: DataFrame, id_col: str, vec_col: str, k: int = 5, slab_rows: int = 512) -> DataFrame:

@@ -57,9 +57,10 @@ FEATURE_GROUPS = {
 DEFAULT_NOTE_TEMPLATE = "Risk: {level} ({percent}). Main factors: {factors}. Advice: {advice}."
 
 
-def train_sepsis_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sepsis_model(spark: SparkSession, data_dir: str,
+                       settings: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
     """Fit the four classifiers, keep the best by test F1, save the bundle, log the run."""
-    return TRN.train_and_select(spark, data_dir)
+    return TRN.train_and_select(spark, data_dir, settings=settings)
 
 
 def _learner_test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -242,12 +243,15 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training admissions plus synthetic minority rows between exact nearest minority neighbours."""
+    """Training admissions plus synthetic minority rows between exact nearest minority neighbours.
+
+    Only numeric features take part, as there is nothing between two category codes.
+    """
     from pyspark.ml.functions import vector_to_array
     from clinrisk.operators.resample import smote as oversample
     split = TRN.split_table(spark, data_dir)
     train = split.filter(F.col("split") == "train")
-    prep = BN.prep_pipeline().fit(train)
+    prep = BN.prep_pipeline([f for f in BN.FEATURES if f not in BN.CATEGORICAL], ()).fit(train)
     rows = prep.transform(train).select("hadm_id", BN.LABEL, vector_to_array("features").alias("features"))
     return oversample(rows, BN.LABEL).select("hadm_id", "synthetic", BN.LABEL, "features")
 
