@@ -3,7 +3,7 @@
 Fitted transforms are Spark ML ``Estimator`` / ``Model`` pairs: ``fit`` runs
 one aggregate over the training rows and keeps only the resulting statistics
 (medians, modes, means), ``transform`` is a projection with those statistics
-as literals, and the models save and load with the ML persistence API, alone
+as literals (category codes are a saved table that is joined), and the models save and load with the ML persistence API, alone
 or inside a ``PipelineModel``.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from clinrisk import config
 from clinrisk.functions.clinical import key_uniform
-from clinrisk.session import ensure_checkpoint_dir
+from clinrisk.session import ensure_checkpoint_dir, shared_root
 
 
 class _HasFills(Params):
@@ -126,9 +127,10 @@ class PopulationScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
         return m
 
 
-class SortedCodesModel(Model, HasInputCols, _HasFills, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces each text column by its code; NULL reads as 'Unknown'; unseen values give ``unseen``."""
+class SortedCodesModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the code of each text column; NULL reads as 'Unknown'; unseen values give ``unseen``."""
 
+    codes = Param(Params._dummy(), "codes", "folder of the saved table (name, value, code)", TypeConverters.toString)
     outputSuffix = Param(Params._dummy(), "outputSuffix", "suffix of the code columns", TypeConverters.toString)
     unseen = Param(Params._dummy(), "unseen", "code for values not seen in fitting", TypeConverters.toInt)
 
@@ -137,41 +139,35 @@ class SortedCodesModel(Model, HasInputCols, _HasFills, DefaultParamsReadable, De
         self._setDefault(outputSuffix="_encoded", unseen=0)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        codes = self.fill_values()
-        suffix, unseen = self.getOrDefault(self.outputSuffix), self.getOrDefault(self.unseen)
-        out = {}
+        table = df.sparkSession.read.schema("name string, value string, code int").parquet(self.getOrDefault(self.codes))
         for c in self.getInputCols():
-            m = F.create_map(*[x for k, v in sorted(codes[c].items()) for x in (F.lit(k), F.lit(v))]) \
-                if codes[c] else F.create_map().cast("map<string,int>")
-            key = F.coalesce(F.col(c).cast("string"), F.lit("Unknown"))
-            out[c + suffix] = F.coalesce(F.try_element_at(m, key), F.lit(unseen)).cast("int")
-        return df.withColumns(out)
+            own = table.filter(F.col("name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+            code = F.coalesce("_code", F.lit(self.getOrDefault(self.unseen)))
+            df = (df.join(own, F.coalesce(F.col(c).cast("string"), F.lit("Unknown")) == F.col("_value"), "left")
+                  .withColumn(c + self.getOrDefault(self.outputSuffix), code).drop("_value", "_code"))
+        return df
 
 
 class SortedCodes(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Codes 0..k-1 for the distinct values of each column in binary string order (NULL as 'Unknown').
 
-    The fitted state is the category list, whose size is the number of
-    categories, not the number of rows.
+    The codes are written as a table to the shared folder, so a column may have any number of values.
     """
 
-    def __init__(self, inputCols: Sequence[str] | None = None, max_categories: int = 100_000):
+    def __init__(self, inputCols: Sequence[str] | None = None):
         super().__init__()
-        self.max_categories = max_categories
         if inputCols is not None:
             self._set(inputCols=list(inputCols))
 
     def _fit(self, df: DataFrame) -> SortedCodesModel:
-        codes = {}
-        for c in self.getInputCols():
-            vals = (df.select(F.coalesce(F.col(c).cast("string"), F.lit("Unknown")).alias("v")).distinct()
-                    .limit(self.max_categories + 1).collect())
-            if len(vals) > self.max_categories:
-                raise ValueError(f"{c} has more than {self.max_categories} categories")
-            ordered = sorted((r["v"] for r in vals), key=lambda s: s.encode("utf-8"))
-            codes[c] = {v: i for i, v in enumerate(ordered)}
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.coalesce(F.col(c).cast("string"), F.lit("Unknown")).alias("value"))
+                          for c in self.getInputCols()])
+        values = global_index(df.select(F.inline(pairs)).distinct(), ["name", "value"], "_at")
+        starts = values.groupBy("name").agg(F.min("_at").alias("_start"))
+        path = f"{shared_root(df.sparkSession)}/clinrisk/category-codes/{uuid.uuid4().hex}"
+        values.join(starts, "name").select("name", "value", (F.col("_at") - F.col("_start")).cast("int").alias("code")).write.parquet(path)
         m = SortedCodesModel()
-        m._set(inputCols=self.getInputCols(), fills=json.dumps(codes))
+        m._set(inputCols=self.getInputCols(), codes=path)
         return m
 
 
@@ -196,9 +192,9 @@ def global_index(df: DataFrame, order: Sequence[str | Column], name: str = "_ind
         acc += n
     if not offsets:
         return ordered.drop("_mid").withColumn(name, F.lit(None).cast("long"))
-    omap = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    starts = F.lit([offsets.get(p, 0) for p in range(max(offsets) + 1)]).cast("array<long>")
     local = F.col("_mid") - F.shiftleft(part, 33)
-    return ordered.withColumn(name, (F.element_at(omap, part) + local).cast("long")).drop("_mid")
+    return ordered.withColumn(name, (F.get(starts, part.cast("int")) + local).cast("long")).drop("_mid")
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -210,3 +210,12 @@ def test_bundle_scores_same_after_reload(spark, workspace_dir, toy):
     again = BN.load_bundle(spark, DATA, "toy_reload").model.transform(toy.drop("features")).select(
         "hadm_id", vector_to_array("probability")[1].alias("q"))
     assert first.join(again, "hadm_id").filter(F.col("p") != F.col("q")).count() == 0
+
+
+def test_codes_of_many_categories(spark, workspace_dir):
+    df = spark.range(120_000).select(F.format_string("k%06d", F.col("id")).alias("t"), F.lit("x").alias("u"), "id")
+    path = f"{workspace_dir}/many_codes"
+    TR.SortedCodes(["t", "u"]).fit(df).save(path)
+    found = TR.SortedCodesModel.load(path).transform(df.unionByName(spark.createDataFrame([("new", None, 0)], "t string, u string, id long")))
+    assert found.filter((F.col("t_encoded") != F.col("id")) | (F.col("u_encoded") != 0)).count() == 0
+    assert found.count() == 120_001
