@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .rows import saved
+from .rows import discard, saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round, a node takes the smallest name around it and then that name's own, so names travel twice as far every
     round. Neighbours are only ever reduced to their minimum, so a node with very many of them needs no large group. Each
-    round is written to the shared folder.
+    round is written to the shared folder and replaces the one before.
     """
     both = saved(edges.where("a <> b").select("a", "b").unionByName(edges.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
     names = saved(both.groupBy("a").agg(F.least("a", F.min("b")).alias("name")).select(F.col("a").alias("node"), "name"), "names")
@@ -22,6 +22,8 @@ def components(edges: DataFrame) -> DataFrame:
         nearer = names.join(around, names["node"] == around["a"]).select("node", F.col("name").alias("old"), F.least("name", "near").alias("near"))
         beyond = names.select(F.col("node").alias("near"), F.col("name").alias("far"))
         following = saved(nearer.join(beyond, "near", "left").select("node", "old", F.least("near", "far").alias("name")), "names")
+        discard(names)
         names = following.select("node", "name")
         if following.where("old <> name").isEmpty():
+            discard(both)
             return names.withColumnRenamed("name", "component")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .rows import WordHashes, saved, slices, word_hashes
+from .rows import WordHashes, discard, saved, slices, word_hashes
 
 WORDS, THRESHOLD = 5, 0.8
 TREES, LONGEST_PREFIX, RECALL = 16, 8, 0.998
@@ -136,6 +136,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8
     task = F.when(F.col("low") == F.col("high"), F.pmod(F.xxhash64("component", "low"), F.lit(groups))).otherwise(F.xxhash64("component", "low", "high"))
     verified = saved(members.groupBy(task.alias("task")).applyInPandas(_verify(threshold, words), "node binary, root binary, links long"), "verified")
+    discard(candidates)
 
     links = verified.groupBy("node").agg(F.sum("links").alias("n_links"))
     classes = components(verified.select(F.col("node").alias("a"), F.col("root").alias("b")))

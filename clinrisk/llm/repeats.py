@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import saved, slices
+from .rows import discard, saved, slices
 
 LENGTH, KMER = 200, 32
 _SPAN = LENGTH - KMER
@@ -189,6 +189,7 @@ def recurring_passages(docs: DataFrame) -> DataFrame:
     places = found.join(recurring, "anchor").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "passages", "anchor")).alias("places"))
     with_text = rows.join(places, _same_row(rows, places)).select(rows["doc_id"], rows["text_id"], "text", "places")
     cut = saved(with_text.mapInArrow(_cut_stretches, "doc_id long, text_id long, first long, anchor long, stretch_id binary, stretch binary"), "cut")
+    discard(found, recurring)
 
     different = saved(cut.groupBy("anchor", "stretch_id").agg(F.first("stretch").alias("stretch"), F.count("*").alias("copies")), "different")
     crowded = different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > STRETCHES).select("anchor")
@@ -202,7 +203,10 @@ def recurring_passages(docs: DataFrame) -> DataFrame:
     single = many.join(again, "passage").groupBy("stretch_id").agg(F.sort_array(F.collect_set("place")).alias("at"))
     pairs = F.pandas_udf(lambda at: at.map(lambda x: np.repeat(x, 2).astype("<i4").tobytes()), "binary")
     marks = marks.unionByName(single.select("stretch_id", pairs("at").alias("marks"))).where(F.length("marks") > 0)
-    return cut.select("doc_id", "text_id", "first", "stretch_id").join(marks, "stretch_id").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "marks")).alias("spans"))
+    spans = cut.select("doc_id", "text_id", "first", "stretch_id").join(marks, "stretch_id").groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("first", "marks")).alias("spans"))
+    spans = saved(spans, "spans")
+    discard(cut, different, crowded)
+    return spans
 
 
 def _without(text: str, spans: list | None) -> tuple[bytes, int, int, int]:

@@ -28,13 +28,27 @@ def shared_folder(spark: SparkSession) -> str:
     return folder or tempfile.mkdtemp(prefix="text-jobs-")
 
 
+#: Folders that ``saved`` made in this process, by name.
+_saved: dict[str, str] = {}
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back, so later steps neither recompute it nor depend on executors."""
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = _saved[folder] = f"{shared_folder(df.sparkSession)}/{folder}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Delete the saved tables that ``tables`` read, once their results are written. Only what ``saved`` made in this process goes."""
+    for table in tables:
+        for folder in {file.rsplit("/", 2)[-2] for file in table.inputFiles()} & _saved.keys():
+            context = table.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(_saved.pop(folder))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the strings of ``column`` stay near ``limit`` bytes; a longer string comes alone."""
     for batch in batches:

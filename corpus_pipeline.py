@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clinrisk.llm import line_templates, near_duplicates, packing, repeats, toxicity
 from clinrisk.llm.jobs import read_tokenizer
 from clinrisk.llm.labelled import crc_remainder
-from clinrisk.llm.rows import read_table, shared_folder
+from clinrisk.llm.rows import discard, read_table, shared_folder
 
 #: Documents with at least this toxicity score go.
 TOXIC = 0.7
@@ -64,6 +64,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``; results lie in the session's shared folder."""
     docs, folder = read_table(spark, data_dir, "documents"), f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        result = stage(spark, docs, data_dir)
+        result.write.parquet(f"{folder}/{name}")
+        discard(result)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clinrisk.llm import (byte_bpe, fingerprints, jobs, language_model, line_templates, near_duplicates, packing, quality,
                           repeats, top_k, toxicity)
 from clinrisk.llm.labelled import crc_remainder
+from clinrisk.llm.rows import discard, saved
 
 SYLLABLES = "an be co da el fi go hu in jo ka lu mo ne or pa qui ro sa tu".split()
 SCHEMA = "doc_id long, text string, lang string, key string, range int, chunk string"
@@ -222,3 +223,13 @@ def test_classifiers_on_held_out_labels(spark):
     for module in (toxicity, quality):
         scores = odd.select(module.scorer(spark, module.fit(docs, none, learn))("text").alias("s")).collect()
         assert all(0 <= r["s"] <= 1 for r in scored and scores)
+
+
+def test_only_own_saved_tables_are_discarded(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    kept, gone = saved(given, "kept"), saved(given, "gone")
+    both = gone.join(given, "id")
+    folders = [os.path.dirname(df.inputFiles()[0].removeprefix("file://")) for df in (given, kept, gone)]
+    discard(both)
+    assert [os.path.exists(folder) for folder in folders] == [True, True, False]
