@@ -233,19 +233,16 @@ def export_rows(predictions: DataFrame) -> DataFrame:
 
 def patient_search(patients: DataFrame, predictions: DataFrame, term: str,
                    as_of: str = config.DEFAULT_AS_OF) -> DataFrame:
-    """Patients whose id text contains ``term`` (two or more characters) or equals it.
+    """Patients whose id text contains ``term``; a term of fewer than two characters finds none.
 
     The patient table carries no names, so the id text is what a term can
     match. Returns age at ``as_of``, latest risk level and last prediction.
     """
     term = (term or "").strip()
-    if len(term) < 2:
-        raise ValueError("search term needs two or more characters")
-    idtxt = F.col("subject_id").cast("string")
-    hits = patients.filter(idtxt.contains(term) | (idtxt == term)).select("subject_id", "dob")
+    found = F.col("subject_id").cast("string").contains(term) if len(term) >= 2 else F.lit(False)
+    hits = patients.filter(found).select("subject_id", "dob")
     lp = latest_prediction_per_patient(predictions).withColumnRenamed("patient_id", "subject_id")
     j = hits.join(lp, "subject_id", "left")
     return j.select("subject_id", K.whole_years(F.col("dob"), F.lit(as_of).cast("timestamp_ntz")).alias("age"),
                     K.risk_level("risk_probability").alias("risk_level"),
-                    F.col("prediction_timestamp").alias("last_prediction_at"),
-                    F.col("risk_probability").alias("last_probability"))
+                    F.col("prediction_timestamp").alias("last_prediction"))

@@ -93,7 +93,7 @@ def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def patient_search(spark: SparkSession, data_dir: str, term: str = "00") -> DataFrame:
+def patient_search(spark: SparkSession, data_dir: str, term: str = "12") -> DataFrame:
     t = Tables(spark, data_dir)
     return P.patient_search(t.patients, t.predictions, term)
 
