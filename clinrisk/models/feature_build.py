@@ -2,10 +2,9 @@
 
 Stages, in order: sorted category codes, clinical flags and scores computed on
 the raw values (so a missing value gives flag 0), median fill of numeric
-columns, mode fill of text columns, and a final stage that packs every
-numeric feature, the note keyword flags and the note TF-IDF weights into one
-``features`` map. Applying the saved pipeline to the same rows reproduces the
-output.
+columns, and a final stage that packs every numeric feature, the note keyword
+flags and the note TF-IDF weights into one ``features`` map. Applying the saved
+pipeline to the same rows reproduces the output.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinrisk.functions.clinical import clinical_feature_columns
-from clinrisk.operators.transforms import MedianImputer, ModeImputer, SortedCodes
+from clinrisk.operators.transforms import MedianImputer, SortedCodes
 
 
 class ClinicalFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
@@ -61,7 +60,7 @@ class FeatureMap(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
 def build_pipeline(numeric: Sequence[str], text: Sequence[str], derived: Sequence[str],
                    extra_numeric: Sequence[str], terms_col: str = "terms") -> Pipeline:
-    """Codes -> clinical features on raw values -> median fill -> mode fill -> feature map."""
+    """Codes -> clinical features on raw values -> median fill -> feature map."""
     numeric = list(numeric)
     codes = [f"{c}_encoded" for c in text]
     packed = codes + numeric + [d for d in derived if d not in numeric] + list(extra_numeric)
@@ -69,6 +68,5 @@ def build_pipeline(numeric: Sequence[str], text: Sequence[str], derived: Sequenc
         SortedCodes(list(text)),
         ClinicalFeatures(),
         MedianImputer(numeric),
-        ModeImputer(list(text)),
         FeatureMap(inputCols=packed, termsCol=terms_col),
     ])

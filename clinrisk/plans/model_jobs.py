@@ -262,18 +262,19 @@ def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinrisk.models.feature_build import build_pipeline
     from clinrisk.operators import cohorts as C
     from clinrisk.operators import text as TO
+    from clinrisk.plans.transform_jobs import ENCODED, label_encode_frame
     from clinrisk.sources.tables import Tables
     t = Tables(spark, data_dir)
     raw = C.admission_training_table(t.patients, t.admissions, t.diagnoses_icd, t.chartevents, t.d_items,
                                      t.labevents, t.d_labitems, defaults=None)
     notes = TO.note_features(t.noteevents, t.admissions)
-    frame = raw.join(notes, "hadm_id", "left")
-    text = ["gender", "admission_type", "ethnicity"]
+    units = label_encode_frame(t.admissions, t.patients, t.icustays).select("hadm_id", "first_careunit")
+    frame = raw.join(units, "hadm_id", "left").join(notes, "hadm_id", "left")
     numeric = ["age", "heart_rate", "temperature", "respiratory_rate", "systolic_bp", "spo2", "wbc", "lactate",
                "creatinine"]
     derived = list(clinical_feature_columns(raw.columns))
     flags = [c for c in notes.columns if c.startswith(TO.FLAG_PREFIX)]
-    model = build_pipeline(numeric, text, derived, flags).fit(frame)
+    model = build_pipeline(numeric, ENCODED, derived, flags).fit(frame)
     model.write().overwrite().save(workspace(spark, data_dir, "models", "feature_build"))
     return model.transform(frame).select("hadm_id", "features")
 

@@ -130,7 +130,7 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
                              | (F.col("_earlier") <= F.col("prediction_timestamp") + F.expr(
                                  f"INTERVAL {int(late_limit.total_seconds())} SECONDS")))
         new = kept.dropDuplicates(["id"]).select(
-            "id", "patient_id", F.date_trunc("hour", "prediction_timestamp").alias("window_start"),
+            "id", "patient_id", F.date_trunc("hour", "prediction_timestamp").cast("timestamp_ntz").alias("window_start"),
             risk_level("risk_probability").alias("level"))
         touched = new.select("window_start").distinct()
         before = read_keys(spark, counted, "window_start", before=batch_id)
