@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinrisk import config
 from clinrisk.functions.clinical import flag, risk_level, whole_years
+from clinrisk.operators import evaluation as E
 from clinrisk.operators import measurements as M
 from clinrisk.operators.predictions import distinct_predictions, labelled_predictions
 
@@ -103,3 +104,23 @@ def scored_prediction_drift(predictions: DataFrame) -> DataFrame:
 
     levels = F.array(*[of(level) for level in config.RISK_ACTIONS])
     return rows.groupBy("model_version", "day").agg(levels.alias("levels")).select("model_version", "day", F.inline("levels"))
+
+
+def compare_scores(predictions: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per model version: the logged scores against new ones (id, probability), by ROC area and changed risk level."""
+    version = ["model_version"]
+    both = distinct_predictions(predictions).select("id", *version, "risk_probability").join(scored, "id")
+
+    def level(score: str) -> Column:
+        return F.when(F.col(score) < 0.3, 0).when(F.col(score) < 0.7, 1).otherwise(2)
+
+    changes = both.groupBy(*version).agg(F.count(F.lit(1)).alias("requests"),
+                                         F.count_if(level("probability") > level("risk_probability")).alias("raised"),
+                                         F.count_if(level("probability") < level("risk_probability")).alias("lowered"))
+    judged = labelled_predictions(predictions).join(scored, "id")
+    labelled = judged.groupBy(*version).agg(F.count(F.lit(1)).alias("labelled"))
+    logged = E.roc_auc(judged, version).select(*version, F.col("roc_auc").alias("logged_roc_auc"))
+    new = E.roc_auc(judged.withColumn("score", F.col("probability")), version).select(*version, F.col("roc_auc").alias("new_roc_auc"))
+    return (changes.join(labelled, version, "left").join(logged, version, "left").join(new, version, "left")
+            .select(*version, "requests", F.coalesce("labelled", F.lit(0)).alias("labelled"), "logged_roc_auc", "new_roc_auc",
+                    "raised", "lowered"))

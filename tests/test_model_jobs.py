@@ -11,6 +11,10 @@ from clinrisk.models import explain as X
 from clinrisk.models import training as TRN
 from clinrisk.operators import evaluation as E
 from clinrisk.plans import model_jobs as M
+from clinrisk.plans import monitoring_jobs
+from clinrisk.session import workspace
+from clinrisk.sources.tables import Tables
+from clinrisk.streaming.jobs import stream_score_requests
 
 LEARNERS = {"random_forest": M.random_forest, "gradient_boosting": M.gradient_boosting,
             "subsampled_boosting": M.subsampled_boosting, "logistic_regression": M.logistic_regression}
@@ -98,6 +102,24 @@ def test_factors_advice_and_notes(spark, sf01, trained, effects):
     assert notes["note"].str.match(r"Risk: [\w ]+ \(\d+\.\d%\)\. Main factors: .+\. Advice: .+").all()
 
 
+def test_replayed_requests_equal_the_streamed_ones(spark, sf01, trained):
+    found = monitoring_jobs.replay_requests(spark, sf01).toPandas().set_index("model_version")
+    new = spark.read.parquet(workspace(spark, sf01, "tables", "replayed_requests")).toPandas().set_index("id")["probability"]
+    streamed = stream_score_requests(spark, sf01).toPandas().set_index("id")
+    assert len(new) == len(streamed) == found["requests"].sum()
+    np.testing.assert_allclose(new[streamed.index], streamed["probability"], atol=1e-12)
+    logged = Tables(spark, sf01).predictions.toPandas().drop_duplicates("id").set_index("id").loc[new.index]
+    for version, rows in logged.groupby("model_version"):
+        judged = rows[rows["prediction_result"].notna() & rows["is_correct"].notna()]
+        label = (judged["prediction_result"] == judged["is_correct"]).to_numpy()
+        assert found.loc[version, "labelled"] == len(judged)
+        for column, score in (("logged_roc_auc", judged["risk_probability"].astype(float)), ("new_roc_auc", new[judged.index])):
+            high, low = score.to_numpy()[label], score.to_numpy()[~label]
+            assert found.loc[version, column] == pytest.approx((high[:, None] > low).mean() + (high[:, None] == low).mean() / 2)
+        levels = [np.digitize(s.astype(float), [0.3, 0.7]) for s in (rows["risk_probability"], new[rows.index])]
+        assert tuple(found.loc[version, ["raised", "lowered"]]) == ((levels[1] > levels[0]).sum(), (levels[1] < levels[0]).sum())
+
+
 def test_oversampling_leaves_categories_out(spark, sf01, trained):
     rows = M.smote(spark, sf01).toPandas()
     assert set(rows["features"].map(len)) == {len(BN.FEATURES) - len(BN.CATEGORICAL)}
