@@ -2,8 +2,9 @@
 
 A line descends by its number of tokens, then by its leading tokens, then by the rest. Tokens that hold digits count as
 variable fields, and so does either half of what follows the leading tokens as long as the other half stays the same. A
-template that recurs in documents which otherwise differ is boilerplate. Near copies of a document mostly share the smallest
-hash of how their lines begin; their lines are left for document deduplication.
+template that recurs in documents which otherwise differ is boilerplate. Documents differ by the runs of words that no text
+before them holds, in the order of the texts' hashes: of a group of near copies only the first has many of these, so the
+group counts as one document, and lines that unrelated documents share make none of them look like a copy.
 """
 
 from __future__ import annotations
@@ -11,20 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .rows import saved
+from .rows import discard, saved
 
 #: Depth of the tree below the token count, and the fewest tokens that each half of the rest must hold to stand for all.
 LEADING, HALF = 3, 3
 #: Shorter lines recur by chance and are kept.
 FEWEST_TOKENS = 3
-#: Different documents in which a template must recur, and the least share of its texts that these must make up.
-DOCUMENTS, DIFFERENT = 3, 0.3
+#: Different documents in which a template must recur.
+DOCUMENTS = 3
+#: Words in a run, runs sampled from a text, and the share of these that must be new, outside the line in question.
+RUN, SAMPLE, NEW = 5, 64, 0.25
 
 
 def _code(line: Column) -> Column:
-    """(start, keys): a hash of the line's first tokens, variable fields masked, and its leaves in the template tree."""
+    """(keys, runs): the line's leaves in the template tree, variable fields masked, and hashes of its runs of words."""
     masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")).otherwise(line)
-    return F.transform(F.array(F.split(F.trim(masked), r"\s+")), _leaves)[0]
+    return F.transform(F.array(F.split(F.trim(masked), r"\s+")), lambda tokens: F.struct(_leaves(tokens).alias("keys"), _runs(tokens).alias("runs")))[0]
 
 
 def _leaves(tokens: Column) -> Column:
@@ -34,28 +37,36 @@ def _leaves(tokens: Column) -> Column:
     whole = F.xxhash64(size, tokens)
     halves = F.array(F.xxhash64(size, leading, F.lit(1), F.slice(tokens, LEADING + 1, half)),
                      F.xxhash64(size, leading, F.lit(2), F.slice(tokens, half + LEADING + 1, size)))
-    keys = F.when(size < FEWEST_TOKENS, F.array().cast("array<bigint>")).when(half < HALF, F.array(whole)).otherwise(halves)
-    return F.struct(F.xxhash64(leading).alias("start"), keys.alias("keys"))
+    return F.when(size < FEWEST_TOKENS, F.array().cast("array<bigint>")).when(half < HALF, F.array(whole)).otherwise(halves)
 
 
-def line_keys(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_id, likeness, line, key) of every line and template.
+def _runs(tokens: Column) -> Column:
+    """A shorter line is one run; a blank one has none."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - RUN + 1, F.lit(1)))
+    return F.when(F.array_join(tokens, "") == "", F.array().cast("array<bigint>")).otherwise(F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i, RUN))))
 
-    ``likeness`` is the smallest hash of how the document's other lines start, which near copies mostly share.
-    """
+
+def coded_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_id, keys, runs): the templates of every line, and the text's runs of smallest hash with their lines."""
     coded = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.transform(F.split("text", "\n"), _code).alias("codes"))
-    starts = F.array_sort(F.array_distinct(F.transform("codes", lambda code: code["start"])))
-    coded = coded.withColumn("least", F.slice(starts, 1, 2))
-    others = F.transform("codes", lambda code: F.struct(code["keys"].alias("keys"), F.coalesce(F.get("least", F.when(F.get("least", F.lit(0)) == code["start"], 1).otherwise(0)), F.lit(0)).alias("likeness")))
-    lines = coded.select("doc_id", "text_id", F.posexplode(others).alias("line", "code"))
-    return lines.select("doc_id", "text_id", "code.likeness", "line", F.explode("code.keys").alias("key"))
+    runs = F.flatten(F.transform("codes", lambda code, line: F.transform(code["runs"], lambda run: F.struct(run.alias("run"), line.alias("line")))))
+    return coded.select("doc_id", "text_id", F.col("codes.keys").alias("keys"), F.slice(F.sort_array(runs), 1, SAMPLE).alias("runs"))
+
+
+def line_keys(coded: DataFrame) -> DataFrame:
+    """(doc_id, text_id, line, key) of every line and template."""
+    return coded.select("doc_id", "text_id", F.posexplode("keys").alias("line", "keys")).select("doc_id", "text_id", "line", F.explode("keys").alias("key"))
 
 
-def recurring(keys: DataFrame) -> DataFrame:
+def recurring(coded: DataFrame) -> DataFrame:
     """Templates found in at least ``DOCUMENTS`` texts that are not near copies of each other."""
-    alike = keys.select("key", "likeness", "text_id").distinct().groupBy("key", "likeness").agg(F.count("*").alias("texts"))
-    counts = alike.groupBy("key").agg(F.count("*").alias("different"), F.sum("texts").alias("texts"))
-    return counts.where((F.col("different") >= DOCUMENTS) & (F.col("different") >= DIFFERENT * F.col("texts"))).select("key")
+    runs = coded.select("text_id", F.explode("runs").alias("run")).select("run.run", F.struct("text_id", "run.line").alias("place"))
+    first = runs.groupBy("run").agg(F.min("place").alias("place"))
+    new = first.groupBy(F.col("place.text_id").alias("of_text")).agg(F.collect_list("place.line").alias("new"))
+    texts = coded.join(new, F.col("text_id") == F.col("of_text"))
+    differs = lambda keys, line: F.when(F.size(F.filter("new", lambda own: own != line)) >= NEW * F.size("runs"), keys)
+    keys = texts.select("text_id", F.explode(F.flatten(F.filter(F.transform("keys", differs), F.isnotnull))).alias("key"))
+    return keys.distinct().groupBy("key").count().where(F.col("count") >= DOCUMENTS).select("key")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -65,9 +76,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     stays null with 0 lines; an empty text has one empty line; a text whose lines all go becomes empty but its row stays;
     repeated rows are treated alike. An empty table gives no rows.
     """
-    keys = line_keys(docs)
-    found = saved(recurring(keys), "templates")  # as a plain table, its join can split a template that very many lines share
-    dropped = keys.join(found, "key").groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("dropped_lines"))
+    coded = saved(coded_lines(docs), "lines")
+    found = saved(recurring(coded), "templates")  # as a plain table, its join can split a template that very many lines share
+    dropped = line_keys(coded).join(found, "key").groupBy("doc_id", "text_id").agg(F.collect_set("line").alias("dropped_lines"))
     found = dropped.select(F.col("doc_id").alias("_of_doc"), F.col("text_id").alias("_of_text"), F.col("dropped_lines").alias("_dropped"))
     rows = docs.drop("n_lines", "n_dropped").withColumn("_text_id", F.xxhash64("text"))
     rows = rows.join(found, rows["doc_id"].eqNullSafe(found["_of_doc"]) & (rows["_text_id"] == found["_of_text"]), "left")

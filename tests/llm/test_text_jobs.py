@@ -160,6 +160,14 @@ def test_boilerplate_lines_go_and_copies_stay(spark, docs):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_boilerplate_goes_however_many_near_copies_hold_it(spark):
+    notice, body = "This archive was printed for members of the old society only", [words(200 + i, 20) for i in range(5)]
+    apart = [(i, f"{words(300 + i, 30)}\n{notice}\n{words(400 + i, 30)}") for i in range(4)]
+    copied = [(100 + i, "\n".join([*body, notice]).replace(body[i % 5].split()[9], words(500 + i, 1), 1)) for i in range(60)]
+    found = {r["doc_id"]: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(apart + copied, "doc_id long, text string")).collect()}
+    assert all(found[i]["text"] == "\n".join(line for line in t.split("\n") if line != notice) for i, t in apart + copied)
+
+
 def test_backoff_scores_equal_a_direct_count(docs, rows):
     texts = [(i, t.lower().split()) for i, t in rows]
     single = collections.Counter(w for _, x in texts for w in x)
