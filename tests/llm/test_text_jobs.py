@@ -168,6 +168,14 @@ def test_boilerplate_goes_however_many_near_copies_hold_it(spark):
     assert all(found[i]["text"] == "\n".join(line for line in t.split("\n") if line != notice) for i, t in apart + copied)
 
 
+@pytest.mark.parametrize("shared, own", [(10, 5), (1, 1), (1, 3)])
+def test_unrelated_documents_lose_a_shared_block(spark, shared, own):
+    block = "\n".join(words(600 + i, 10) for i in range(shared))
+    texts = {i: "\n\n".join(words(700 + 10 * i + j, 10) for j in range(own)) for i in range(40)}
+    docs = spark.createDataFrame([(i, f"{block}\n\n{t}") for i, t in texts.items()], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()} == {i: f"\n{t}" for i, t in texts.items()}
+
+
 def test_backoff_scores_equal_a_direct_count(docs, rows):
     texts = [(i, t.lower().split()) for i, t in rows]
     single = collections.Counter(w for _, x in texts for w in x)
