@@ -1,8 +1,8 @@
 """Dropping boilerplate lines by a log-template tree.
 
 A line descends by its number of tokens, then by its leading tokens, then by the rest. Tokens that hold digits count as
-variable fields, and so does either half of what follows the leading tokens as long as the other half stays the same. A
-template that recurs in documents which otherwise differ is boilerplate. Documents differ by the runs of words that no text
+variable fields, and so does either half of what follows the leading tokens as long as the other half stays the same; in
+short lines one token does. A template that recurs in documents which otherwise differ is boilerplate. Documents differ by the runs of words that no text
 before them holds, in the order of the texts' hashes: of a group of near copies only the first has many of these, so the
 group counts as one document, and lines that unrelated documents share make none of them look like a copy.
 """
@@ -16,10 +16,10 @@ from .rows import discard, saved
 
 #: Depth of the tree below the token count, and the fewest tokens that each half of the rest must hold to stand for all.
 LEADING, HALF = 3, 3
-#: Shorter lines recur by chance and are kept.
-FEWEST_TOKENS = 3
-#: Different documents in which a template must recur.
-DOCUMENTS = 3
+#: In shorter lines: leading tokens, and the fewest tokens that must stay the same for one other to be a field.
+SHORT_LEADING, FIXED = 2, 3
+#: Different documents in which a template must recur, and in how many if it has so few tokens that it also recurs by chance.
+DOCUMENTS, MORE_DOCUMENTS = 3, 20
 #: Words in a run, runs sampled from a text, and the share of these that must be new, outside the line in question.
 RUN, SAMPLE, NEW = 5, 64, 0.25
 
@@ -31,13 +31,22 @@ def _code(line: Column) -> Column:
 
 
 def _leaves(tokens: Column) -> Column:
+    """Keys of the templates; odd ones need ``MORE_DOCUMENTS``. A blank line has none."""
     size = F.size(tokens)
     half = F.floor((size - LEADING) / 2).cast("int")
     leading = F.slice(tokens, 1, LEADING)
-    whole = F.xxhash64(size, tokens)
     halves = F.array(F.xxhash64(size, leading, F.lit(1), F.slice(tokens, LEADING + 1, half)),
                      F.xxhash64(size, leading, F.lit(2), F.slice(tokens, half + LEADING + 1, size)))
-    return F.when(size < FEWEST_TOKENS, F.array().cast("array<bigint>")).when(half < HALF, F.array(whole)).otherwise(halves)
+    often = lambda key: key.bitwiseAND(F.lit(-2))
+    by_chance = lambda key: key.bitwiseOR(F.lit(1))
+    whole = F.xxhash64(size, tokens)
+    fields = F.transform(F.sequence(F.lit(SHORT_LEADING + 1), size), lambda i: F.xxhash64(size, i, F.slice(tokens, 1, i - 1), F.slice(tokens, i + 1, size)))
+    return (F.when(half >= HALF, F.transform(halves, often))
+            .when(size > FIXED + 1, F.transform(fields, often))
+            .when(size == FIXED + 1, F.concat(F.array(often(whole)), F.transform(fields, by_chance)))
+            .when(size == FIXED, F.array(often(whole)))
+            .when(F.array_join(tokens, "") == "", F.array().cast("array<bigint>"))
+            .otherwise(F.array(by_chance(whole))))
 
 
 def _runs(tokens: Column) -> Column:
@@ -59,14 +68,15 @@ def line_keys(coded: DataFrame) -> DataFrame:
 
 
 def recurring(coded: DataFrame) -> DataFrame:
-    """Templates found in at least ``DOCUMENTS`` texts that are not near copies of each other."""
+    """Templates found in enough texts that are not near copies of each other."""
     runs = coded.select("text_id", F.explode("runs").alias("run")).select("run.run", F.struct("text_id", "run.line").alias("place"))
     first = runs.groupBy("run").agg(F.min("place").alias("place"))
     new = first.groupBy(F.col("place.text_id").alias("of_text")).agg(F.collect_list("place.line").alias("new"))
     texts = coded.join(new, F.col("text_id") == F.col("of_text"))
     differs = lambda keys, line: F.when(F.size(F.filter("new", lambda own: own != line)) >= NEW * F.size("runs"), keys)
     keys = texts.select("text_id", F.explode(F.flatten(F.filter(F.transform("keys", differs), F.isnotnull))).alias("key"))
-    return keys.distinct().groupBy("key").count().where(F.col("count") >= DOCUMENTS).select("key")
+    enough = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, MORE_DOCUMENTS).otherwise(DOCUMENTS)
+    return keys.distinct().groupBy("key").count().where(F.col("count") >= enough).select("key")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

@@ -176,6 +176,13 @@ def test_unrelated_documents_lose_a_shared_block(spark, shared, own):
     assert {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()} == {i: f"\n{t}" for i, t in texts.items()}
 
 
+def test_short_lines_go_with_one_field_or_in_many_documents(spark):
+    texts = [[words(2000 + i, 30), f"Posted by {words(3000 + i, 1)} in News", words(4000 + i, 30), "Read more", *["Of course."] * (i < 5)] for i in range(30)]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split("\n") for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {i: [t[0], t[2], *t[4:]] for i, t in enumerate(texts)}
+
+
 def test_backoff_scores_equal_a_direct_count(docs, rows):
     texts = [(i, t.lower().split()) for i, t in rows]
     single = collections.Counter(w for _, x in texts for w in x)
