@@ -27,12 +27,18 @@ _BLANKS = r"(?U)[\s\x1c-\x1f]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _ngrams(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the words and of the pairs of neighbours."""
+def _followed(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of n-grams that are each one word longer."""
+    longer = (keys ^ (keys >> np.uint64(30))) * _MULTIPLIER + words
+    return (longer ^ (longer >> np.uint64(31))) * _MULTIPLIER
+
+
+def _ngrams(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the words, of the pairs of neighbours and of the triples."""
     words = (text or "").lower().split()
     single = np.fromiter(map(hashes.__getitem__, words), "uint64", len(words))
-    pair = (single[:-1] ^ (single[:-1] >> np.uint64(30))) * _MULTIPLIER + single[1:]
-    return single, (pair ^ (pair >> np.uint64(31))) * _MULTIPLIER
+    pair = _followed(single[:-1], single[1:])
+    return single, pair, _followed(pair[:-1], single[2:])
 
 
 def _packed(numbers: np.ndarray, width: int) -> bytes:
@@ -101,30 +107,32 @@ def _scores(tables: int):
             own = order[start:end]
             counts[own[np.searchsorted(key[own], _unpacked(keys, _KEY_BYTES))]] = _unpacked(totals, _COUNT_BYTES)
         out = []
-        for single, pair in grams:
+        for own_grams in grams:
             elsewhere = []
-            for own in (single, pair):  # what the document itself adds to the counts is taken off
+            for own in own_grams:  # what the document itself adds to the counts is taken off
                 _, place, times = np.unique(own, return_inverse=True, return_counts=True)
                 elsewhere.append(counts[np.searchsorted(seen, own)] - times[place])
-            word, both = elsewhere
-            alone = np.log10(np.maximum(word, 0.5) / max(1, words - len(single)))
-            score = alone + np.log10(BACKOFF)
-            score[:1] = alone[:1]
-            found = np.nonzero(both > 0)[0]
-            score[found + 1] = np.log10(both[found] / word[found])
-            out.append((len(single), int(len(found)), float(score.sum())))
-        result = pd.DataFrame(out, columns=["n_words", "n_pairs_found", "log10_score"])
+            score = np.log10(np.maximum(elsewhere[0], 0.5) / max(1, words - len(elsewhere[0])))
+            n_found = []
+            for length, (shorter, longer) in enumerate(zip(elsewhere, elsewhere[1:], strict=False), 1):
+                score[length:] += np.log10(BACKOFF)
+                found = np.nonzero(longer > 0)[0]
+                score[found + length] = np.log10(longer[found] / shorter[found])
+                n_found.append(len(found))
+            out.append((len(score), *n_found, float(score.sum())))
+        result = pd.DataFrame(out, columns=["n_words", "n_pairs_found", "n_triples_found", "log10_score"])
         result["mean_log10"] = result["log10_score"] / result["n_words"].where(result["n_words"] > 0)
         return result.assign(doc_id=docs["doc_id"].to_numpy())
     return run
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
-    """Score every document by the counts of words and word pairs in all other documents.
+    """Score every document by the counts of words, pairs and triples in all other documents.
 
-    Returns doc_id, n_words, n_pairs_found (pairs that occur elsewhere), log10_score (sum over the words) and mean_log10. A
-    pair seen elsewhere scores count(pair) / count(first word), any other word 0.4 times its share of the corpus; a word seen
-    nowhere else counts as half an occurrence. A text without words, or null, has score 0 and a null mean. Repeated rows are
+    Returns doc_id, n_words, n_pairs_found and n_triples_found (those that occur elsewhere), log10_score (sum over the words)
+    and mean_log10. A word whose triple occurs elsewhere scores count(triple) / count(its first two words). Otherwise it
+    scores 0.4 times count(pair) / count(first word), or, if the pair is new too, 0.4 times 0.4 times its share of the corpus;
+    the first words of a text have fewer steps. A word seen nowhere else counts as half an occurrence. A text without words, or null, has score 0 and a null mean. Repeated rows are
     documents of their own; an empty table gives no rows.
     """
     chunk = F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
@@ -135,4 +143,4 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = rows.select("text", "chunk").mapInArrow(lambda batches: _chunk_counts(batches, tables), schema)
     answers = counts.groupBy("table").applyInPandas(_answers, schema)
     rows = rows.withColumn("corpus_words", F.lit(size["words"] or 0))
-    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(tables), "doc_id long, n_words long, n_pairs_found long, log10_score double, mean_log10 double")
+    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(tables), "doc_id long, n_words long, n_pairs_found long, n_triples_found long, log10_score double, mean_log10 double")

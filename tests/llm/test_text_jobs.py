@@ -184,19 +184,23 @@ def test_short_lines_go_with_one_field_or_in_many_documents(spark):
 
 
 def test_backoff_scores_equal_a_direct_count(docs, rows):
+    def grams(x, n):
+        return collections.Counter(tuple(x[i : i + n]) for i in range(len(x) - n + 1))
     texts = [(i, t.lower().split()) for i, t in rows]
-    single = collections.Counter(w for _, x in texts for w in x)
-    pairs = collections.Counter(p for _, x in texts for p in zip(x, x[1:]))
-    total, expected = sum(single.values()), []
+    counts = {n: sum((grams(x, n) for _, x in texts), collections.Counter()) for n in (1, 2, 3)}
+    total, expected = sum(counts[1].values()), []
     for doc_id, x in texts:
-        own, own_pairs, score = collections.Counter(x), collections.Counter(zip(x, x[1:])), 0.0
-        for i, w in enumerate(x):
-            alone = max(0.5, single[w] - own[w]) / max(1, total - len(x))
-            pair = (x[i - 1], w) if i else None
-            both = pairs[pair] - own_pairs[pair] if i else 0
-            score += math.log10(both / (single[x[i - 1]] - own[x[i - 1]]) if both else alone * (0.4 if i else 1))
-        expected.append((str(doc_id), len(x), round(score, 6) + 0.0))
-    found = [(str(r["doc_id"]), r["n_words"], round(r["log10_score"], 6) + 0.0) for r in language_model.score_documents(docs).collect()]
+        own = {n: grams(x, n) for n in counts}
+        def elsewhere(gram):
+            return counts[len(gram)][gram] - own[len(gram)][gram]
+        def share(gram):
+            if len(gram) == 1:
+                return max(0.5, elsewhere(gram)) / max(1, total - len(x))
+            return elsewhere(gram) / elsewhere(gram[:-1]) if elsewhere(gram) else 0.4 * share(gram[1:])
+        score = sum(math.log10(share(tuple(x[max(0, i - 2) : i + 1]))) for i in range(len(x)))
+        triples = sum(elsewhere(g) > 0 and n for g, n in own[3].items())
+        expected.append((str(doc_id), len(x), triples, round(score, 6) + 0.0))
+    found = [(str(r["doc_id"]), r["n_words"], r["n_triples_found"], round(r["log10_score"], 6) + 0.0) for r in language_model.score_documents(docs).collect()]
     assert sorted(found) == sorted(expected)
     assert language_model.score_documents(docs.limit(0)).count() == 0
 
