@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, fingerprints, language_model, line_templates, near_duplicates, packing, quality, repeats, top_k, toxicity
+from . import byte_bpe, fingerprints, language_model, line_templates, near_duplicates, outliers, packing, quality, repeats, top_k, toxicity
 from .labelled import crc_remainder
 from .rows import read_table
 
@@ -74,6 +74,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_recurring_passages(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
 
 
+def documents_within_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document's text, and whether fixed limits and comparison with its language and source keep it."""
+    return outliers.judge(read_table(spark, data_dir, "documents")).drop("distance")
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stupid-backoff score of every document under the counts of all others."""
     return language_model.score_documents(read_table(spark, data_dir, "documents"))
