@@ -69,7 +69,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     """Rows with their group: language and source, or language alone for small sources. Null and empty are the same."""
     name = lambda column: F.coalesce(F.col(column), F.lit(""))
     rows = rows.withColumns({"lang_group": name("lang"), "source_group": name("source")})
-    large = rows.where("NOT base_failed").groupBy(*_GROUP).count().where(F.col("count") >= SMALL_GROUP)
+    large = saved(rows.where("NOT base_failed").groupBy(*_GROUP).count().where(F.col("count") >= SMALL_GROUP), "groups")
     rows = rows.join(large, _GROUP, "left")
     return rows.withColumn("source_group", F.when(F.col("count").isNotNull(), F.concat(F.lit("="), "source_group")).otherwise("")).drop("count")
 
@@ -98,8 +98,11 @@ def _distance() -> Column:
 
 
 def _concentrated(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Estimates from the ``CENTRAL`` share of rows (x_i, distance) with the least distance, per ``keys``."""
-    limits = rows.groupBy(*keys).agg(F.percentile_approx("distance", F.lit(CENTRAL), F.lit(10_000)).alias("limit"))
+    """Estimates from the ``CENTRAL`` share of rows (x_i, distance) with the least distance, per ``keys``.
+
+    What is known per group is saved before rows meet it: Spark then knows its size and need not bring a large group together.
+    """
+    limits = saved(rows.groupBy(*keys).agg(F.percentile_approx("distance", F.lit(CENTRAL), F.lit(10_000)).alias("limit")), "limits")
     x = lambda i: F.col(f"x_{i}")
     sums = rows.join(limits, keys).where("distance <= limit").groupBy(*keys).agg(
         F.count("*").alias("n"), *[F.sum(x(i)).alias(f"sum_{i}") for i in _SIZE], *[F.sum(x(i) * x(j)).alias(f"sum_{i}_{j}") for i, j in _BELOW])
@@ -111,7 +114,7 @@ def estimates(measured: DataFrame) -> DataFrame:
     quartiles = [F.percentile_approx(f"x_{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(10_000)).alias(f"q_{i}") for i in _SIZE]
     scaled = [F.abs(F.col(f"x_{i}") - F.col(f"q_{i}")[1]) / (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0] + usual) for i, (_, usual) in enumerate(MEASURES.values())]
     starts = [sum(z * z for z in scaled), sum(scaled), F.greatest(*scaled)]
-    started = measured.join(measured.groupBy(*_GROUP).agg(*quartiles), _GROUP).select(*_GROUP, *[f"x_{i}" for i in _SIZE], F.posexplode(F.array(*starts)).alias("start", "distance"))
+    started = measured.join(saved(measured.groupBy(*_GROUP).agg(*quartiles), "quartiles"), _GROUP).select(*_GROUP, *[f"x_{i}" for i in _SIZE], F.posexplode(F.array(*starts)).alias("start", "distance"))
     first = saved(_concentrated(started, [*_GROUP, "start"]), "estimates")
     second = _concentrated(measured.join(first, _GROUP).withColumn("distance", _distance()), [*_GROUP, "start"])
     best = saved(second.groupBy(*_GROUP).agg(F.min_by(F.struct(*second.drop(*_GROUP).columns), F.struct("log_determinant", "start")).alias("best")).select(*_GROUP, "best.*").drop("start"), "estimates")
