@@ -42,8 +42,9 @@ LAB_ITEMS = {
 # item only, so that Fahrenheit readings are not judged by Celsius bounds.
 ALERT_VITAL_ITEMS = {**VITAL_ITEMS, "temperature": (676,)}
 
-# Extra chart items used by the organ-dysfunction flags.
+# Extra chart items: for the organ-dysfunction flags, and the pain scale of the vitals table.
 MEAN_ARTERIAL_PRESSURE_ITEM = 930006
+PAIN_LEVEL_ITEMS = (930007,)
 GLASGOW_COMA_SCALE_ITEM = 930004
 BILIRUBIN_LAB_LABEL = "Bilirubin, Total"
 

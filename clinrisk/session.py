@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "spark.clinrisk.workspace"
 
 # Version of the output layout: outputs written by an older layout are left alone and never reused.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def build_session(master: str | None = None, app_name: str = "clinrisk",

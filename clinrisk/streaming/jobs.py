@@ -20,7 +20,8 @@ from clinrisk.functions.clinical import risk_level
 from clinrisk.operators import alerts as A
 from clinrisk.session import workspace
 from clinrisk.sources import sinks
-from clinrisk.streaming.tables import read_keys, run_available, stream_table, write_keys
+from clinrisk.streaming.tables import add_version, newest, run_available, state_by_key, stream_table, versions
+from clinrisk.streaming.trends import CHANGES, RisingRisk
 
 LATE_LIMIT = dt.timedelta(hours=96)
 
@@ -49,34 +50,22 @@ TREND_SCHEMA = T.StructType([
 def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rising-risk alerts from the predictions stream.
 
-    State is the history of predictions, keyed by their id. Each micro-batch
-    adds its rows, applies the trend rule to the patients it touched, and
-    replaces just those patients' alerts, so a late prediction is placed by
-    its timestamp and the result equals the batch rule over the whole table.
-    The watermark reports how far the stream has come; as predictions may
-    arrive more than a year late, it drops none.
+    Each patient's history is keyed streaming state, split by day. A micro-batch reads only the days around its own
+    predictions and reports the alerts that these raise or, as they may come late, undo; so the result equals the batch rule
+    over the whole table. The watermark reports how far the stream has come; as predictions may arrive more than a year
+    late, it drops none.
     """
     out = workspace(spark, data_dir, "stream", "trend_alerts")
-    history, alerts = out + "/history", out + "/alerts"
-    columns = ["patient_id", "id", "prediction_timestamp", "risk_probability"]
-    src = (stream_table(spark, data_dir, "predictions").select(*columns)
+    src = (stream_table(spark, data_dir, "predictions").select("patient_id", "id", "prediction_timestamp", F.col("risk_probability").cast("double"))
            .withColumn("event_time", F.col("prediction_timestamp").cast("timestamp")).withWatermark("event_time", "1 hour"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*columns).dropDuplicates(["id"])
-        touched = new.select("patient_id").distinct()
-        known = read_keys(spark, history, "id", before=batch_id)
-        if known is not None:
-            earlier = known.join(touched, "patient_id", "left_semi").select(*columns)
-            rows = earlier.unionByName(new.join(earlier, "id", "left_anti").select(*columns))
-        else:
-            rows = new
-        write_keys(history, batch_id, new, new.select("id"))
-        write_keys(alerts, batch_id, A.trend_alerts(rows), touched)
-
-    run_available(src, out + "/checkpoint", merge)
-    current = read_keys(spark, alerts, "patient_id")
-    return (current if current is not None else spark.createDataFrame([], TREND_SCHEMA)).select(*TREND_SCHEMA.fieldNames())
+    changes = src.groupBy("patient_id").transformWithStateInPandas(RisingRisk(), CHANGES, "Update", "None")
+    with state_by_key(spark):
+        run_available(changes, out + "/checkpoint", lambda batch, batch_id: add_version(batch, out + "/changes", batch_id))
+    stored = versions(spark, out + "/changes")
+    if stored is None:
+        return spark.createDataFrame([], TREND_SCHEMA)
+    current = newest(stored, ["id"]).filter("rising").withColumn("alert_type", F.lit("TREND_WORSENING"))
+    return current.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TREND_SCHEMA])
 
 
 COUNT_SCHEMA = T.StructType([
@@ -114,41 +103,42 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
 
     The watermark is exact: a row is dropped only if a row read before it
     was more than ``late_limit`` later in event time. Counted rows are kept
-    by prediction id, so a copy counts once, and only the windows a
-    micro-batch touched are recounted.
+    by day and prediction id, so a copy counts once; a micro-batch reads only
+    the days it touches and recounts only their touched windows.
     """
     out = workspace(spark, data_dir, "stream", "live_risk_counts")
     counted, counts, latest = out + "/counted", out + "/counts", out + "/watermark"
-    src = stream_table(spark, data_dir, "predictions").select("id", "patient_id", "prediction_timestamp",
-                                                              "risk_probability")
+    # One file at a time, as the order of rows decides which are late.
+    src = stream_table(spark, data_dir, "predictions", max_files_per_trigger=1).select("id", "patient_id", "prediction_timestamp", "risk_probability")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state = read_keys(spark, latest, "name", before=batch_id)
-        start_max = state.first()["max_time"] if state is not None and not state.isEmpty() else None
+        seen = versions(spark, latest, before=batch_id)
+        start_max = seen.agg(F.max("max_time")).first()[0] if seen is not None else None
         marked, new_max = _earlier_max(batch, start_max)
         kept = marked.filter(F.col("_earlier").isNull()
                              | (F.col("_earlier") <= F.col("prediction_timestamp") + F.expr(
                                  f"INTERVAL {int(late_limit.total_seconds())} SECONDS")))
         new = kept.dropDuplicates(["id"]).select(
             "id", "patient_id", F.date_trunc("hour", "prediction_timestamp").cast("timestamp_ntz").alias("window_start"),
-            risk_level("risk_probability").alias("level"))
-        touched = new.select("window_start").distinct()
-        before = read_keys(spark, counted, "window_start", before=batch_id)
-        rows = new
-        if before is not None:  # copies of a prediction share its time, hence its window
-            before = before.join(touched, "window_start", "left_semi").select(*new.columns)
-            rows = before.unionByName(new.join(before, "id", "left_anti").select(*new.columns))
-        write_keys(counted, batch_id, rows, touched)
+            risk_level("risk_probability").alias("level"), F.to_date("prediction_timestamp").alias("day"))
+        before = versions(spark, counted, before=batch_id)
+        if before is not None:  # copies of a prediction share its time, hence its day
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            before = before.filter(F.col("day").isin(days)).select(*new.columns).dropDuplicates(["id"])
+            new = new.join(before, ["day", "id"], "left_anti").select(*new.columns)
+        rows = new = add_version(new.repartitionByRange("day", "id"), counted, batch_id, ["day"])
+        if before is not None:
+            rows = new.unionByName(before.join(new, ["day", "window_start"], "left_semi").select(*new.columns))
         fresh = (rows.groupBy("window_start", "level")
                  .agg(F.count(F.lit(1)).alias("predictions"), F.count_distinct("patient_id").alias("patients"))
                  .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))
-        write_keys(counts, batch_id, fresh, touched)
-        time_seen = spark.createDataFrame([("all", new_max)], "name string, max_time timestamp_ntz")
-        write_keys(latest, batch_id, time_seen, time_seen.select("name"))
+        add_version(fresh, counts, batch_id)
+        add_version(spark.createDataFrame([(new_max,)], "max_time timestamp_ntz"), latest, batch_id)
 
     run_available(src, out + "/checkpoint", merge)
-    current = read_keys(spark, counts, "window_start")
-    return (current if current is not None else spark.createDataFrame([], COUNT_SCHEMA)).select(*COUNT_SCHEMA.fieldNames())
+    stored = versions(spark, counts)
+    current = spark.createDataFrame([], COUNT_SCHEMA) if stored is None else newest(stored, ["window_start", "level"])
+    return current.select(*COUNT_SCHEMA.fieldNames())
 
 
 SCORED_SCHEMA = T.StructType([

@@ -1,16 +1,14 @@
-"""Stream sources and state tables in the shared output folder.
+"""Stream sources, and tables of versions in the shared output folder.
 
-A state table is a log. Each micro-batch adds a folder with the new rows of the
-keys it touched, then a small list of these keys that makes the rows count.
-Nothing is ever overwritten: every attempt has folders of its own, a retried
-micro-batch starts again from what earlier micro-batches left, and rows of
-untouched keys are not rewritten.
+A table of versions is only added to: each micro-batch or run writes the rows that it changed, and the newest version of a
+row counts. A retried micro-batch writes the same rows again, so what a failed attempt left behind does no harm.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,9 @@ from pyspark.sql import functions as F
 from clinrisk.sources.sinks import path_exists
 from clinrisk.sources.tables import SCHEMAS
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can reach."""
@@ -27,7 +28,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A table of ``data_dir`` read as a stream with the declared schema.
 
     A table stored as a folder is a landing folder: every file added to it
@@ -52,23 +53,34 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFr
     q.awaitTermination()
 
 
-def write_keys(base: str, batch_id: int, rows: DataFrame, touched: DataFrame) -> None:
-    """Replace all rows of the ``touched`` keys (one column, also found in ``rows``) by ``rows``.
+@contextmanager
+def state_by_key(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, where a micro-batch reads only the keys it asks for."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
 
-    The list of keys is one file, written last; until it is there, the rows are not seen.
-    """
-    attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
-    rows.write.parquet(f"{base}/rows/{attempt}")
-    touched.distinct().coalesce(1).write.parquet(f"{base}/keys/{attempt}")
+
+def add_version(rows: DataFrame, base: str, version: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write changed rows as ``version`` of the table at ``base`` and return what was written."""
+    path = f"{base}/version={version}/attempt={uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_keys(spark: SparkSession, base: str, key: str, before: int | None = None) -> DataFrame | None:
-    """The latest rows of every key, as left by all micro-batches or by those before ``before``; None if there are none."""
-    if not path_exists(spark, f"{base}/keys"):
+def versions(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
+    """All rows ever written, with ``version`` and ``attempt``, or those of versions before ``before``; None if there is no table."""
+    if not path_exists(spark, base):
         return None
-    keys = spark.read.parquet(f"{base}/keys")
-    if before is not None:
-        keys = keys.where(F.col("batch") < before)
-    latest = keys.groupBy(key).agg(F.max(F.struct("batch", "attempt")).alias("latest"))
-    latest = latest.select(key, "latest.batch", "latest.attempt")
-    return spark.read.parquet(f"{base}/rows").join(latest, [key, "batch", "attempt"]).drop("batch", "attempt")
+    rows = spark.read.parquet(base)
+    return rows if before is None else rows.filter(F.col("version") < before)
+
+
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest version of every row."""
+    columns = [c for c in rows.columns if c not in ("version", "attempt")]
+    latest = F.max_by(F.struct(*columns), F.struct("version", "attempt")).alias("latest")
+    return rows.groupBy(*key).agg(latest).select("latest.*")

@@ -18,14 +18,15 @@ from clinrisk.streaming import tables as ST
 
 
 def test_a_repeated_batch_starts_from_what_earlier_batches_left(spark):
-    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
     rows = lambda *x: spark.createDataFrame(x, "k long, v long")
-    ST.write_keys(base, 0, rows((1, 10), (2, 20)), rows((1, 0), (2, 0)).select("k"))
+    assert ST.versions(spark, base) is None
+    ST.add_version(rows((1, 10), (2, 20)), base, 0)
     for _ in range(2):  # the second time as after a stop between writing and committing
-        before = ST.read_keys(spark, base, "k", before=1)
-        assert sorted(map(tuple, before.select("k", "v").collect())) == [(1, 10), (2, 20)]
-        ST.write_keys(base, 1, before.where("k = 1").selectExpr("k", "v + 1 AS v"), rows((1, 0)).select("k"))
-    assert sorted(map(tuple, ST.read_keys(spark, base, "k").select("k", "v").collect())) == [(1, 11), (2, 20)]
+        before = ST.newest(ST.versions(spark, base, before=1), ["k"])
+        assert sorted(map(tuple, before.collect())) == [(1, 10), (2, 20)]
+        ST.add_version(before.where("k = 1").selectExpr("k", "v + 1 AS v"), base, 1)
+    assert sorted(map(tuple, ST.newest(ST.versions(spark, base), ["k"]).collect())) == [(1, 11), (2, 20)]
 
 
 @pytest.mark.parametrize("job, key", [("trend_alerts", "id"), ("live_risk_counts", "window_start")])
