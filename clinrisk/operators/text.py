@@ -71,17 +71,29 @@ def tfidf(noteevents: DataFrame, vocab_size: int = 100, stop_words: Sequence[str
     return out.filter(F.col("weight") > 0)
 
 
+def note_counts(noteevents: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
+    """(hadm_id, note_counts): how often each term occurs in the admission's notes, for every admission with a valid note."""
+    counts = note_term_counts(valid_notes(noteevents).select("hadm_id", "text"), stop_words).groupBy("hadm_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "count"))).alias("note_counts"))
+    no_terms = F.create_map().cast("map<string,bigint>")
+    return valid_notes(noteevents).select("hadm_id").distinct().join(counts, "hadm_id", "left").withColumn("note_counts", F.coalesce("note_counts", no_terms))
+
+
+def note_flags(noteevents: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
+    """(hadm_id, contains_...): keywords found in any of the admission's valid notes."""
+    clean = F.array_join(TX.clean_tokens("text", stop_words), " ")
+    return (valid_notes(noteevents).select("hadm_id", *keyword_flag_columns(clean))
+            .groupBy("hadm_id").agg(*[F.max(FLAG_PREFIX + w).alias(FLAG_PREFIX + w) for w in TX.NOTE_KEYWORDS]))
+
+
 def note_features(noteevents: DataFrame, admissions: DataFrame, vocab_size: int = 100,
                   stop_words: Sequence[str] | None = None) -> DataFrame:
     """Per admission: TF-IDF weights as a term -> weight map and keyword flags of its notes."""
-    notes = valid_notes(noteevents)
     weights = tfidf(noteevents, vocab_size, stop_words)
     terms = weights.groupBy("hadm_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("terms"))
-    clean = F.array_join(TX.clean_tokens("text", stop_words), " ")
     flag_cols = [FLAG_PREFIX + w for w in TX.NOTE_KEYWORDS]
-    flags = (notes.select("hadm_id", *keyword_flag_columns(clean))
-             .groupBy("hadm_id").agg(*[F.max(c).alias(c) for c in flag_cols]))
+    flags = note_flags(noteevents, stop_words)
     empty = F.create_map().cast("map<string,double>")
     return (admissions.select("hadm_id").join(terms, "hadm_id", "left").join(flags, "hadm_id", "left")
             .select("hadm_id", F.coalesce("terms", empty).alias("terms"),

@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinrisk import config
@@ -127,6 +127,24 @@ class PopulationScaler(Estimator, HasInputCols, DefaultParamsReadable, DefaultPa
         return m
 
 
+class _CodesWriter(DefaultParamsWriter):
+    """Saves the code table inside the model's own folder, so that a copied model is complete."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        _read_codes(self.sparkSession, self.instance.getOrDefault("codes")).write.parquet(f"{path}/codes")
+
+
+class _CodesReader(DefaultParamsReader):
+    def load(self, path: str) -> SortedCodesModel:
+        model = super().load(path)
+        return model._set(codes=f"{path}/codes")
+
+
+def _read_codes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("name string, value string, code int").parquet(path)
+
+
 class SortedCodesModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the code of each text column; NULL reads as 'Unknown'; unseen values give ``unseen``."""
 
@@ -138,8 +156,15 @@ class SortedCodesModel(Model, HasInputCols, DefaultParamsReadable, DefaultParams
         super().__init__()
         self._setDefault(outputSuffix="_encoded", unseen=0)
 
+    def write(self) -> _CodesWriter:
+        return _CodesWriter(self)
+
+    @classmethod
+    def read(cls) -> _CodesReader:
+        return _CodesReader(cls)
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        table = df.sparkSession.read.schema("name string, value string, code int").parquet(self.getOrDefault(self.codes))
+        table = _read_codes(df.sparkSession, self.getOrDefault(self.codes))
         for c in self.getInputCols():
             own = table.filter(F.col("name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
             code = F.coalesce("_code", F.lit(self.getOrDefault(self.unseen)))

@@ -17,6 +17,7 @@ from clinrisk.models import explain as X
 from clinrisk.models import training as TRN
 from clinrisk.session import workspace
 from clinrisk.sources import sinks
+from clinrisk.sources.tables import Tables
 
 # Display descriptions of the main risk factors (one sentence each).
 FACTOR_DESCRIPTIONS = {
@@ -236,7 +237,6 @@ def effects_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid scoring requests aligned to the saved model's feature list, as model-input arrays."""
     from clinrisk.models.serving import aligned_requests
-    from clinrisk.sources.tables import Tables
     b = TRN.selected_bundle(spark, data_dir)
     return aligned_requests(b, Tables(spark, data_dir).predictions)
 
@@ -256,24 +256,33 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     return oversample(rows, BN.LABEL).select("hadm_id", "synthetic", BN.LABEL, "features")
 
 
-def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted admission feature build (codes, clinical scores, fills, note features) saved for reuse."""
-    from clinrisk.functions.clinical import clinical_feature_columns
-    from clinrisk.models.feature_build import build_pipeline
+def feature_build_input(t: Tables) -> DataFrame:
+    """One row per admission as the feature build takes it: measures with gaps, text attributes, note term counts and flags.
+
+    Nothing here is fitted, so a saved build can be applied to the tables of other admissions.
+    """
     from clinrisk.operators import cohorts as C
     from clinrisk.operators import text as TO
-    from clinrisk.plans.transform_jobs import ENCODED, label_encode_frame
-    from clinrisk.sources.tables import Tables
-    t = Tables(spark, data_dir)
+    from clinrisk.plans.transform_jobs import label_encode_frame
     raw = C.admission_training_table(t.patients, t.admissions, t.diagnoses_icd, t.chartevents, t.d_items,
                                      t.labevents, t.d_labitems, defaults=None)
-    notes = TO.note_features(t.noteevents, t.admissions)
     units = label_encode_frame(t.admissions, t.patients, t.icustays).select("hadm_id", "first_careunit")
-    frame = raw.join(units, "hadm_id", "left").join(notes, "hadm_id", "left")
+    flags = TO.note_flags(t.noteevents)
+    frame = raw.join(units, "hadm_id", "left").join(TO.note_counts(t.noteevents), "hadm_id", "left").join(flags, "hadm_id", "left")
+    return frame.fillna(0, flags.columns[1:])
+
+
+def feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted admission feature build (codes, clinical scores, fills, note features) saved for reuse."""
+    from clinrisk.functions.clinical import clinical_feature_columns
+    from clinrisk.models.feature_build import build_pipeline
+    from clinrisk.operators.text import FLAG_PREFIX
+    from clinrisk.plans.transform_jobs import ENCODED
+    frame = feature_build_input(Tables(spark, data_dir))
+    flags = [c for c in frame.columns if c.startswith(FLAG_PREFIX)]
     numeric = ["age", "heart_rate", "temperature", "respiratory_rate", "systolic_bp", "spo2", "wbc", "lactate",
                "creatinine"]
-    derived = list(clinical_feature_columns(raw.columns))
-    flags = [c for c in notes.columns if c.startswith(TO.FLAG_PREFIX)]
+    derived = list(clinical_feature_columns([c for c in frame.columns if c not in (*flags, "first_careunit", "note_counts")]))
     model = build_pipeline(numeric, ENCODED, derived, flags).fit(frame)
     model.write().overwrite().save(workspace(spark, data_dir, "models", "feature_build"))
     return model.transform(frame).select("hadm_id", "features")
@@ -297,7 +306,6 @@ def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     from clinrisk.operators import transforms as TR
     from clinrisk.operators.resample import smote as oversample
     from clinrisk.plans.transform_jobs import ENCODED, label_encode_frame
-    from clinrisk.sources.tables import Tables
     started = _time.time()
     t = Tables(spark, data_dir)
     lab = C.label_admissions_extended(t.admissions, t.diagnoses_icd, t.patients).select("hadm_id", "has_sepsis")

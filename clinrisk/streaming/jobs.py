@@ -56,15 +56,17 @@ def trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     late, it drops none.
     """
     out = workspace(spark, data_dir, "stream", "trend_alerts")
-    src = (stream_table(spark, data_dir, "predictions").select("patient_id", "id", "prediction_timestamp", F.col("risk_probability").cast("double"))
-           .withColumn("event_time", F.col("prediction_timestamp").cast("timestamp")).withWatermark("event_time", "1 hour"))
-    changes = src.groupBy("patient_id").transformWithStateInPandas(RisingRisk(), CHANGES, "Update", "None")
+    start = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+    src = (stream_table(spark, data_dir, "predictions").withColumn("event_time", F.col("prediction_timestamp").cast("timestamp")).withWatermark("event_time", "1 hour")
+           .select("patient_id", "id", F.expr(f"timestampdiff(MICROSECOND, {start}, prediction_timestamp)").alias("at"), F.col("risk_probability").cast("double"), "event_time"))
+    changes = src.groupBy("patient_id").transformWithState(RisingRisk(), CHANGES, "Update", "None")
     with state_by_key(spark):
         run_available(changes, out + "/checkpoint", lambda batch, batch_id: add_version(batch, out + "/changes", batch_id))
     stored = versions(spark, out + "/changes")
     if stored is None:
         return spark.createDataFrame([], TREND_SCHEMA)
-    current = newest(stored, ["id"]).filter("rising").withColumn("alert_type", F.lit("TREND_WORSENING"))
+    current = newest(stored, ["id"]).filter("rising").withColumns(
+        {"alert_type": F.lit("TREND_WORSENING"), "prediction_timestamp": F.expr(f"timestampadd(MICROSECOND, at, {start})")})
     return current.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TREND_SCHEMA])
 
 
@@ -103,8 +105,8 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
 
     The watermark is exact: a row is dropped only if a row read before it
     was more than ``late_limit`` later in event time. Counted rows are kept
-    by day and prediction id, so a copy counts once; a micro-batch reads only
-    the days it touches and recounts only their touched windows.
+    by month and prediction id, so a copy counts once; a micro-batch reads only
+    the months it touches and recounts only their touched windows.
     """
     out = workspace(spark, data_dir, "stream", "live_risk_counts")
     counted, counts, latest = out + "/counted", out + "/counts", out + "/watermark"
@@ -120,15 +122,15 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
                                  f"INTERVAL {int(late_limit.total_seconds())} SECONDS")))
         new = kept.dropDuplicates(["id"]).select(
             "id", "patient_id", F.date_trunc("hour", "prediction_timestamp").cast("timestamp_ntz").alias("window_start"),
-            risk_level("risk_probability").alias("level"), F.to_date("prediction_timestamp").alias("day"))
+            risk_level("risk_probability").alias("level"), F.date_format("prediction_timestamp", "yyyy-MM").alias("month"))
         before = versions(spark, counted, before=batch_id)
-        if before is not None:  # copies of a prediction share its time, hence its day
-            days = [r["day"] for r in new.select("day").distinct().collect()]
-            before = before.filter(F.col("day").isin(days)).select(*new.columns).dropDuplicates(["id"])
-            new = new.join(before, ["day", "id"], "left_anti").select(*new.columns)
-        rows = new = add_version(new.repartitionByRange("day", "id"), counted, batch_id, ["day"])
+        if before is not None:  # copies of a prediction share its time, hence its month
+            months = [r["month"] for r in new.select("month").distinct().collect()]
+            before = before.filter(F.col("month").isin(months)).select(*new.columns).dropDuplicates(["id"])
+            new = new.join(before, "id", "left_anti").select(*new.columns)
+        rows = new = add_version(new.repartitionByRange("month", "id"), counted, batch_id, ["month"])
         if before is not None:
-            rows = new.unionByName(before.join(new, ["day", "window_start"], "left_semi").select(*new.columns))
+            rows = new.unionByName(before.join(new, "window_start", "left_semi").select(*new.columns))
         fresh = (rows.groupBy("window_start", "level")
                  .agg(F.count(F.lit(1)).alias("predictions"), F.count_distinct("patient_id").alias("patients"))
                  .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))

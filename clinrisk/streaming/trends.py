@@ -5,11 +5,11 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-CHANGES = ("patient_id long, id long, prediction_timestamp timestamp_ntz, risk_probability double, "
-           "previous_probability double, first_probability double, rising boolean")
+CHANGES = ("patient_id long, id long, at long, risk_probability double, previous_probability double, first_probability double, "
+           "rising boolean")
 _DAY = 86_400_000_000  # microseconds
 
 #: (time in microseconds, id, probability)
@@ -21,14 +21,13 @@ class History:
 
     def __init__(self, days, predictions):
         self._days, self._predictions = days, predictions
-        self.days: list[int] = list(days.get()[0]) if days.exists() else []
+        self.days: list[int] = list((days.get() or ([],))[0])
         self._read: dict[int, list[Prediction]] = {}
         self._changed: set[int] = set()
 
     def of(self, day: int) -> list[Prediction]:
         if day not in self._read:
-            known = self._predictions.getValue((day,)) if self._predictions.containsKey((day,)) else ([], [], [])
-            self._read[day] = list(zip(*known, strict=True))
+            self._read[day] = list(zip(*(self._predictions.getValue((day,)) or ([], [], [])), strict=True)) if day in self.days else []
         return self._read[day]
 
     def add(self, new: Prediction) -> bool:
@@ -71,24 +70,14 @@ class RisingRisk(StatefulProcessor):
         self._days = handle.getValueState("days", "days array<long>")
         self._predictions = handle.getMapState("predictions", "day long", "times array<long>, ids array<long>, probabilities array<double>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         history = History(self._days, self._predictions)
-        new: list[Prediction] = []
-        for frame in rows:
-            times = frame["prediction_timestamp"].astype("datetime64[us]").astype("int64")
-            found = zip(times.tolist(), frame["id"].tolist(), frame["risk_probability"].tolist(), strict=True)
-            new += [one for one in found if history.add(one)]
+        new = [one for row in rows if history.add(one := (row["at"], row["id"], row["risk_probability"]))]
         history.save()
-        touched = {one for own in new for one in (own, *history.around(own)[1])}
-        changes = []
-        for one in sorted(touched):
-            (first, previous) = ([None, None] + [p for _, _, p in history.around(one)[0]])[-2:]
-            rising = first is not None and one[2] > previous > first
-            changes.append((key[0], one[1], one[0], one[2], previous, first, rising))
-        columns = [part.split()[0] for part in CHANGES.split(", ")]
-        out = pd.DataFrame(changes, columns=columns)
-        yield out.assign(prediction_timestamp=pd.to_datetime(out["prediction_timestamp"], unit="us"),
-                         previous_probability=out["previous_probability"].astype("float64"), first_probability=out["first_probability"].astype("float64"))
+        for one in sorted({one for own in new for one in (own, *history.around(own)[1])}):
+            first, previous = ([None, None] + [p for _, _, p in history.around(one)[0]])[-2:]
+            yield Row(patient_id=key[0], id=one[1], at=one[0], risk_probability=one[2], previous_probability=previous, first_probability=first,
+                      rising=first is not None and one[2] > previous > first)
 
     def close(self) -> None:
         pass

@@ -68,7 +68,7 @@ def test_saved_feature_build_repeats_its_codes(spark, sf01, workspace_dir):
     both = built.select("hadm_id", *[F.col("features")[c].cast("int").alias(c) for c in names])
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, codes.select("hadm_id", *names).collect()))
     assert built.filter(F.exists(F.map_values("features"), lambda v: v.isNull())).isEmpty()
-    assert len(PipelineModel.load(workspace(spark, sf01, "models", "feature_build")).stages) == 4
+    assert len(PipelineModel.load(workspace(spark, sf01, "models", "feature_build")).stages) == 5
 
 
 def test_sparse_columns_go_and_the_rest_is_filled(spark, sf01, workspace_dir):
