@@ -1,16 +1,4 @@
-"""Minority oversampling (SMOTE, Chawla et al. 2002) with exact nearest neighbours, without all pairs.
-
-Exact k-nearest neighbours among minority rows are found with slab pruning:
-
-1. rows are projected on their first principal component (Spark ML ``PCA``)
-   and cut into slabs of equal row counts with a distributed position index;
-2. inside each slab, neighbours are found by brute force (a slab is small);
-3. a row's k-th neighbour distance r in its own slab bounds its true k-th
-   neighbour distance, and a projection never exceeds a distance, so only
-   slabs whose projection range meets [p - r, p + r] can hold a closer
-   neighbour; the row is sent as a query to just those slabs;
-4. per row, the candidates from all visited slabs are merged and the k
-   nearest kept (ties by id).
+"""Minority oversampling (SMOTE, Chawla et al. 2002) between exact nearest neighbours.
 
 Synthetic rows are x + u (y - x) for a neighbour y, with the neighbour choice
 and u drawn from key hashes, so the output is reproducible.
@@ -19,107 +7,15 @@ and u drawn from key hashes, so the output is reproducible.
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinrisk import config
 from clinrisk.functions.clinical import key_uniform
+from clinrisk.operators.neighbours import exact_neighbours
 from clinrisk.operators.transforms import global_index
 
-# Functions of this module run inside tasks; ship them by value so executors need only numpy and pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NEIGHBOUR_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("nn_ids", T.ArrayType(T.LongType())),
-    T.StructField("nn_dist", T.ArrayType(T.DoubleType())), T.StructField("lo", T.IntegerType()),
-    T.StructField("hi", T.IntegerType()), T.StructField("slab", T.IntegerType())])
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("nn_ids", T.ArrayType(T.LongType())),
-    T.StructField("nn_dist", T.ArrayType(T.DoubleType()))])
-
-
-def _nearest(dist: np.ndarray, ids: np.ndarray, k: int) -> tuple[list, list]:
-    """Per row of ``dist`` (queries x candidates), the k smallest (distance, id) pairs."""
-    out_ids, out_d = [], []
-    for row in dist:
-        order = np.lexsort((ids, row))[:k]
-        keep = [i for i in order if np.isfinite(row[i])]
-        out_ids.append(ids[keep].tolist())
-        out_d.append(row[keep].tolist())
-    return out_ids, out_d
-
-
-def _pairwise(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Distances, one feature after another: exact for large values too, and with no array larger than the result."""
-    total = np.zeros((len(a), len(b)))
-    for i in range(a.shape[1]):
-        total += np.subtract.outer(a[:, i], b[:, i]) ** 2
-    return np.sqrt(total)
-
-
-def exact_neighbours(rows: DataFrame, id_col: str, vec_col: str, k: int = 5, slab_rows: int = 512) -> DataFrame:
-    """(id, nn_ids, nn_dist): the ``k`` nearest other rows by Euclidean distance, exactly."""
-    n = rows.count()
-    if n == 0:
-        return rows.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
-    slab_rows = max(slab_rows, math.ceil(n / 10000))
-    vecs = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("x"))
-    pc = PCA(k=1, inputCol="v", outputCol="p").fit(vecs.select(array_to_vector("x").alias("v"))).pc.toArray()[:, 0]
-    direction = F.array(*[F.lit(float(c)) for c in pc])
-    proj = F.aggregate(F.zip_with("x", direction, lambda a, b: a * b), F.lit(0.0), lambda s, t: s + t)
-    indexed = global_index(vecs.withColumn("proj", proj), ["proj", "id"], "_pos")
-    slabbed = indexed.withColumn("slab", (F.col("_pos") / slab_rows).cast("int")).drop("_pos")
-    bounds = sorted((r["slab"], r["lo"], r["hi"]) for r in slabbed.groupBy("slab")
-                    .agg(F.min("proj").alias("lo"), F.max("proj").alias("hi")).collect())
-    lows = np.array([b[1] for b in bounds])
-    highs = np.array([b[2] for b in bounds])
-
-    def within(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.vstack(pdf["x"].to_numpy()).astype(float)
-        ids = pdf["id"].to_numpy().astype(np.int64)
-        d = _pairwise(X, X)
-        np.fill_diagonal(d, np.inf)
-        nn_ids, nn_d = _nearest(d, ids, k)
-        p = pdf["proj"].to_numpy()
-        r = np.array([dd[-1] if len(dd) == k else np.inf for dd in nn_d])
-        lo = np.searchsorted(highs, p - r, side="left")
-        hi = np.searchsorted(lows, p + r, side="right") - 1
-        return pd.DataFrame({"id": ids, "nn_ids": nn_ids, "nn_dist": nn_d, "lo": lo.astype("int32"),
-                             "hi": hi.astype("int32"), "slab": pdf["slab"].to_numpy().astype("int32")})
-
-    own = slabbed.groupBy("slab").applyInPandas(within, NEIGHBOUR_SCHEMA)
-    queries = (own.join(slabbed.select("id", "x"), "id")
-               .select("id", "x", "slab", F.explode(F.sequence("lo", "hi")).alias("target"))
-               .filter(F.col("target") != F.col("slab")))
-    members = slabbed.select("id", "x", F.col("slab").alias("target"))
-
-    def across(key, q: pd.DataFrame, m: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(m) == 0:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"), "nn_ids": pd.Series([], dtype=object),
-                                 "nn_dist": pd.Series([], dtype=object)})
-        Q = np.vstack(q["x"].to_numpy()).astype(float)
-        Mx = np.vstack(m["x"].to_numpy()).astype(float)
-        nn_ids, nn_d = _nearest(_pairwise(Q, Mx), m["id"].to_numpy().astype(np.int64), k)
-        return pd.DataFrame({"id": q["id"].to_numpy().astype(np.int64), "nn_ids": nn_ids, "nn_dist": nn_d})
-
-    cross = (queries.groupBy("target").cogroup(members.groupBy("target"))
-             .applyInPandas(across, CANDIDATE_SCHEMA))
-    cands = own.select("id", "nn_ids", "nn_dist").unionByName(cross)
-    pairs = cands.select("id", F.explode(F.arrays_zip("nn_dist", "nn_ids")).alias("c"))
-    best = (pairs.groupBy("id").agg(F.array_sort(F.collect_set(F.struct(F.col("c.nn_dist").alias("d"),
-                                                                         F.col("c.nn_ids").alias("n")))).alias("_c"))
-            .select("id", F.slice("_c", 1, k).alias("_c")))
-    return best.select("id", F.transform("_c", lambda s: s["n"]).alias("nn_ids"),
-                       F.transform("_c", lambda s: s["d"]).alias("nn_dist"))
-
 
 def smote(train: DataFrame, label: str, id_col: str = "hadm_id", vec_col: str = "features", k: int = 5,
           ratio: float = 0.5, seed: int = config.SEED) -> DataFrame:

@@ -131,7 +131,7 @@ def test_exact_neighbours_match_brute_force(spark, workspace_dir):
     rng = np.random.default_rng(11)
     pts = rng.normal(size=(300, 4))
     df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(pts)], "id long, x array<double>")
-    got = {r["id"]: r["nn_ids"] for r in RS.exact_neighbours(df, "id", "x", k=5, slab_rows=32).collect()}
+    got = {r["id"]: r["nn_ids"] for r in RS.exact_neighbours(df, "id", "x", k=5, cell_rows=32).collect()}
     d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
     np.fill_diagonal(d, np.inf)
     for i in range(len(pts)):
