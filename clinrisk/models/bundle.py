@@ -16,10 +16,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clinrisk.operators.transforms import MedianImputer, SortedCodes
 from clinrisk.session import workspace
+from clinrisk.sources.sinks import path_exists
 
 # Model features of the admission training table, in bundle order.
 FEATURES = ("gender", "age", "ethnicity", "admission_type", "heart_rate", "temperature", "respiratory_rate",
@@ -97,6 +97,10 @@ def save_bundle(spark: SparkSession, data_dir: str, b: Bundle) -> None:
                                         dict(b.meta))
 
 
+def bundle_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return path_exists(spark, model_dir(spark, data_dir, name) + "/meta")
+
+
 def load_bundle(spark: SparkSession, data_dir: str, name: str) -> Bundle:
     path = model_dir(spark, data_dir, name)
     key = _key(spark, path)
@@ -125,10 +129,9 @@ def read_selected(spark: SparkSession, data_dir: str) -> str | None:
     path = selected_path(spark, data_dir)
     key = _key(spark, path)
     if key not in _SELECTED:
-        try:
-            row = spark.read.json(path).first()
-        except AnalysisException:
+        if not path_exists(spark, path):
             return None
+        row = spark.read.json(path).first()
         if not row:
             return None
         _SELECTED[key] = row["name"]

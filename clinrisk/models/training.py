@@ -9,10 +9,12 @@ test predictions. Only metrics and model parameters reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 from collections import OrderedDict
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -119,13 +121,20 @@ def vector_means(df: DataFrame, n: int) -> list[float]:
     return [float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(n)]
 
 
-def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
-                     settings: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
-    """Fit the four learners on the training split, evaluate on the test split, save every model,
-    keep the best by test ``metric`` (earliest learner on ties), log the run and write reports.
+@dataclass
+class Prepared:
+    """Training rows ready for a learner (persisted; hadm_id, features, label, weight), test rows, and what was fitted."""
 
-    ``settings`` gives learner parameters by learner name, such as {"random_forest": {"numTrees": 300}}."""
-    started = time.time()
+    prep: PipelineModel
+    rows: DataFrame
+    test: DataFrame
+    n_train: int
+    total_weight: float
+    means: list[float]
+
+
+def prepare(spark: SparkSession, data_dir: str) -> Prepared:
+    """The split and prepared admission table. Rows have a fixed order, so the same data and seed give the same models."""
     split = split_table(spark, data_dir)
     train = TR.class_weights(split.filter(F.col("split") == "train"), BN.LABEL)
     test = split.filter(F.col("split") == "test")
@@ -133,18 +142,31 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
     sizes = train.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
     train_x = (prep.transform(train).withColumn("label", F.col(BN.LABEL).cast("double"))
                .select("hadm_id", "features", "label", "weight")
-               .repartition(training_partitions(spark, int(sizes["n"])))
+               .repartition(training_partitions(spark, int(sizes["n"])), "hadm_id").sortWithinPartitions("hadm_id")
                .persist(StorageLevel.MEMORY_AND_DISK))
-    n_test = test.count()
-    means = vector_means(train_x, len(BN.FEATURES))
-    fitted_all = fit_learners(train_x, LEARNER_ORDER, float(sizes["w"]), settings)
+    return Prepared(prep, train_x, test, int(sizes["n"]), float(sizes["w"]), vector_means(train_x, len(BN.FEATURES)))
+
+
+def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
+                     settings: Mapping[str, Mapping[str, object]] | None = None, select: bool = True) -> DataFrame:
+    """Fit the four learners on the training split, evaluate on the test split, save every model,
+    keep the best by test ``metric`` (earliest learner on ties), log the run and write reports.
+
+    ``settings`` gives learner parameters by learner name, such as {"random_forest": {"numTrees": 300}}. Models with own
+    settings are saved under names of their own and don't replace the usual ones. Without ``select``, the model that scores
+    admissions stays as it is."""
+    started = time.time()
+    ready = prepare(spark, data_dir)
+    test, n_test = ready.test, ready.test.count()
+    fitted_all = fit_learners(ready.rows, LEARNER_ORDER, ready.total_weight, settings)
+    own = "_" + hashlib.sha1(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:8] if settings else ""
     bundles: OrderedDict[str, BN.Bundle] = OrderedDict(
-        (name, BN.Bundle(name, PipelineModel(stages=list(prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
-                         means)) for name in LEARNER_ORDER)
+        (name, BN.Bundle(name + own, PipelineModel(stages=list(ready.prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
+                         ready.means)) for name in LEARNER_ORDER)
     save_bundles(spark, data_dir, list(bundles.values()))
     preds = [score_frame(b, test, ("hadm_id", BN.LABEL)).withColumn("model", F.lit(name))
              for name, b in bundles.items()]
-    train_x.unpersist()
+    ready.rows.unpersist()
     allp = preds[0]
     for p in preds[1:]:
         allp = allp.unionByName(p)
@@ -152,12 +174,13 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
                            (F.col("prediction") == 1).alias("predicted"))
     rows = {r["model"]: r for r in E.binary_metrics(labelled, ["model"]).collect()}
     best = max(LEARNER_ORDER, key=lambda m: (rows[m][metric] or 0.0, -LEARNER_ORDER.index(m)))
-    BN.write_selected(spark, data_dir, best)
+    if select:
+        BN.write_selected(spark, data_dir, best + own)
     metrics = [(m, rows[m]["accuracy"], rows[m]["precision"], rows[m]["recall"], rows[m]["f1"],
                 rows[m]["roc_auc"], m == best) for m in LEARNER_ORDER]
     out = spark.createDataFrame(metrics, METRICS_SCHEMA)
     duration = time.time() - started
-    _log_run(spark, data_dir, bundles[best], rows[best], int(sizes["n"]), n_test, duration)
+    _log_run(spark, data_dir, bundles[best], rows[best], ready.n_train, n_test, duration)
     sinks.write_csv(feature_importance(spark, bundles[best]),
                     workspace(spark, data_dir, "reports", "feature_importance_csv"))
     report = E.evaluation_report(labelled.filter(F.col("model") == best), ["model"])
@@ -202,7 +225,9 @@ def selected_bundle(spark: SparkSession, data_dir: str) -> BN.Bundle:
 
 
 def named_bundle(spark: SparkSession, data_dir: str, name: str) -> BN.Bundle:
-    ensure_trained(spark, data_dir)
+    """The bundle of a learner with its usual settings, trained first if there is none."""
+    if not BN.bundle_exists(spark, data_dir, name):
+        train_and_select(spark, data_dir, select=BN.read_selected(spark, data_dir) is None)
     return BN.load_bundle(spark, data_dir, name)
 
 

@@ -6,13 +6,14 @@ folder for ``data_dir``, training it first when none has been saved.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinrisk.functions import clinical as K
 from clinrisk.models import bundle as BN
+from clinrisk.models import comparison as CMP
 from clinrisk.models import explain as X
 from clinrisk.models import training as TRN
 from clinrisk.session import workspace
@@ -242,6 +243,11 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def compare_learner_settings(spark: SparkSession, data_dir: str, settings: Sequence[CMP.Setting] = CMP.DEFAULT_SETTINGS) -> DataFrame:
+    """Test metrics of the sepsis classifiers with each of the given settings; the best one's bundle is saved."""
+    return CMP.compare_settings(spark, data_dir, settings)
+
+
 def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training admissions plus synthetic minority rows between exact nearest minority neighbours.
 
