@@ -101,7 +101,9 @@ def admission_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The admission training table with a reproducible stratified 'train' / 'test' split column."""
-    return TR.stratified_split(admission_table(spark, data_dir), BN.LABEL, "hadm_id", 0.25, config.SEED)
+    TR.ensure_checkpoint_dir(spark)
+    # The table is read several times in training, and built from raw events only once.
+    return TR.stratified_split(admission_table(spark, data_dir).checkpoint(), BN.LABEL, "hadm_id", 0.25, config.SEED)
 
 
 def positive_probability(df: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +11,26 @@ from pyspark.sql import types as T
 from clinrisk.operators import measurements as M
 from clinrisk.operators.transforms import exact_medians
 
-VIOLATION_COLUMNS = ("check", "table_name", "column_name", "key_value", "violations")
 
+def violations(df: DataFrame, table: str, unique: Sequence[str] = (), required: Sequence[str] = (),
+               references: Mapping[str, tuple[DataFrame, str]] | None = None) -> DataFrame:
+    """All violations of one table, from one scan and one aggregation over tagged keys.
 
-def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
-    """One row per key value occurring more than once, with its number of occurrences."""
-    return (df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("violations"))
-            .filter(F.col("violations") > 1)
-            .select(F.lit("primary_key").alias("check"), F.lit(table).alias("table_name"),
-                    F.lit(key).alias("column_name"), F.col(key).cast("long").alias("key_value"), "violations"))
-
-
-def null_values(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row with the NULL count of ``column`` if there are any."""
-    return (df.agg(F.count_if(F.col(column).isNull()).alias("violations")).filter(F.col("violations") > 0)
-            .select(F.lit("not_null").alias("check"), F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"), F.lit(None).cast("long").alias("key_value"), "violations"))
-
-
-def missing_references(child: DataFrame, table: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """One row per distinct non-NULL ``column`` value without a parent row, with its count."""
-    keys = parent.select(F.col(parent_key).alias(column)).distinct()
-    return (child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("violations"))
-            .join(keys, column, "left_anti")
-            .select(F.lit("foreign_key").alias("check"), F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"), F.col(column).cast("long").alias("key_value"), "violations"))
+    ``unique`` columns must not repeat a value, ``required`` ones must not be NULL, and each value of a ``references`` column
+    must occur in the (parent, column) it names. One row per offending value, or per column for NULLs, with its rows.
+    """
+    references = references or {}
+    tag = lambda check, column, key: F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"), key.cast("long").alias("key_value"))
+    keys = [F.when(F.col(c).isNotNull(), tag("primary_key", c, F.col(c))) for c in unique]
+    keys += [F.when(F.col(c).isNull(), tag("not_null", c, F.lit(None))) for c in required]
+    keys += [F.when(F.col(c).isNotNull(), tag("foreign_key", c, F.col(c))) for c in references]
+    counted = df.select(F.inline(F.array_compact(F.array(*keys)))).groupBy("check", "column_name", "key_value").agg(F.count("*").alias("violations"))
+    counted = counted.filter((F.col("check") != "primary_key") | (F.col("violations") > 1))
+    if references:
+        known = [parent.select(F.lit("foreign_key").alias("check"), F.lit(c).alias("column_name"), F.col(key).cast("long").alias("key_value"))
+                 for c, (parent, key) in references.items()]
+        counted = counted.join(union_all(known), ["check", "column_name", "key_value"], "left_anti")
+    return counted.select("check", F.lit(table).alias("table_name"), "column_name", "key_value", "violations")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -271,27 +271,53 @@ def half_up(x: float) -> int:
     return int(math.floor(x + 0.5))
 
 
+def at_ranks(rows: DataFrame, group: str, value: str, key: str, share: float, ranks: Callable[[int], Sequence[int]]) -> dict:
+    """Per group, the (value, key) at certain ranks, exactly, in the order of value and key.
+
+    ``ranks`` gives 0-based ranks near ``share`` of a group's size, which it gets. A sketch of each group brackets the values
+    in question, and only the rows between are sorted; should the bracket miss a rank, it is widened. Rows without a value
+    don't count.
+    """
+    rows = rows.select(F.col(group).alias("_group"), F.col(value).alias("_value"), F.col(key).alias("_key")).filter("_value IS NOT NULL")
+    width = 2e-4
+    while True:
+        edges = F.percentile_approx("_value", [max(share - width, 0.0), min(share + width, 1.0)], 10_000)
+        brackets = {r["_group"]: r for r in rows.groupBy("_group").agg(F.count("*").alias("n"), edges.alias("edges")).collect()}
+        if not brackets:
+            return {}
+        edge = lambda i: F.coalesce(*[F.when(F.col("_group").eqNullSafe(F.lit(g)), F.lit(r["edges"][i])) for g, r in brackets.items()])
+        within = F.col("_value").between(edge(0), edge(1))
+        counts = {r["_group"]: r for r in rows.groupBy("_group").agg(F.count_if(F.col("_value") < edge(0)).alias("below"), F.count_if(within).alias("within")).collect()}
+        wanted = {g: [rank - counts[g]["below"] for rank in ranks(r["n"])] for g, r in brackets.items()}
+        if all(0 <= rank < counts[g]["within"] for g, own in wanted.items() for rank in own):
+            break
+        width *= 10
+    places, start = {}, 0
+    for g in sorted(counts, key=lambda g: (g is not None, g)):  # as Spark sorts
+        places |= {start + rank: g for rank in wanted[g]}
+        start += counts[g]["within"]
+    found: dict = {g: [] for g in brackets}
+    picked = global_index(rows.filter(within), ["_group", "_value", "_key"], "_at").filter(F.col("_at").isin(list(places)))
+    for r in sorted(picked.collect(), key=lambda r: r["_at"]):
+        found[places[r["_at"]]].append((r["_value"], r["_key"]))
+    return found
+
+
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.25,
                      seed: int = config.SEED) -> DataFrame:
     """Adds ``split``: per class, the round(test_share x size) rows with the smallest key hash are 'test'.
 
-    The key hash is ``key_uniform(key, seed)``, ties broken by the key; the cut
-    per class is found with a distributed position index, not a per-class sort
-    in one task.
+    The key hash is ``key_uniform(key, seed)``, ties broken by the key. Only labels and keys are read to find the last test
+    row of each class.
     """
-    withu = df.withColumn("_u", key_uniform(key, seed))
-    sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    idx = global_index(withu, [label, "_u", key], "_pos")
-    start, acc = {}, 0
-    for c in sorted(sizes, key=lambda v: (v is None, v)):
-        start[c] = acc
-        acc += sizes[c]
-    cut = {c: half_up(test_share * n) for c, n in sizes.items()}
-    smap = F.create_map(*[x for c in start for x in (F.lit(c), F.lit(start[c]))])
-    cmap = F.create_map(*[x for c in cut for x in (F.lit(c), F.lit(cut[c]))])
-    pos_in_class = F.col("_pos") - F.element_at(smap, F.col(label))
-    return (idx.withColumn("split", F.when(pos_in_class < F.element_at(cmap, F.col(label)), "test").otherwise("train"))
-            .drop("_pos", "_u"))
+    u = key_uniform(key, seed)
+    last = at_ranks(df.select(label, key, u.alias("_u")), label, "_u", key, test_share,
+                    lambda n: [half_up(test_share * n) - 1] if half_up(test_share * n) else [])
+    is_test = F.lit(False)
+    for group, found in last.items():
+        for cut, last_key in found:
+            is_test |= F.col(label).eqNullSafe(F.lit(group)) & ((u < cut) | ((u == cut) & (F.col(key) <= last_key)))
+    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def class_weights(df: DataFrame, label: str, name: str = "weight") -> DataFrame:
@@ -307,12 +333,11 @@ def exact_percentile(df: DataFrame, value: str, q: float, tiebreak: str) -> floa
 
     Only the count and the two bracketing values reach the driver.
     """
-    vals = df.select(value, tiebreak).filter(F.col(value).isNotNull())
-    n = vals.count()
-    if n == 0:
+    middle = lambda n: q * (n - 1)
+    rows = df.select(value, tiebreak, F.lit(0).alias("_all"))
+    found = at_ranks(rows, "_all", value, tiebreak, q, lambda n: sorted({math.floor(middle(n)), math.ceil(middle(n))})).get(0)
+    if not found:
         return None
-    pos = q * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    idx = global_index(vals, [value, tiebreak], "_pos")
-    got = {r["_pos"]: r[value] for r in idx.filter(F.col("_pos").isin([lo, hi])).select("_pos", value).collect()}
-    return float(got[lo] + (pos - lo) * (got[hi] - got[lo]))
+    position = middle(df.filter(F.col(value).isNotNull()).count())
+    low, high = found[0][0], found[-1][0]
+    return float(low + (position - math.floor(position)) * (high - low))

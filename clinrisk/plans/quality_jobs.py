@@ -11,29 +11,18 @@ from clinrisk.sources.tables import Tables
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, uniqueness, not-null and reference violations across the hospital and application tables."""
     t = Tables(spark, data_dir)
-    checks = [
-        Q.duplicate_keys(t.patients, "patients", "subject_id"),
-        Q.duplicate_keys(t.admissions, "admissions", "hadm_id"),
-        Q.duplicate_keys(t.icustays, "icustays", "icustay_id"),
-        Q.duplicate_keys(t.chartevents, "chartevents", "row_id"),
-        Q.duplicate_keys(t.labevents, "labevents", "row_id"),
-        Q.duplicate_keys(t.noteevents, "noteevents", "row_id"),
-        Q.duplicate_keys(t.predictions, "predictions", "id"),
-        Q.duplicate_keys(t.alert_log, "alert_log", "log_id"),
-        Q.null_values(t.admissions, "admissions", "admittime"),
-        Q.null_values(t.chartevents, "chartevents", "charttime"),
-        Q.null_values(t.predictions, "predictions", "risk_probability"),
-        Q.missing_references(t.admissions, "admissions", "subject_id", t.patients, "subject_id"),
-        Q.missing_references(t.icustays, "icustays", "hadm_id", t.admissions, "hadm_id"),
-        Q.missing_references(t.diagnoses_icd, "diagnoses_icd", "hadm_id", t.admissions, "hadm_id"),
-        Q.missing_references(t.noteevents, "noteevents", "hadm_id", t.admissions, "hadm_id"),
-        Q.missing_references(t.labevents, "labevents", "hadm_id", t.admissions, "hadm_id"),
-        Q.missing_references(t.chartevents, "chartevents", "hadm_id", t.admissions, "hadm_id"),
-        Q.missing_references(t.chartevents, "chartevents", "itemid", t.d_items, "itemid"),
-        Q.missing_references(t.labevents, "labevents", "itemid", t.d_labitems, "itemid"),
-        Q.missing_references(t.predictions, "predictions", "patient_id", t.patients, "subject_id"),
-    ]
-    return Q.union_all(checks)
+    patients, admissions = (t.patients, "subject_id"), (t.admissions, "hadm_id")
+    return Q.union_all([
+        Q.violations(t.patients, "patients", ["subject_id"]),
+        Q.violations(t.admissions, "admissions", ["hadm_id"], ["admittime"], {"subject_id": patients}),
+        Q.violations(t.icustays, "icustays", ["icustay_id"], references={"hadm_id": admissions}),
+        Q.violations(t.diagnoses_icd, "diagnoses_icd", references={"hadm_id": admissions}),
+        Q.violations(t.noteevents, "noteevents", ["row_id"], references={"hadm_id": admissions}),
+        Q.violations(t.chartevents, "chartevents", ["row_id"], ["charttime"], {"hadm_id": admissions, "itemid": (t.d_items, "itemid")}),
+        Q.violations(t.labevents, "labevents", ["row_id"], references={"hadm_id": admissions, "itemid": (t.d_labitems, "itemid")}),
+        Q.violations(t.predictions, "predictions", ["id"], ["risk_probability"], {"patient_id": patients}),
+        Q.violations(t.alert_log, "alert_log", ["log_id"]),
+    ])
 
 
 def approx_vital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
