@@ -1,8 +1,8 @@
-"""Similarity join of documents on sets of word n-grams, by a MinHash LSH forest and exact verification.
+"""Similarity join of documents on sets of word n-grams, by MinHash prefixes and exact verification.
 
-Every tree of the forest orders the documents by a sequence of minimum hashes. Documents that share a prefix are
-candidates. The prefix starts at its full length and is shortened until pairs at the threshold are found with the wanted
-recall. Candidates are gathered in components, and within these all pairs are verified on the full n-gram sets.
+Each document has a sequence of minimum hashes in every one of several trees. Documents that share a tree's prefix are
+candidates. All documents use the same prefix length, the longest that finds pairs at the threshold with the wanted recall.
+Candidates are gathered in components, and within these all pairs are verified on the full n-gram sets.
 """
 
 from __future__ import annotations
@@ -125,7 +125,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, words: int
 
     prefixes = nodes.select("node", F.explode("prefixes").alias("prefix"))
     shared = prefixes.groupBy("prefix").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b <> last")
-    candidates = components(prefixes.join(shared, "prefix").select(F.col("node").alias("a"), "b"))
+    # The first nodes that a node meets in its trees are joined to the least of them, so that each node brings one edge, not one a tree.
+    met = prefixes.join(shared, "prefix").groupBy("node").agg(F.min("b").alias("b"), F.collect_set("b").alias("others"))
+    candidates = components(met.select(F.explode(F.array_union(F.array("node"), "others")).alias("a"), "b"))
 
     sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = candidates.join(sizes, "component").join(nodes.select("node", "first.doc_id", "first.text_id"), "node").dropDuplicates(["node"])
