@@ -149,6 +149,11 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     return Prepared(prep, train_x, test, int(sizes["n"]), float(sizes["w"]), vector_means(train_x, len(BN.FEATURES)))
 
 
+def bundle_name(learner: str, settings: Mapping[str, Mapping[str, object]] | None = None) -> str:
+    """Name under which a learner's model is saved: its own, with a digest of the run's settings if there are any."""
+    return f"{learner}_{hashlib.sha1(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:8]}" if settings else learner
+
+
 def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
                      settings: Mapping[str, Mapping[str, object]] | None = None, select: bool = True) -> DataFrame:
     """Fit the four learners on the training split, evaluate on the test split, save every model,
@@ -156,14 +161,13 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
 
     ``settings`` gives learner parameters by learner name, such as {"random_forest": {"numTrees": 300}}. Models with own
     settings are saved under names of their own and don't replace the usual ones. Without ``select``, the model that scores
-    admissions stays as it is."""
+    admissions, its log and its reports stay as they are."""
     started = time.time()
     ready = prepare(spark, data_dir)
     test, n_test = ready.test, ready.test.count()
     fitted_all = fit_learners(ready.rows, LEARNER_ORDER, ready.total_weight, settings)
-    own = "_" + hashlib.sha1(json.dumps(settings, sort_keys=True, default=str).encode()).hexdigest()[:8] if settings else ""
     bundles: OrderedDict[str, BN.Bundle] = OrderedDict(
-        (name, BN.Bundle(name + own, PipelineModel(stages=list(ready.prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
+        (name, BN.Bundle(bundle_name(name, settings), PipelineModel(stages=list(ready.prep.stages) + [fitted_all[name]]), list(BN.FEATURES),
                          ready.means)) for name in LEARNER_ORDER)
     save_bundles(spark, data_dir, list(bundles.values()))
     preds = [score_frame(b, test, ("hadm_id", BN.LABEL)).withColumn("model", F.lit(name))
@@ -176,13 +180,14 @@ def train_and_select(spark: SparkSession, data_dir: str, metric: str = "f1",
                            (F.col("prediction") == 1).alias("predicted"))
     rows = {r["model"]: r for r in E.binary_metrics(labelled, ["model"]).collect()}
     best = max(LEARNER_ORDER, key=lambda m: (rows[m][metric] or 0.0, -LEARNER_ORDER.index(m)))
-    if select:
-        BN.write_selected(spark, data_dir, best + own)
     metrics = [(m, rows[m]["accuracy"], rows[m]["precision"], rows[m]["recall"], rows[m]["f1"],
                 rows[m]["roc_auc"], m == best) for m in LEARNER_ORDER]
     out = spark.createDataFrame(metrics, METRICS_SCHEMA)
     duration = time.time() - started
-    _log_run(spark, data_dir, bundles[best], rows[best], ready.n_train, n_test, duration)
+    _log_run(spark, data_dir, bundles[best], rows[best], ready.n_train, n_test, duration, "model_logs" if select else "unselected_model_logs")
+    if not select:
+        return out
+    BN.write_selected(spark, data_dir, bundles[best].name)
     sinks.write_csv(feature_importance(spark, bundles[best]),
                     workspace(spark, data_dir, "reports", "feature_importance_csv"))
     report = E.evaluation_report(labelled.filter(F.col("model") == best), ["model"])
@@ -226,10 +231,11 @@ def selected_bundle(spark: SparkSession, data_dir: str) -> BN.Bundle:
     return BN.load_bundle(spark, data_dir, ensure_trained(spark, data_dir))
 
 
-def named_bundle(spark: SparkSession, data_dir: str, name: str) -> BN.Bundle:
-    """The bundle of a learner with its usual settings, trained first if there is none."""
+def named_bundle(spark: SparkSession, data_dir: str, learner: str, settings: Mapping[str, Mapping[str, object]] | None = None) -> BN.Bundle:
+    """The bundle of a learner from a run with its usual or the given settings, trained first if there is none."""
+    name = bundle_name(learner, settings)
     if not BN.bundle_exists(spark, data_dir, name):
-        train_and_select(spark, data_dir, select=BN.read_selected(spark, data_dir) is None)
+        train_and_select(spark, data_dir, settings=settings, select=BN.read_selected(spark, data_dir) is None)
     return BN.load_bundle(spark, data_dir, name)
 
 

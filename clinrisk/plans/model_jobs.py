@@ -59,32 +59,35 @@ FEATURE_GROUPS = {
 DEFAULT_NOTE_TEMPLATE = "Risk: {level} ({percent}). Main factors: {factors}. Advice: {advice}."
 
 
-def train_sepsis_model(spark: SparkSession, data_dir: str,
-                       settings: Mapping[str, Mapping[str, object]] | None = None) -> DataFrame:
+#: Learner parameters by learner name, such as {"random_forest": {"numTrees": 300}}.
+Settings = Mapping[str, Mapping[str, object]]
+
+
+def train_sepsis_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Fit the four classifiers, keep the best by test F1, save the bundle, log the run."""
     return TRN.train_and_select(spark, data_dir, settings=settings)
 
 
-def _learner_test_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    b = TRN.named_bundle(spark, data_dir, name)
+def _learner_test_scores(spark: SparkSession, data_dir: str, name: str, settings: Settings | None) -> DataFrame:
+    b = TRN.named_bundle(spark, data_dir, name, settings)
     test = TRN.split_table(spark, data_dir).filter(F.col("split") == "test")
     return TRN.score_frame(b, test, ("hadm_id", BN.LABEL)).select("hadm_id", BN.LABEL, "probability", "prediction")
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learner_test_scores(spark, data_dir, "random_forest")
+def random_forest(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _learner_test_scores(spark, data_dir, "random_forest", settings)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learner_test_scores(spark, data_dir, "gradient_boosting")
+def gradient_boosting(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _learner_test_scores(spark, data_dir, "gradient_boosting", settings)
 
 
-def subsampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learner_test_scores(spark, data_dir, "subsampled_boosting")
+def subsampled_boosting(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _learner_test_scores(spark, data_dir, "subsampled_boosting", settings)
 
 
-def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _learner_test_scores(spark, data_dir, "logistic_regression")
+def logistic_regression(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _learner_test_scores(spark, data_dir, "logistic_regression", settings)
 
 
 def score_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def effects(spark, sf01, trained):
 def test_reported_metrics_follow_from_the_saved_models(spark, sf01, trained):
     assert sorted(trained) == sorted(LEARNERS)
     for name, job in LEARNERS.items():
-        rows = job(spark, sf01).toPandas()
+        rows = job(spark, sf01, SETTINGS).toPandas()
         label, hit = rows[BN.LABEL] == 1, rows["prediction"] == 1
         assert trained[name]["accuracy"] == pytest.approx((label == hit).mean())
         assert trained[name]["recall"] == pytest.approx((label & hit).sum() / label.sum())
@@ -48,8 +48,8 @@ def test_best_model_is_selected_and_settings_hold(spark, sf01, trained):
     chosen = [r["model"] for r in trained.values() if r["selected"]]
     assert len(chosen) == 1
     assert trained[chosen[0]]["f1"] == max(r["f1"] for r in trained.values())
-    assert TRN.named_bundle(spark, sf01, "random_forest").classifier.getNumTrees == 20
-    assert len(TRN.named_bundle(spark, sf01, "gradient_boosting").classifier.treeWeights) == 5
+    assert TRN.named_bundle(spark, sf01, "random_forest", SETTINGS).classifier.getNumTrees == 20
+    assert len(TRN.named_bundle(spark, sf01, "gradient_boosting", SETTINGS).classifier.treeWeights) == 5
 
 
 def test_summary_agrees_with_importance(spark, sf01, trained):
