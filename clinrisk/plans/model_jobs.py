@@ -323,7 +323,8 @@ def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = TR.SortedCodes(ENCODED).fit(frame).transform(frame).select("hadm_id", *[f"{c}_encoded" for c in ENCODED])
     table = lab.join(feats, "hadm_id").join(codes, "hadm_id")
     table = table.withColumn("los_days", F.col("los_days").cast("double"))
-    split = TR.stratified_split(table, "has_sepsis", "hadm_id", 0.25, config.SEED)
+    TR.ensure_checkpoint_dir(spark)
+    split = TR.stratified_split(table.checkpoint(), "has_sepsis", "hadm_id", 0.25, config.SEED)  # read many times below
     train, test = split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
     feats_list = list(EXTENDED_FEATURES)
     prep = Pipeline(stages=[TR.MedianImputer(feats_list), TR.PopulationScaler(feats_list),
