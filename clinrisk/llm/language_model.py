@@ -1,16 +1,14 @@
 """Stupid-backoff scores of documents under an n-gram model of the whole corpus.
 
-Documents travel in small chunks. Each chunk counts its own n-grams and sends them to the count tables, which are
-partitioned by hash; these add up the corpus counts and answer with those that the chunk cannot know. Joined to the
-n-grams of the chunk's documents, the counts give one log score per word, summed per document.
+Documents are dealt to chunks of bounded size, and each chunk counts its n-grams. Summed by n-gram, these rows are the count
+tables, partitioned by hash. Joined back to the n-grams of the chunks, they give one log score per word, summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +16,8 @@ from pyspark.sql import functions as F
 from .rows import WordHashes, word_hashes
 
 BACKOFF = 0.4
-#: Documents with neighbouring ids that share a chunk, and documents whose n-grams fill one count table.
-CHUNK, TABLE = 512, 4000
-#: A table tells its keys apart by 40 bits. As tables grow in number and not in size, chance collisions stay as rare.
-_KEY_BYTES, _COUNT_BYTES, _TABLE_BITS = 5, 8, 24
+#: Words of the documents that share a chunk, on average. More of them repeat fewer n-grams, and need more memory.
+CHUNK_WORDS = 500_000
 #: What separates words: Unicode white space and the ASCII separators.
 _BLANKS = r"(?U)[\s\x1c-\x1f]+"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -41,88 +37,41 @@ def _ngrams(text: str | None, hashes: WordHashes) -> tuple[np.ndarray, np.ndarra
     return single, pair, _followed(pair[:-1], single[2:])
 
 
-def _packed(numbers: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of each number, all first bytes before all second ones: much alike, they compress well."""
-    return numbers.astype("<u8").view("uint8").reshape(-1, 8).T[:width].tobytes()
+def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(np.concatenate([*keys, np.zeros(0, "uint64")]), return_counts=True)
 
 
-def _unpacked(data: bytes, width: int) -> np.ndarray:
-    wide = np.zeros((len(data) // width, 8), "uint8")
-    wide[:, :width] = np.frombuffer(data, "uint8").reshape(width, -1).T
-    return wide.view("<u8").ravel()
-
+def _chunk_counts(docs: pa.Table) -> pa.Table:
+    """Every n-gram of one chunk with its count there."""
+    hashes = word_hashes()
+    keys, counts = _distinct([k for text in docs["text"].to_pylist() for k in _ngrams(text, hashes)])
+    return pa.table({"chunk": pa.repeat(docs["chunk"][0], len(keys)), "gram": keys.view("int64"), "n": counts})
 
-def _placed(keys: np.ndarray, tables: int) -> tuple[np.ndarray, np.ndarray]:
-    """Table of each key, and what tells it apart there."""
-    return (keys & np.uint64((1 << _TABLE_BITS) - 1)) % np.uint64(tables), keys >> np.uint64(_TABLE_BITS)
 
+def _document_sums(corpus_words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Sum the scores of each document of a chunk, given the corpus counts of the n-grams that the chunk shares with others."""
 
-def _chunk_counts(batches: Iterator[pa.RecordBatch], tables: int) -> Iterator[pa.RecordBatch]:
-    """The n-gram counts of each chunk, cut by count table."""
-    hashes = word_hashes()
-    for batch in batches:
-        chunks = batch.column("chunk").to_numpy(zero_copy_only=False)
-        for chunk in np.unique(chunks):
-            texts = batch.column("text").take(pa.array(np.nonzero(chunks == chunk)[0])).to_pylist()
-            table, key = _placed(np.concatenate([k for t in texts for k in _ngrams(t, hashes)]), tables)
-            order = np.lexsort((key, table))
-            table, key = table[order], key[order]
-            first = np.nonzero(np.concatenate([[len(key) > 0], (key[1:] != key[:-1]) | (table[1:] != table[:-1])]))[0]
-            counts = np.diff(np.append(first, len(key)))
-            table, key = table[first], key[first]
-            used, starts = np.unique(table, return_index=True)
-            edges = [*starts.tolist(), len(table)]
-            parts = list(zip(edges, edges[1:], strict=False))
-            yield pa.record_batch([pa.array(used.astype("int32")), pa.array([int(chunk)] * len(used), pa.int64()), pa.array([_packed(key[a:b], _KEY_BYTES) for a, b in parts], pa.binary()), pa.array([_packed(counts[a:b], _COUNT_BYTES) for a, b in parts], pa.binary())],
-                                  names=["table", "chunk", "keys", "counts"])
-
-
-def _answers(rows: pd.DataFrame) -> pd.DataFrame:
-    """Corpus counts of the n-grams that a chunk shares with others."""
-    keys, counts = [_unpacked(k, _KEY_BYTES) for k in rows["keys"]], [_unpacked(c, _COUNT_BYTES) for c in rows["counts"]]
-    known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(at, np.concatenate(counts), len(known))
-    out, start = [], 0
-    for chunk, own, count in zip(rows["chunk"], keys, counts, strict=True):
-        total = totals[at[start : start + len(own)]]
-        more = total > count
-        start += len(own)
-        out.append((rows["table"].iloc[0], chunk, _packed(own[more], _KEY_BYTES), _packed(total[more], _COUNT_BYTES)))
-    return pd.DataFrame(out, columns=["table", "chunk", "keys", "counts"])
-
-
-def _scores(tables: int):
-    def run(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    def run(docs: pa.Table, shared: pa.Table) -> pa.Table:
         hashes = word_hashes()
-        grams = [_ngrams(text, hashes) for text in docs["text"]]
-        words = int(docs["corpus_words"].iloc[0]) if len(docs) else 0
-        seen, counts = np.unique(np.concatenate([k for own in grams for k in own] or [np.zeros(0, "uint64")]), return_counts=True)
-        table, key = _placed(seen, tables)
-        order = np.lexsort((key, table))
-        counts = counts.astype("float64")
-        answers = answers.sort_values("table")
-        at = np.searchsorted(table[order], answers["table"].to_numpy(dtype="uint64"), "left")
-        ends = np.searchsorted(table[order], answers["table"].to_numpy(dtype="uint64"), "right")
-        for start, end, keys, totals in zip(at, ends, answers["keys"], answers["counts"], strict=True):
-            own = order[start:end]
-            counts[own[np.searchsorted(key[own], _unpacked(keys, _KEY_BYTES))]] = _unpacked(totals, _COUNT_BYTES)
+        grams = [_ngrams(text, hashes) for text in docs["text"].to_pylist()]
+        seen, counts = _distinct([k for own in grams for k in own])
+        counts[np.searchsorted(seen, shared["gram"].to_numpy().view("uint64"))] = shared["total"].to_numpy()
         out = []
         for own_grams in grams:
             elsewhere = []
             for own in own_grams:  # what the document itself adds to the counts is taken off
                 _, place, times = np.unique(own, return_inverse=True, return_counts=True)
-                elsewhere.append(counts[np.searchsorted(seen, own)] - times[place])
-            score = np.log10(np.maximum(elsewhere[0], 0.5) / max(1, words - len(elsewhere[0])))
+                elsewhere.append((counts[np.searchsorted(seen, own)] - times[place]).astype("float64"))
+            score = np.log10(np.maximum(elsewhere[0], 0.5) / max(1, corpus_words - len(elsewhere[0])))
             n_found = []
             for length, (shorter, longer) in enumerate(zip(elsewhere, elsewhere[1:], strict=False), 1):
                 score[length:] += np.log10(BACKOFF)
                 found = np.nonzero(longer > 0)[0]
                 score[found + length] = np.log10(longer[found] / shorter[found])
                 n_found.append(len(found))
-            out.append((len(score), *n_found, float(score.sum())))
-        result = pd.DataFrame(out, columns=["n_words", "n_pairs_found", "n_triples_found", "log10_score"])
-        result["mean_log10"] = result["log10_score"] / result["n_words"].where(result["n_words"] > 0)
-        return result.assign(doc_id=docs["doc_id"].to_numpy())
+            out.append((len(score), *n_found, float(score.sum()), float(score.mean()) if len(score) else None))
+        columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64()] * 3 + [pa.float64()] * 2, strict=True)] if out else []
+        return pa.table([docs["doc_id"], *columns], names=_COLUMNS) if out else _NO_ROWS
     return run
 
 
@@ -135,12 +84,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
     the first words of a text have fewer steps. A word seen nowhere else counts as half an occurrence. A text without words, or null, has score 0 and a null mean. Repeated rows are
     documents of their own; an empty table gives no rows.
     """
-    chunk = F.coalesce(F.floor(F.col("doc_id") / CHUNK), F.pmod(F.xxhash64("text"), F.lit(1 << 40)))
+    size = docs.agg(F.sum(F.size(F.array_remove(F.split("text", _BLANKS), ""))).alias("words")).first()
+    words = size["words"] or 0
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(words // CHUNK_WORDS + 1))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", chunk.alias("chunk"))
-    size = rows.agg(F.count("*").alias("documents"), F.sum(F.size(F.array_remove(F.split("text", _BLANKS), ""))).alias("words")).first()
-    tables = min(1 << _TABLE_BITS, size["documents"] // TABLE + 1)
-    schema = "table int, chunk long, keys binary, counts binary"
-    counts = rows.select("text", "chunk").mapInArrow(lambda batches: _chunk_counts(batches, tables), schema)
-    answers = counts.groupBy("table").applyInPandas(_answers, schema)
-    rows = rows.withColumn("corpus_words", F.lit(size["words"] or 0))
-    return rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInPandas(_scores(tables), "doc_id long, n_words long, n_pairs_found long, n_triples_found long, log10_score double, mean_log10 double")
+    grams = rows.groupBy("chunk").applyInArrow(_chunk_counts, "chunk long, gram long, n long").repartition("gram")
+    totals = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+    shared = grams.join(totals.where("first < last"), "gram").select("chunk", "gram", "total")
+    return rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(_document_sums(words), _SCHEMA)
+
+
+_COLUMNS = ["doc_id", "n_words", "n_pairs_found", "n_triples_found", "log10_score", "mean_log10"]
+_SCHEMA = "doc_id long, n_words long, n_pairs_found long, n_triples_found long, log10_score double, mean_log10 double"
+_NO_ROWS = pa.table([pa.array([], pa.int64())] * 4 + [pa.array([], pa.float64())] * 2, names=_COLUMNS)

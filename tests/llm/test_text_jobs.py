@@ -183,7 +183,13 @@ def test_short_lines_go_with_one_field_or_in_many_documents(spark):
     assert found == {i: [t[0], t[2], *t[4:]] for i, t in enumerate(texts)}
 
 
-def test_backoff_scores_equal_a_direct_count(docs, rows):
+@pytest.mark.parametrize("chunk_words", [500_000, 300])
+def test_backoff_scores_equal_a_direct_count(spark, docs, rows, monkeypatch, chunk_words):
+    """Also with ids far apart, and with one id on a third of all rows."""
+    monkeypatch.setattr(language_model, "CHUNK_WORDS", chunk_words)
+    more = [(10**15 * i if i % 2 else 77, words(5000 + i % 9, 40)) for i in range(20)]
+    docs, rows = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string")), rows + more
+
     def grams(x, n):
         return collections.Counter(tuple(x[i : i + n]) for i in range(len(x) - n + 1))
     texts = [(i, t.lower().split()) for i, t in rows]
