@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .rows import WordHashes, word_hashes
@@ -88,9 +88,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = size["words"] or 0
     chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(words // CHUNK_WORDS + 1))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", chunk.alias("chunk"))
-    grams = rows.groupBy("chunk").applyInArrow(_chunk_counts, "chunk long, gram long, n long").repartition("gram")
-    totals = grams.groupBy("gram").agg(F.sum("n").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-    shared = grams.join(totals.where("first < last"), "gram").select("chunk", "gram", "total")
+    grams = rows.groupBy("chunk").applyInArrow(_chunk_counts, "chunk long, gram long, n long")
+    # the corpus count joins the n-gram's rows, one per chunk at most, where the shuffle by n-gram has brought them together
+    shared = grams.withColumn("total", F.sum("n").over(Window.partitionBy("gram"))).where("n < total").select("chunk", "gram", "total")
     return rows.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(_document_sums(words), _SCHEMA)
 
 
