@@ -1,8 +1,9 @@
 """Document fingerprints from closed syncmers.
 
 A k-mer is chosen if the smallest of its inner substrings lies at its start or end. That depends on the k-mer alone, so an
-edit elsewhere never changes which anchors a passage has. The anchors of smallest hash, with their places, make the
-fingerprint; two texts are alike as far as they share such anchors in the same order.
+edit elsewhere never changes which anchors a passage has. The anchors whose hash lies under a fixed bound, with their places,
+make the fingerprint, so it grows with the text; short texts keep more. Two texts are alike as far as they share anchors in
+the same order.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH, INNER = 16, 6
-#: Anchors kept of each text, and code points hashed at once.
-ANCHORS, BLOCK = 64, 1 << 20
+#: Anchors with a hash up to BOUND (an eighth of all) are kept, and the FEWEST smallest in any case.
+BOUND, FEWEST = (1 << 29) - 1, 128
+#: Code points hashed at once.
+BLOCK = 1 << 20
 _ANCHOR = np.dtype([("hash", "<u4"), ("place", "<u2")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,8 +59,18 @@ def syncmers(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (_mixed(hashes) >> np.uint64(32)).astype("uint32"), at
 
 
+def _n_kept(hashes: np.ndarray) -> int:
+    """How many of a text's sorted hashes its fingerprint keeps."""
+    return max(min(FEWEST, len(hashes)), int(np.searchsorted(hashes, BOUND, "right")))
+
+
+def _complete_to(found: np.ndarray) -> int:
+    """The hash up to which a fingerprint holds all anchors of its text."""
+    return max(BOUND, int(found["hash"][-1])) if len(found) >= FEWEST else 1 << 32
+
+
 def anchors(text: str) -> np.ndarray:
-    """The syncmers of smallest hash, each where it first occurs, places scaled to the text; a text without any gets one anchor for itself."""
+    """The syncmers of small hash, each where it first occurs, places scaled to the text; a text without any gets one anchor for itself."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype("uint64")
     if not len(codes):
         return np.zeros(0, _ANCHOR)
@@ -65,30 +78,30 @@ def anchors(text: str) -> np.ndarray:
     for start in range(0, max(0, len(codes) - LENGTH + 1), BLOCK):
         found, at = syncmers(codes[start : start + BLOCK + LENGTH - 1])
         found, first = np.unique(found, return_index=True)
-        hashes.append(found[:ANCHORS])
-        places.append(at[first[:ANCHORS]] + start)
+        kept = _n_kept(found)
+        hashes.append(found[:kept])
+        places.append(at[first[:kept]] + start)
     found, first = np.unique(np.concatenate(hashes), return_index=True)
     if not len(found):
         found, first, places = np.array([int.from_bytes(hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()[:4], "little")]), np.array([0]), [np.array([0])]
-    out = np.zeros(min(ANCHORS, len(found)), _ANCHOR)
-    out["hash"] = found[:ANCHORS]
-    out["place"] = np.concatenate(places)[first[:ANCHORS]] * 65535 // len(codes)
+    out = np.zeros(_n_kept(found), _ANCHOR)
+    out["hash"] = found[: len(out)]
+    out["place"] = np.concatenate(places)[first[: len(out)]] * 65535 // len(codes)
     return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Of the smallest anchors of both together, the share that both have in the same order; two empty texts are alike."""
+    """Of the anchors of both, up to the hash where both are complete, the share that both have in the same order; two empty texts are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    smallest = np.unique(np.concatenate([a["hash"], b["hash"]]))[:ANCHORS]
+    complete = min(_complete_to(a), _complete_to(b))
+    a, b = a[a["hash"] <= complete], b[b["hash"] <= complete]
     _, i, j = np.intersect1d(a["hash"], b["hash"], assume_unique=True, return_indices=True)
-    inside = a["hash"][i] <= smallest[-1]
-    i, j = i[inside], j[inside]
     chain: list[int] = []
     for place in b["place"][j[np.lexsort((b["place"][j], a["place"][i]))]].tolist():
         at = bisect_left(chain, place + 1)  # equal places may follow each other
         chain[at : at + 1] = [place]
-    return len(chain) / len(smallest)
+    return len(chain) / max(1, len(a) + len(b) - len(i))
 
 
 def _with_next(docs: DataFrame) -> DataFrame:

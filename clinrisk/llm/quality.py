@@ -1,6 +1,6 @@
 """Quality scores from supervised subword embeddings.
 
-Words and the character n-grams inside them are hashed to learned vectors. Their average over a document goes through a
+Words, pairs of neighbouring words and the character n-grams inside words are hashed to learned vectors. Their average over a document goes through a
 softmax layer; both are trained together by stochastic gradient descent.
 """
 
@@ -21,24 +21,32 @@ from pyspark.sql import functions as F
 from .labelled import training_sample
 from .rows import CACHE_ENTRIES, kept_in_process
 
-BUCKETS, WIDTH, SHORTEST, LONGEST = 1 << 15, 8, 3, 3
+#: Hash buckets of words and their character n-grams, and of word pairs; a bucket's number fits in 16 bits.
+WORD_BUCKETS, PAIR_BUCKETS = 1 << 15, 1 << 15
+BUCKETS, WIDTH, SHORTEST, LONGEST = WORD_BUCKETS + PAIR_BUCKETS, 8, 3, 4
 STEPS, BATCH, RATE = 1000, 32, 40.0
 #: Labelled documents that a model is fitted on.
 TRAINING_DOCUMENTS = 4_000
-#: The pair of a word and itself is one feature, whatever the word.
+#: The pair of a word and itself is one more feature, whatever the word.
 REPEATED = "= ="
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_buckets(word: str) -> list[int]:
     """Buckets of a word and of its character n-grams, with marks for its ends."""
     marked = f"<{word}>"
     grams = [marked[i : i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(x.encode()) % BUCKETS for x in (word, *grams)]
+    return [zlib.crc32(x.encode()) % WORD_BUCKETS for x in (word, *grams)]
 
 
-def _words(text: str | None) -> list[str]:
-    words = (text or "").split()
-    return words + [REPEATED] * sum(map(eq, words, words[1:]))
+def pair_buckets(hashes: np.ndarray) -> np.ndarray:
+    """Buckets of the pairs of neighbours, from the hashes of a text's words."""
+    pairs = (hashes[:-1] * _MULTIPLIER + hashes[1:]) * _MULTIPLIER
+    return WORD_BUCKETS + (pairs >> np.uint64(40)).astype("int64") % PAIR_BUCKETS
+
+
+def _repeats(words: list[str]) -> list[str]:
+    return [REPEATED] * sum(map(eq, words, words[1:]))
 
 
 @dataclass
@@ -57,7 +65,10 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         buckets, shares = [], []
         for text in batch.column("text").to_pylist():
-            counts = np.bincount(np.array([b for w in _words(text) for b in word_buckets(w)], "int64"), minlength=1)
+            words = (text or "").split()
+            found = np.array([b for w in words + _repeats(words) for b in word_buckets(w)], "int64")
+            hashes = np.array([zlib.crc32(w.encode()) for w in words], "uint64")
+            counts = np.bincount(np.concatenate([found, pair_buckets(hashes)]), minlength=1)
             used = np.nonzero(counts)[0]
             buckets.append(used.astype("uint16").tobytes())
             shares.append((counts[used] / max(1, counts.sum())).astype("float32").tobytes())
@@ -102,25 +113,32 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "quality
 
 
 class _WordMargins(dict):
-    """Position of each word in a growing table of (sum of margins, number of features)."""
+    """Position of each word in growing tables of (sum of margins, number of features) and of hashes."""
 
     def __init__(self, margins: np.ndarray):
         super().__init__()
-        self._margins, self.table = margins, np.zeros((CACHE_ENTRIES, 2))
+        self._margins, self.table, self.hashes = margins, np.zeros((CACHE_ENTRIES, 2)), np.zeros(CACHE_ENTRIES, "uint64")
 
     def __missing__(self, word: str) -> int:
-        buckets = word_buckets(word)
-        self.table[len(self)] = self._margins[buckets].sum(), len(buckets)
-        self[word] = at = len(self)
+        buckets, at = word_buckets(word), len(self)
+        self.table[at] = self._margins[buckets].sum(), len(buckets)
+        self.hashes[at] = zlib.crc32(word.encode())
+        self[word] = at
         return at
 
     def of(self, text: str | None) -> float:
-        words, total = _words(text), np.zeros(2)
+        words, total, last = (text or "").split(), np.zeros(2), np.zeros(0, "uint64")
+        repeats = _repeats(words)
         for start in range(0, len(words), 10_000):
             part = words[start : start + 10_000]
-            if len(self) + len(part) > CACHE_ENTRIES:
+            if len(self) + len(part) + 1 > CACHE_ENTRIES:
                 self.clear()
-            total += self.table[np.fromiter(map(self.__getitem__, part), "int64", len(part))].sum(0)
+            at = np.fromiter(map(self.__getitem__, part), "int64", len(part))
+            hashes = np.concatenate([last, self.hashes[at]])
+            total += self.table[at].sum(0) + (self._margins[pair_buckets(hashes)].sum(), len(hashes) - 1)
+            last = hashes[-1:]
+        if repeats:
+            total += len(repeats) * self.table[self[REPEATED]]
         return total[0] / max(1.0, total[1])
 
 

@@ -224,6 +224,32 @@ def test_fingerprints_follow_the_next_document(spark, docs):
     assert fingerprints.fingerprint(docs.limit(0)).count() == 0
 
 
+def test_anchors_are_closed_syncmers_and_show_small_changes():
+    text = words(31, 120)
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype("uint64")
+    k, s = fingerprints.LENGTH, fingerprints.INNER
+    inner = [int(fingerprints._gram_hashes(codes[i : i + s], s)[0]) for i in range(len(text) - s + 1)]
+    closed = [i for i in range(len(text) - k + 1) if min(inner[i : i + k - s + 1]) in (inner[i], inner[i + k - s])]
+    assert fingerprints.syncmers(codes)[1].tolist() == closed
+    long = words(32, 20_000)
+    cut = len(long) // 2
+    changed = long[:cut] + words(33, 200) + long[cut + len(long) // 100 :]
+    own, other = fingerprints.anchors(long), fingerprints.anchors(changed)
+    assert len(own) > 10 * len(fingerprints.anchors(text)) and 0.95 < fingerprints.likeness(own, other) < 1
+    assert fingerprints.likeness(own, own) == 1 > 0.05 > fingerprints.likeness(own, fingerprints.anchors(words(34, 20_000)))
+
+
+def test_quality_scores_equal_the_mean_of_all_features():
+    """Also for a text longer than what is looked up at once."""
+    model = quality.SubwordModel(np.random.default_rng(3).normal(size=(quality.BUCKETS, quality.WIDTH)), np.random.default_rng(4).normal(size=(quality.WIDTH, 2)), np.zeros(2))
+    margins = model.bucket_margins()
+    for text in (words(41, 12_000) + " so so", "one", "", None):
+        w = (text or "").split()
+        features = [b for x in w + [quality.REPEATED for a, b in zip(w, w[1:]) if a == b] for b in quality.word_buckets(x)]
+        features += [int(quality.pair_buckets(np.array([zlib.crc32(x.encode()) for x in pair], "uint64"))[0]) for pair in zip(w, w[1:])]
+        assert quality._WordMargins(margins).of(text) == pytest.approx(margins[features].sum() / max(1, len(features)))
+
+
 def test_top_k_equals_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", 40)
     random_rows = np.random.default_rng(5).normal(0, 0.2, (150, 10)).round(3).tolist()
