@@ -303,7 +303,10 @@ EXTENDED_FEATURES = ("age", "los_days", "is_emergency", "is_urgent", "is_electiv
 
 def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission-level path: extended labels, admission features and codes, split, fill and scale on
-    training rows, oversample, four learners, best by test F1, global importance of the winner."""
+    training rows, oversample, four learners, best by test F1, global importance of the winner.
+
+    Synthetic rows lie between neighbours in the measured features and keep the category codes of the row they grew from.
+    """
     import time as _time
     from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.feature import VectorAssembler
@@ -331,7 +334,11 @@ def extended_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
                             VectorAssembler(inputCols=feats_list, outputCol="features")]).fit(train)
     from pyspark.ml.functions import vector_to_array
     rows = prep.transform(train).select("hadm_id", "has_sepsis", vector_to_array("features").alias("features"))
-    grown = oversample(rows, "has_sepsis")
+    n_codes = len(ENCODED)  # the last features
+    n_measured = len(feats_list) - n_codes
+    measured = rows.withColumn("features", F.slice("features", 1, n_measured))
+    kept = rows.select("hadm_id", F.slice("features", n_measured + 1, n_codes).alias("codes"))
+    grown = oversample(measured, "has_sepsis").join(kept, "hadm_id").withColumn("features", F.concat("features", "codes"))
     train_x = TR.class_weights(grown.select(array_to_vector("features").alias("features"),
                                             F.col("has_sepsis").cast("double").alias("label")), "label")
     sizes = train_x.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
