@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clinrisk.models import bundle as BN
 from clinrisk.models import explain as X
+from clinrisk.models import training as TRN
 from clinrisk.operators import resample as RS
 from clinrisk.operators import transforms as TR
 
@@ -119,6 +120,11 @@ def test_interventional_and_kernel_values_equal_enumeration(spark, workspace_dir
         assert abs(kphi[r].sum() + v0 - predict(x[None, :])[0]) < 1e-9
 
 
+def test_large_training_sets_are_spread_over_the_cluster(spark):
+    assert TRN.training_partitions(spark, 50_000) == 1
+    assert TRN.training_partitions(spark, 300_000) == 6
+
+
 def test_small_solver():
     rng = np.random.default_rng(0)
     A = rng.normal(size=(6, 6)) + 6 * np.eye(6)
