@@ -8,8 +8,10 @@ product game: for a leaf with value w and the features P on its path,
 
 where o_j(x) is 1 if x satisfies every split on j along the path and z_j is
 the product of the cover ratios of those splits. The Shapley value of a
-product game has a closed form over subset sizes, computed here with a
-polynomial product, vectorized over all rows of an Arrow batch. The tree
+product game has a closed form over subset sizes. A leaf treats all rows that
+meet the same splits alike, so with many rows the values are computed once
+for each such outcome and looked up for each row; with few rows they come
+from a polynomial product, vectorized over the rows. The tree
 arrays are model parameters (bounded by the model size) shipped in the task
 closure; rows never leave their partition.
 
@@ -152,16 +154,115 @@ def leaf_groups(compiled: list) -> dict[int, tuple]:
     return groups
 
 
+def _integration_points(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on [0, 1], by Newton's method; exact for polynomials of degree 2n - 1."""
+    x = np.cos(np.pi * (np.arange(1, n + 1) - 0.25) / (n + 0.5))
+    for _ in range(20):
+        before, p = np.ones(n), x
+        for j in range(2, n + 1):
+            before, p = p, ((2 * j - 1) * x * p - (j - 1) * before) / j
+        slope = n * (x * p - before) / (x * x - 1)
+        x = x - p / slope
+    return (x + 1) / 2, 1 / ((1 - x * x) * slope ** 2)
+
+
+def outcome_values(absent: np.ndarray, k: int) -> np.ndarray:
+    """Shapley value of each path feature for each outcome, per leaf of weight 1: (k, leaves, 2^k).
+
+    An outcome has one bit per path feature, the first one highest: does the row meet the splits on it? ``absent``
+    (leaves, 2^k) has the shares of the outcomes among the rows that stand in for absent features. The Shapley value is
+    the mean change a feature makes when every other one is present with chance t, over t from 0 to 1: a polynomial
+    of degree k - 1, so a few points give its exact integral.
+    """
+    out = np.zeros((k, *absent.shape))
+
+    def halves(table: np.ndarray, feature: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sides = table.reshape(-1, 2, 2 ** (k - 1 - feature))
+        return sides[:, 0], sides[:, 1], np.empty_like(sides)
+
+    def fill(table: np.ndarray, features: range, t: float, share: float) -> None:
+        if len(features) == 1:
+            unmet, met, change = halves(table, features[0])
+            change[:, 0], change[:, 1] = -share * met, share * unmet
+            out[features[0]] += change.reshape(absent.shape)
+            return
+        middle = len(features) // 2
+        for own, others in ((features[:middle], features[middle:]), (features[middle:], features[:middle])):
+            mixed = table
+            for feature in others:
+                unmet, met, both = halves(mixed, feature)
+                both[:, 0], both[:, 1] = (1 - t) * met, t * unmet + met
+                mixed = both
+            fill(mixed, own, t, share)
+
+    for t, share in zip(*_integration_points((k + 1) // 2)):
+        fill(absent, range(k), float(t), float(share))
+    return out
+
+
+def looked_up_values(groups: dict[int, tuple], X: np.ndarray, background: np.ndarray | None = None) -> np.ndarray:
+    """Shapley values (rows, features) of the leaf groups, looked up by each row's outcome at each leaf.
+
+    Absent features follow the cover ratios of the leaf's path or, if given, the ``background`` rows.
+    """
+    n, d = X.shape
+    phi, found = np.zeros((n, d)), np.empty((n, d))
+    cuts = [np.unique(np.concatenate([[-np.inf, np.inf], *[side[Fi == f] for _, Fi, _, *sides in groups.values() for side in sides]]))
+            for f in range(d)]
+
+    def outcomes_of(rows: np.ndarray):
+        at = [np.searchsorted(cuts[f], rows[:, f]).astype(np.min_scalar_type(len(cuts[f]))) for f in range(d)]
+        met: dict[tuple, np.ndarray] = {}  # many leaves share an interval
+
+        def outcomes(path: list[tuple]) -> np.ndarray:
+            bits = np.zeros(len(rows), dtype=np.min_scalar_type(2 ** len(path) - 1))
+            for interval in path:
+                if interval not in met:
+                    f, low, high = interval
+                    met[interval] = ((at[f] > low) & (at[f] <= high)).view(np.uint8)
+                bits += bits
+                bits |= met[interval]
+            return bits.astype(np.intp)
+
+        return outcomes
+
+    outcomes = outcomes_of(X)
+    absent_outcomes = None if background is None else outcomes_of(background)
+    for k, (W, Fi, Z, LO, HI) in groups.items():
+        above, upto = np.zeros(Fi.shape, dtype=np.int64), np.zeros(Fi.shape, dtype=np.int64)
+        for f in range(d):
+            own = Fi == f
+            above[own], upto[own] = np.searchsorted(cuts[f], LO[own]), np.searchsorted(cuts[f], HI[own])
+        paths = [list(zip(*path)) for path in zip(Fi.tolist(), above.tolist(), upto.tolist())]
+        step = max(1, 2 ** 16 >> k)  # leaves whose tables fit the processor's cache
+        for start in range(0, len(W), step):
+            some = paths[start:start + step]
+            if absent_outcomes is None:
+                absent = np.ones((len(some), 1))
+                for z in Z[start:start + step].T:
+                    absent = (absent[:, :, None] * np.stack([1 - z, z], axis=1)[:, None, :]).reshape(len(some), -1)
+            else:
+                absent = np.stack([np.bincount(absent_outcomes(path), minlength=2 ** k) for path in some]) / len(background)
+            values = outcome_values(absent * W[start:start + step, None], k)
+            for leaf, path in enumerate(some):
+                table = np.zeros((2 ** k, d))
+                table[:, Fi[start + leaf]] = values[:, leaf].T
+                phi += table.take(outcomes(path), axis=0, out=found, mode="clip")
+    return phi
+
+
 def shap_values(compiled, X: np.ndarray, chunk: int = 32) -> np.ndarray:
     """Path-dependent Shapley values, shape (rows, features), for compiled trees or their leaf groups.
 
-    Vectorized over a chunk of rows and all leaves with the same path length
-    at once; the Python loop runs over path lengths and positions only.
+    Leaves with fewer outcomes than there are rows are looked up. The others are vectorized over a chunk of rows and
+    all leaves with the same path length at once; the Python loop runs over path lengths and positions only.
     """
     groups = compiled if isinstance(compiled, dict) else leaf_groups(compiled)
     n, d = X.shape
-    phi = np.zeros((n, d))
+    phi = looked_up_values({k: g for k, g in groups.items() if 2 ** k <= n}, X)
     for k, (W, Fi, Z, LO, HI) in groups.items():
+        if 2 ** k <= n:
+            continue
         sw = _size_weights(k)
         onehot = [np.eye(d)[Fi[:, a]] for a in range(k)]
         for start in range(0, n, chunk):
@@ -202,11 +303,30 @@ def spread(df: DataFrame) -> DataFrame:
 
     Adaptive execution merges small shuffle outputs into few partitions, which
     suits cheap operators but would leave one Python worker with all the
-    work; an explicit partition count is never merged.
+    work; an explicit partition count is never merged. Each task prepares the
+    model's leaves first, so there are not many more tasks than cores.
     """
-    spark = df.sparkSession
-    target = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(target)
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
+def row_blocks(batches, rows: int = 32_768):
+    """(hadm_id, x) arrays of up to about ``rows`` rows from the batches of a task, so that work done per block is shared by many rows."""
+    ids, xs, held = [], [], 0
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        ids.append(pdf["hadm_id"].to_numpy())
+        xs.append(np.vstack(pdf["x"].to_numpy()).astype(float))
+        held += len(pdf)
+        if held >= rows:
+            yield np.concatenate(ids), np.concatenate(xs)
+            ids, xs, held = [], [], 0
+    if held:
+        yield np.concatenate(ids), np.concatenate(xs)
+
+
+def _slices(n: int, rows: int = 4096):
+    return (slice(start, start + rows) for start in range(0, n, rows))
 
 
 def _ranked(hadm: np.ndarray, X: np.ndarray, phi: np.ndarray, base: float, names: list[str]) -> pd.DataFrame:
@@ -229,12 +349,10 @@ def tree_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFra
     names = list(b.features)
 
     def explain(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.vstack(pdf["x"].to_numpy()).astype(float)
+        for hadm, X in row_blocks(batches):
             phi = shap_values(groups, X)
-            yield _ranked(pdf["hadm_id"].to_numpy(), X, phi, base, names)
+            for part in _slices(len(X)):
+                yield _ranked(hadm[part], X[part], phi[part], base, names)
 
     return spread(model_inputs(b, rows)).mapInPandas(explain, EFFECT_SCHEMA)
 

@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -120,6 +121,34 @@ def test_interventional_and_kernel_values_equal_enumeration(spark, workspace_dir
         assert abs(kphi[r].sum() + v0 - predict(x[None, :])[0]) < 1e-9
 
 
+def full_tree(rng, depth: int, features: int) -> dict:
+    """A tree with random splits, leaf values and covers; the children of node i are 2i + 1 and 2i + 2."""
+    inner, n = 2 ** depth - 1, 2 ** (depth + 1) - 1
+    nodes = np.arange(n)
+    cover = np.ones(n)
+    for i in range(inner):
+        share = rng.uniform(0.2, 0.8)
+        cover[2 * i + 1], cover[2 * i + 2] = cover[i] * share, cover[i] * (1 - share)
+    return {"feat": rng.integers(features, size=n), "thr": rng.normal(size=n), "value": rng.normal(size=n), "cover": cover, "weight": 1.0,
+            "left": np.where(nodes < inner, 2 * nodes + 1, -1), "right": np.where(nodes < inner, 2 * nodes + 2, -1)}
+
+
+def test_many_rows_have_the_effects_of_single_rows():
+    rng = np.random.default_rng(5)
+    compiled, _ = X.compile_model([full_tree(rng, 5, 6) for _ in range(4)], 0.25)
+    rows = rng.normal(size=(200, 6))
+    many = X.looked_up_values(X.leaf_groups(compiled), rows)
+    np.testing.assert_allclose(many, X.shap_values(compiled, rows), atol=1e-12)
+    np.testing.assert_allclose(many[:20], np.concatenate([X.shap_values(compiled, row[None]) for row in rows[:20]]), atol=1e-12)
+
+
+def test_row_blocks_keep_every_row_in_order():
+    batches = [pd.DataFrame({"hadm_id": range(i, i + n), "x": [[float(j), 0.0] for j in range(i, i + n)]}) for i, n in ((0, 3), (3, 0), (3, 4), (7, 2))]
+    blocks = list(X.row_blocks(batches, rows=5))
+    assert [len(ids) for ids, _ in blocks] == [7, 2]
+    assert np.concatenate([ids for ids, _ in blocks]).tolist() == np.concatenate([x for _, x in blocks])[:, 0].tolist() == list(range(9))
+
+
 def test_large_training_sets_are_spread_over_the_cluster(spark):
     assert TRN.training_partitions(spark, 50_000) == 1
     assert TRN.training_partitions(spark, 300_000) == 6
