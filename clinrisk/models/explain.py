@@ -542,7 +542,13 @@ def interventional_tree_shap(compiled: list, d: int, X: np.ndarray, background:
     where only x meets the splits and none where only b does' (zero if a
     feature meets neither); its Shapley value is w (|A|-1)! |B|! / (|A|+|B|)!
     for features in A and -w |A|! (|B|-1)! / (|A|+|B|)! for features in B.
+    Leaves with fewer outcomes than there are such pairs of rows are looked up.
     """
+    pairs = len(X) * len(background)
+    looked_up = looked_up_values({k: g for k, g in leaf_groups(compiled).items() if 2 ** k <= pairs}, X, background)
+    compiled = [[path for path in paths if 2 ** len(path[1]) > pairs] for paths in compiled]
+    if not any(compiled):
+        return looked_up
     feat, weight, conds = _leaf_table(compiled, d)
     fact = np.array([math.factorial(i) for i in range(feat.shape[1] + 2)], dtype=float)
     Ob = _satisfied(background, feat, conds)
@@ -558,7 +564,7 @@ def interventional_tree_shap(compiled: list, d: int, X: np.ndarray, background:
         cb = np.where(valid & (nb_ > 0), -weight[None, :] * fact[na] * fact[np.maximum(nb_ - 1, 0)] / fact[tot], 0.0)
         contrib = (A * ca[:, :, None] + B * cb[:, :, None]).sum(axis=0) / len(background)
         phi[r] = np.bincount(feat.reshape(-1), weights=contrib.reshape(-1), minlength=d + 1)[:d]
-    return phi
+    return phi + looked_up
 
 
 def kernel_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataFrame, background_rows: DataFrame,
@@ -583,17 +589,15 @@ def kernel_effects(spark: SparkSession, data_dir: str, b: BN.Bundle, rows: DataF
                            T.StructField("effect", T.DoubleType()), T.StructField("base_value", T.DoubleType())])
 
     def explain_batch(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            X = np.vstack(pdf["x"].to_numpy()).astype(float)
-            d = len(names)
+        d = len(names)
+        for hadm, X in row_blocks(batches):
             if forest is not None:
                 phi, v0 = interventional_tree_shap(forest, d, X, bg), float(predict(bg).mean())
             else:
                 phi, v0 = kernel_shap_values(predict, X, bg, masks, solver)
-            yield pd.DataFrame({"hadm_id": np.repeat(pdf["hadm_id"].to_numpy(), d),
-                                "feature": np.tile(np.array(names, dtype=object), len(pdf)),
-                                "effect": phi.reshape(-1), "base_value": np.full(len(pdf) * d, v0)})
+            for part in _slices(len(X)):
+                n = len(hadm[part])
+                yield pd.DataFrame({"hadm_id": np.repeat(hadm[part], d), "feature": np.tile(np.array(names, dtype=object), n),
+                                    "effect": phi[part].reshape(-1), "base_value": np.full(n * d, v0)})
 
     return spread(model_inputs(b, rows)).mapInPandas(explain_batch, schema)

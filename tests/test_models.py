@@ -142,6 +142,14 @@ def test_many_rows_have_the_effects_of_single_rows():
     np.testing.assert_allclose(many[:20], np.concatenate([X.shap_values(compiled, row[None]) for row in rows[:20]]), atol=1e-12)
 
 
+def test_many_rows_have_the_background_effects_of_single_rows():
+    rng = np.random.default_rng(6)
+    compiled, _ = X.compile_model([full_tree(rng, 4, 6) for _ in range(3)], 1.0)
+    rows, background = rng.normal(size=(10, 6)), rng.normal(size=(7, 6))
+    single = [np.mean([X.interventional_tree_shap(compiled, 6, row[None], b[None])[0] for b in background], axis=0) for row in rows]
+    np.testing.assert_allclose(X.interventional_tree_shap(compiled, 6, rows, background), single, atol=1e-12)
+
+
 def test_row_blocks_keep_every_row_in_order():
     batches = [pd.DataFrame({"hadm_id": range(i, i + n), "x": [[float(j), 0.0] for j in range(i, i + n)]}) for i, n in ((0, 3), (3, 0), (3, 4), (7, 2))]
     blocks = list(X.row_blocks(batches, rows=5))
