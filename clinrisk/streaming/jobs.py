@@ -79,25 +79,22 @@ COUNT_SCHEMA = T.StructType([
 def _earlier_max(batch: DataFrame, start_max) -> tuple[DataFrame, dt.datetime | None]:
     """Adds ``_earlier``: the greatest prediction time of all rows read before this one.
 
-    Row order is the batch's read order (partition, then position). Per
-    partition maxima (one small row per partition) give each partition's
-    carried-in maximum; a running maximum inside each partition does the rest.
+    Files count in the order of their arrival, however Spark deals them to tasks, and rows in their order in the file. A
+    running maximum goes over the rows of one file in one task; what it starts from follows from the maxima of all such
+    pieces, one small row each.
     """
-    ordered = batch.withColumn("_o", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_o"), 33)
-    maxima = sorted((r["_p"], r["_m"]) for r in ordered.groupBy(part.alias("_p"))
-                    .agg(F.max("prediction_timestamp").alias("_m")).collect())
-    carried, running = {}, start_max
-    for p, m in maxima:
-        carried[p] = running
-        if m is not None and (running is None or m > running):
-            running = m
-    cmap = F.create_map(*[x for p, v in carried.items() if v is not None
-                          for x in (F.lit(p), F.lit(v.isoformat()).cast("timestamp_ntz"))]) \
-        if any(v is not None for v in carried.values()) else F.create_map().cast("map<bigint,timestamp_ntz>")
-    w = Window.partitionBy(part).orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = batch.withColumn("_o", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_o", 33))
+    pieces = ordered.groupBy("_file", "_task").agg(F.min("_arrived").alias("arrived"), F.min("_o").alias("first"),
+                                                   F.max("prediction_timestamp").alias("latest")).collect()
+    carried, running = [], start_max
+    for piece in sorted(pieces, key=lambda r: (r["arrived"], r["_file"], r["first"])):
+        carried.append((piece["_file"], piece["_task"], running))
+        running = max((m for m in (running, piece["latest"]) if m is not None), default=None)
+    starts = batch.sparkSession.createDataFrame(carried, "_file string, _task long, _start timestamp_ntz")
+    w = Window.partitionBy("_file", "_task").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.max("prediction_timestamp").over(w)
-    return ordered.withColumn("_earlier", F.greatest(F.try_element_at(cmap, part), inside)), running
+    return (ordered.join(F.broadcast(starts), ["_file", "_task"], "left")
+            .withColumn("_earlier", F.greatest("_start", inside))), running
 
 
 def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelta = LATE_LIMIT) -> DataFrame:
@@ -110,8 +107,10 @@ def live_risk_counts(spark: SparkSession, data_dir: str, late_limit: dt.timedelt
     """
     out = workspace(spark, data_dir, "stream", "live_risk_counts")
     counted, counts, latest = out + "/counted", out + "/counts", out + "/watermark"
-    # One file at a time, as the order of rows decides which are late.
-    src = stream_table(spark, data_dir, "predictions", max_files_per_trigger=1).select("id", "patient_id", "prediction_timestamp", "risk_probability")
+    # The order of rows decides which are late, so each row tells its file and when that arrived.
+    src = stream_table(spark, data_dir, "predictions").select(
+        "id", "patient_id", "prediction_timestamp", "risk_probability", F.col("_metadata.file_path").alias("_file"),
+        F.unix_micros("_metadata.file_modification_time").alias("_arrived"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         seen = versions(spark, latest, before=batch_id)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from clinrisk.operators import alerts as A
 from clinrisk.plans import alert_jobs
+from clinrisk.session import workspace
 from clinrisk.sources.tables import Tables
 from clinrisk.streaming import jobs as SJ
 
@@ -69,6 +73,24 @@ def test_live_counts_are_the_same_in_one_or_two_runs(spark, landing, sf01):
     assert sorted(two_runs.collect()) == sorted(one_run.collect())
 
 
+def test_live_counts_take_many_files_at_once_in_the_order_of_their_arrival(spark):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(os.path.join(d, "predictions.parquet"))
+    # Made up for the test: the largest file arrives second, with rows 19 days late, and names don't follow the arrival.
+    files = {"z": [20], "m": [1] * 500, "a": [21, 18, 16]}
+    first_id = 0
+    for arrived, (name, days) in enumerate(files.items()):
+        ids = list(range(first_id, first_id + len(days)))
+        first_id += len(days)
+        path = os.path.join(d, "predictions.parquet", f"{name}.parquet")
+        pq.write_table(pa.table({"id": ids, "patient_id": ids, "prediction_timestamp": pa.array([dt.datetime(2130, 1, day) for day in days], pa.timestamp("us")),
+                                 "risk_probability": pa.array([Decimal("0.5000")] * len(days), pa.decimal128(5, 4))}), path)
+        os.utime(path, (1_700_000_000 + arrived, 1_700_000_000 + arrived))
+    counts = SJ.live_risk_counts(spark, d)
+    assert sorted((r["window_start"].day, r["predictions"]) for r in counts.collect()) == [(18, 1), (20, 1), (21, 1)]
+    assert len(os.listdir(workspace(spark, d, "stream", "live_risk_counts", "counts"))) == 1
+
+
 def test_alert_merge_and_ingest_reruns_add_nothing(spark, sf01):
     a1 = alert_jobs.alert_state_merge(spark, sf01).collect()
     a2 = alert_jobs.alert_state_merge(spark, sf01).collect()
