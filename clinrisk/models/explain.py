@@ -206,7 +206,7 @@ def looked_up_values(groups: dict[int, tuple], X: np.ndarray, background: np.nda
     Absent features follow the cover ratios of the leaf's path or, if given, the ``background`` rows.
     """
     n, d = X.shape
-    phi, found = np.zeros((n, d)), np.empty((n, d))
+    phi = np.zeros((d, n))
     cuts = [np.unique(np.concatenate([[-np.inf, np.inf], *[side[Fi == f] for _, Fi, _, *sides in groups.values() for side in sides]]))
             for f in range(d)]
 
@@ -226,7 +226,7 @@ def looked_up_values(groups: dict[int, tuple], X: np.ndarray, background: np.nda
 
         return outcomes
 
-    outcomes = outcomes_of(X)
+    parts = [(phi[:, part], outcomes_of(X[part])) for part in _slices(n)]  # rows whose values fit the processor's cache
     absent_outcomes = None if background is None else outcomes_of(background)
     for k, (W, Fi, Z, LO, HI) in groups.items():
         above, upto = np.zeros(Fi.shape, dtype=np.int64), np.zeros(Fi.shape, dtype=np.int64)
@@ -244,11 +244,13 @@ def looked_up_values(groups: dict[int, tuple], X: np.ndarray, background: np.nda
             else:
                 absent = np.stack([np.bincount(absent_outcomes(path), minlength=2 ** k) for path in some]) / len(background)
             values = outcome_values(absent * W[start:start + step, None], k)
-            for leaf, path in enumerate(some):
-                table = np.zeros((2 ** k, d))
-                table[:, Fi[start + leaf]] = values[:, leaf].T
-                phi += table.take(outcomes(path), axis=0, out=found, mode="clip")
-    return phi
+            for sums, outcomes in parts:
+                found = np.empty(sums.shape[1])
+                for leaf, path in enumerate(some):
+                    met = outcomes(path)
+                    for place, (f, _, _) in enumerate(path):
+                        sums[f] += values[place, leaf].take(met, out=found, mode="clip")
+    return phi.T
 
 
 def shap_values(compiled, X: np.ndarray, chunk: int = 32) -> np.ndarray:

@@ -142,6 +142,14 @@ def test_many_rows_have_the_effects_of_single_rows():
     np.testing.assert_allclose(many[:20], np.concatenate([X.shap_values(compiled, row[None]) for row in rows[:20]]), atol=1e-12)
 
 
+def test_effects_do_not_depend_on_the_rows_around():
+    rng = np.random.default_rng(7)
+    groups = X.leaf_groups(X.compile_model([full_tree(rng, 5, 6) for _ in range(4)], 0.25)[0])
+    rows = rng.normal(size=(9000, 6))
+    parts = [X.looked_up_values(groups, rows[start:start + 1000]) for start in range(0, 9000, 1000)]
+    np.testing.assert_array_equal(X.looked_up_values(groups, rows), np.concatenate(parts))
+
+
 def test_many_rows_have_the_background_effects_of_single_rows():
     rng = np.random.default_rng(6)
     compiled, _ = X.compile_model([full_tree(rng, 4, 6) for _ in range(3)], 1.0)
