@@ -150,3 +150,14 @@ def test_areas_do_not_depend_on_partitions(spark, workspace_dir):
         high = np.array([r[2] for r in rows if r[0] == model and r[1]])
         low = np.array([r[2] for r in rows if r[0] == model and not r[1]])
         assert found[model] == pytest.approx((high[:, None] > low).mean() + (high[:, None] == low).mean() / 2)
+
+
+@pytest.mark.parametrize("job", [M.risk_factors])
+def test_admissions_are_built_once_for_training_scores_and_explanations(spark, workspace_dir, sf01, tmp_path, monkeypatch, job):
+    built, build = [], TRN.admission_table
+    monkeypatch.setattr(TRN, "admission_table", lambda *where: built.append(where) or build(*where))
+    monkeypatch.setattr(TRN, "LEARNER_ORDER", ("logistic_regression",))
+    (tmp_path / "tables").symlink_to(sf01)  # a folder that no model was trained for
+    rows = job(spark, str(tmp_path / "tables"))
+    assert rows.count() == Tables(spark, sf01).admissions.count()
+    assert len(built) == 1
