@@ -152,7 +152,7 @@ def test_areas_do_not_depend_on_partitions(spark, workspace_dir):
         assert found[model] == pytest.approx((high[:, None] > low).mean() + (high[:, None] == low).mean() / 2)
 
 
-@pytest.mark.parametrize("job", [M.risk_factors, M.risk_notes])
+@pytest.mark.parametrize("job", [M.risk_factors, M.ranked_effects, M.risk_notes])
 def test_admissions_are_built_once_for_training_scores_and_explanations(spark, workspace_dir, sf01, tmp_path, monkeypatch, job):
     built, build = [], TRN.admission_table
     monkeypatch.setattr(TRN, "admission_table", lambda *where: built.append(where) or build(*where))
