@@ -170,6 +170,11 @@ def test_large_training_sets_are_spread_over_the_cluster(spark):
     assert TRN.training_partitions(spark, 300_000) == 6
 
 
+def test_partitions_of_large_training_sets_grow_before_their_number_does(spark):
+    assert TRN.training_partitions(spark, 1_800_000) == 16
+    assert TRN.training_partitions(spark, 25_000_000) == 100
+
+
 def test_small_solver():
     rng = np.random.default_rng(0)
     A = rng.normal(size=(6, 6)) + 6 * np.eye(6)
