@@ -7,6 +7,7 @@ import pytest
 from clinrisk.models import bundle as BN
 from clinrisk.models import comparison as CMP
 from clinrisk.models import training as TRN
+from clinrisk.operators import transforms as TR
 from clinrisk.plans import model_jobs
 
 FOREST = CMP.Setting("small", "random_forest", {"trees": 15, "depth": 6, "leaf_size": 2, "balanced": True})
@@ -40,3 +41,13 @@ def test_own_settings_leave_the_usual_models_alone(spark, sf01, workspace_dir, m
     assert TRN.selected_bundle(spark, sf01).name.startswith(("random_forest_", "logistic_regression_"))
     assert TRN.named_bundle(spark, sf01, "random_forest").classifier.getNumTrees == 100
     assert TRN.selected_bundle(spark, sf01).name not in ("random_forest", "logistic_regression")
+
+
+@pytest.mark.parametrize("train", [lambda spark, where: model_jobs.compare_learner_settings(spark, where, [OTHERS[0], FOREST]), TRN.train_and_select])
+def test_admissions_are_prepared_once_for_all_learners(spark, sf01, workspace_dir, monkeypatch, train):
+    monkeypatch.setattr(TRN, "LEARNER_ORDER", ("random_forest", "logistic_regression"))
+    prepared, fill = [], TR.MedianImputerModel._transform
+    monkeypatch.setattr(TR.MedianImputerModel, "_transform", lambda model, rows: prepared.append(rows) or fill(model, rows))
+    assert train(spark, sf01).count() == 2
+    assert len(prepared) == 2  # training rows and test rows
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
